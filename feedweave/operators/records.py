@@ -29,7 +29,9 @@ from feedweave.functions.text import (
 from feedweave.operators.joins import checked_join
 from feedweave.operators.ordering import dense_index
 
-DEFAULT_BUCKET_LINES = 1 << 20
+# Lines per bucket when finding record boundaries: bounds the rows one
+# window task sorts (about 25-50 MB of feed text).
+DEFAULT_BUCKET_LINES = 1 << 18
 
 # The wide profile table: (attribute name in the feed, column name). Names that
 # are not valid column identifiers get a column name of their own.
@@ -168,22 +170,30 @@ def collapse_multivalues(records: DataFrame) -> DataFrame:
     ).select("feed_file", "first_line", F.col("nv.name").alias("name"), F.col("name_pos").cast("int"), F.col("nv.value").alias("value"))
 
 
-def wide_columns(attrs: str = "attrs", columns: Sequence[tuple[str, str]] = ATTRIBUTE_COLUMNS):
-    """Column expressions of the wide table: one string per known name, then ``extra``.
+def wide_columns(m: str = "_m", columns: Sequence[tuple[str, str]] = ATTRIBUTE_COLUMNS):
+    """Column expressions of the wide table over a collapsed map column ``m``.
 
     Each known column holds the name's values joined by ',' or '' when the
     record lacks it; ``extra`` maps every other name to its joined value.
     """
-    m = F.map_from_entries(collapsed(attrs))
     known = F.array(*[F.lit(n) for n, _ in columns])
     cols = [F.coalesce(F.try_element_at(m, F.lit(n)), F.lit("")).alias(c) for n, c in columns]
     cols.append(F.map_filter(m, lambda k, _v: ~F.array_contains(known, k)).alias("extra"))
     return cols
 
 
+def with_collapsed_map(records: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """``keep`` plus ``_m``: each name of the record mapped to its joined values.
+
+    The map is built once per record in its own projection; the optimizer does
+    not inline an expensive expression that later columns use many times.
+    """
+    return records.select(*keep, F.map_from_entries(collapsed("attrs")).alias("_m"))
+
+
 def widen(records: DataFrame, keep: Sequence[str] = ("feed_file", "first_line")) -> DataFrame:
     """One wide row per record; records sharing a key stay separate rows."""
-    return records.select(*keep, *wide_columns("attrs"))
+    return with_collapsed_map(records, keep).select(*keep, *wide_columns("_m"))
 
 
 def with_write_order(records: DataFrame, feed_files: DataFrame) -> DataFrame:

@@ -141,9 +141,11 @@ def export_columns(records: DataFrame, feed_files: DataFrame) -> list[str]:
 
 def pipe_lines(records: DataFrame, names: list[str], sep: str = "|") -> DataFrame:
     """One delimited line per record, cells in ``names`` order."""
-    m = F.map_from_entries(rec.collapsed("attrs"))
+    m = F.col("_m")
     cells = [F.coalesce(F.try_element_at(m, F.lit(n)), F.lit("")) for n in names]
-    return records.select("feed_file", "first_line", delimited_line(cells, sep).alias("line"))
+    return rec.with_collapsed_map(records, ["feed_file", "first_line"]).select(
+        "feed_file", "first_line", delimited_line(cells, sep).alias("line")
+    )
 
 
 def header_line(names: list[str], sep: str = "|") -> str:
