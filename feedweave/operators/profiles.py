@@ -124,14 +124,18 @@ def summarize_by(df: DataFrame, group: str, measure: str) -> DataFrame:
     )
 
 
-def repeated_users(typed: DataFrame, export: DataFrame | None = None) -> DataFrame:
-    """Userids on two or more lines, with the number of lines and of distinct line texts."""
-    rows = typed.where(F.col("userid").isNotNull())
-    text = strip_cr("line") if export is not None else None
-    if text is not None:
-        rows = rows.join(export.select("export_file", "line_no", text.alias("_text")), ["export_file", "line_no"])
+def repeated_users(export: DataFrame) -> DataFrame:
+    """Userids on two or more export lines, with the number of lines and of distinct line texts.
+
+    The userid and the line text come from one projection of the export, so
+    the only shuffle is the aggregation by userid.
+    """
+    line = strip_cr("line")
+    userid = decimal_int(_field(F.split(line, "\t", -1), 1), "bigint")
     return (
-        rows.groupBy("userid")
+        export.select(userid.alias("userid"), line.alias("_text"))
+        .where(F.col("userid").isNotNull())
+        .groupBy("userid")
         .agg(F.count(F.lit(1)).alias("lines"), F.count_distinct("_text").alias("variants"))
         .where(F.col("lines") >= 2)
     )

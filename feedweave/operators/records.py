@@ -229,6 +229,7 @@ def discover_columns(records: DataFrame, feed_files: DataFrame, check_case: bool
         ordered.select(*WRITE_ORDER, F.posexplode("attrs").alias("pos", "a"))
         .groupBy(F.col("a.name").alias("name"))
         .agg(F.min(F.struct(*WRITE_ORDER, "pos")).alias("first_seen"))
+        .checkpoint()  # one row per distinct name; the case check and the numbering both read it
     )
     if check_case:
         check_case_collisions(seen)

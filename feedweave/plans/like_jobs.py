@@ -14,33 +14,40 @@ from feedweave.operators import likes as lk
 from feedweave.sources.tables import read_table
 
 
-def _events(spark: SparkSession, folder: str) -> DataFrame:
-    return lk.distinct_events(read_table(spark, folder, "like_log"))
+def _likes(spark: SparkSession, folder: str, columns: list[str]) -> DataFrame:
+    """Valid likes, one per event, with only ``columns`` (plus seq_no).
+
+    Copies of an event are identical rows, so de-duplicating after parsing
+    gives the same events while the shuffle carries only valid lines and
+    only the needed columns.
+    """
+    parsed = lk.parse_likes(read_table(spark, folder, "like_log")).select("seq_no", *columns)
+    return lk.distinct_events(parsed)
 
 
 def like_parse(spark: SparkSession, folder: str) -> DataFrame:
-    return lk.parse_likes(_events(spark, folder))
+    return _likes(spark, folder, ["arrived_at", "actor", "owner", "item"])
 
 
 def like_enrich(spark: SparkSession, folder: str) -> DataFrame:
     lookup = lk.gender_lookup(read_table(spark, folder, "handle_profiles"))
-    return lk.enrich(lk.parse_likes(_events(spark, folder)), lookup).select(
+    return lk.enrich(_likes(spark, folder, ["actor", "owner"]), lookup).select(
         "seq_no", "actor_gender", "owner_gender", "pair"
     )
 
 
 def top_owners_per_hour(spark: SparkSession, folder: str) -> DataFrame:
-    return lk.top_owners(lk.parse_likes(_events(spark, folder)), 10)
+    return lk.top_owners(_likes(spark, folder, ["arrived_at", "owner"]), 10)
 
 
 def approx_distinct_likers_per_owner(spark: SparkSession, folder: str) -> DataFrame:
-    return lk.distinct_likers(lk.parse_likes(_events(spark, folder)))
+    return lk.distinct_likers(_likes(spark, folder, ["actor", "owner"]))
 
 
 def batch_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per-second pair counts with running totals, computed in one batch."""
     lookup = lk.gender_lookup(read_table(spark, folder, "handle_profiles"))
-    counts = lk.per_second(lk.enrich(lk.parse_likes(_events(spark, folder)), lookup)).checkpoint()
+    counts = lk.per_second(lk.enrich(_likes(spark, folder, ["arrived_at", "actor", "owner"]), lookup)).checkpoint()
     pairs = sorted(r["pair"] for r in counts.select("pair").distinct().collect())
     totals = lk.with_totals(counts, pairs)
     return lk.counts_with_totals(counts, totals, pairs)

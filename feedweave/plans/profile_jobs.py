@@ -73,8 +73,7 @@ def likes_by_gender(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_userids(spark: SparkSession, folder: str) -> DataFrame:
-    export = read_table(spark, folder, "profile_export")
-    return prof.repeated_users(prof.typed_profiles(export), export)
+    return prof.repeated_users(read_table(spark, folder, "profile_export"))
 
 
 FRIEND_COUNT_QUANTILES = [0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99]

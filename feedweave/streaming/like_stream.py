@@ -21,7 +21,6 @@ report lines (at-least-once delivery, identical content).
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -64,6 +63,16 @@ def unique_events(stream: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFr
     return stream.withWatermark("arrived_at", delay).dropDuplicatesWithinWatermark(["seq_no"])
 
 
+def unique_likes(stream: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
+    """Valid likes, one per ``seq_no``.
+
+    Lines are parsed before de-duplication (copies are identical rows), so
+    the de-duplication state holds only valid likes.
+    """
+    parsed = lk.parse_likes(stream.withWatermark("arrived_at", delay))
+    return parsed.dropDuplicatesWithinWatermark(["seq_no"])
+
+
 # Endpoints ------------------------------------------------------------------------------
 
 
@@ -140,9 +149,9 @@ def process_batch(
     out: str,
     endpoint: FileEndpoint | ConnectionEndpoint | None = None,
 ) -> None:
-    """Counts, totals and report of one micro-batch, written under ``out``."""
+    """Counts, totals and report of one micro-batch of parsed likes, written under ``out``."""
     spark = batch.sparkSession
-    counts = lk.per_second(lk.enrich(lk.parse_likes(batch), lookup)).checkpoint()
+    counts = lk.per_second(lk.enrich(batch, lookup)).checkpoint()
     previous = _previous_totals(spark, f"{out}/totals", batch_id)
     seen = {r["pair"] for r in counts.select("pair").distinct().collect()}
     if not seen:
@@ -176,7 +185,7 @@ def start_like_counts(
     lookup = lk.gender_lookup(handles)
     trigger = trigger or {"processingTime": "1 second"}
     return (
-        unique_events(events, dedup_delay)
+        unique_likes(events, dedup_delay)
         .writeStream.foreachBatch(lambda df, b: process_batch(df, b, lookup, out, endpoint))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
@@ -213,7 +222,7 @@ def start_running_totals(
     Each micro-batch writes the totals it changed (``update`` mode) to its own folder.
     """
     lookup = lk.gender_lookup(handles)
-    totals = lk.enrich(lk.parse_likes(unique_events(events, dedup_delay)), lookup).groupBy("pair").agg(
+    totals = lk.enrich(unique_likes(events, dedup_delay), lookup).groupBy("pair").agg(
         F.count(F.lit(1)).alias("total")
     )
 
@@ -258,7 +267,7 @@ def start_minute_counts(
     newest windows wait for later lines (heartbeats included) to arrive.
     """
     lookup = lk.gender_lookup(handles)
-    pairs = lk.enrich(lk.parse_likes(unique_events(events, delay)), lookup)
+    pairs = lk.enrich(unique_likes(events, delay), lookup)
     return (
         lk.per_window(pairs, "1 minute")
         .writeStream.outputMode("append")
@@ -287,7 +296,3 @@ def run_to_end(query: StreamingQuery) -> None:
     err = query.exception()
     if err is not None:
         raise RuntimeError(str(err))
-
-
-def report_json_lines(rows: list[dict]) -> list[str]:
-    return [json.dumps(r, default=str) for r in rows]
