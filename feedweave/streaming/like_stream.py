@@ -267,7 +267,10 @@ def start_minute_counts(
     newest windows wait for later lines (heartbeats included) to arrive.
     """
     lookup = lk.gender_lookup(handles)
-    pairs = lk.enrich(unique_likes(events, delay), lookup)
+    # Every line, heartbeats and malformed ones included, advances the watermark,
+    # so lines are parsed after de-duplication (a filter placed before it would
+    # be pushed below the watermark).
+    pairs = lk.enrich(lk.parse_likes(unique_events(events, delay)), lookup)
     return (
         lk.per_window(pairs, "1 minute")
         .writeStream.outputMode("append")
