@@ -291,6 +291,18 @@ def initiators_from_feed(spark: SparkSession, folder: str) -> DataFrame:
     return count_initiators_in(feed_to_table(spark, folder))
 
 
+def tag_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """Users per tag in the current profile state: ``tag, users``.
+
+    Each key's last record (as in the snapshot) contributes its distinct tag
+    values, taken from the attributes, so a tag holding ',' stays whole.
+    """
+    ordered = rec.with_write_order(keyed_records(_feed(spark, folder)), _files(spark, folder))
+    latest = snap.latest_per_key(ordered, ["attrs"], order=rec.WRITE_ORDER)
+    tags = F.array_distinct(F.transform(F.filter("attrs", lambda a: a["name"] == "tag"), lambda a: a["value"]))
+    return latest.select(F.explode(tags).alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("users"))
+
+
 # Incremental load ---------------------------------------------------------------------
 
 
@@ -419,6 +431,14 @@ LEFT JOIN s ON s.gender = g.gender
 GROUP BY g.gender
 """
 
+TAG_FREQUENCY_SQL = _FEED_ATTRS + """
+, w AS (SELECT r.key, arg_max(r.rs, (f.landed_at, r.feed_file, r.first_line)) AS rs,
+               arg_max(r.feed_file, (f.landed_at, r.feed_file, r.first_line)) AS feed_file
+        FROM r LEFT JOIN feed_files f ON f.file_name = r.feed_file WHERE r.key IS NOT NULL GROUP BY r.key)
+SELECT a.value AS tag, count(DISTINCT w.key) AS users
+FROM w JOIN a USING (feed_file, rs) WHERE a.name = 'tag' GROUP BY a.value
+"""
+
 FEED_QUARANTINE_SQL = r"""
 WITH l AS (
   SELECT feed_file, line_no, CASE WHEN suffix(line, chr(13)) THEN line[1:-2] ELSE line END AS line

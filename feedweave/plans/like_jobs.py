@@ -7,7 +7,7 @@ questions over the whole table at once and serve as their reference.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedweave.operators import likes as lk
@@ -44,6 +44,21 @@ def approx_distinct_likers_per_owner(spark: SparkSession, folder: str) -> DataFr
     return lk.distinct_likers(_likes(spark, folder, ["actor", "owner"]))
 
 
+def hourly_pair_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Per arrival hour and gender pair: counted likes and their share of the hour.
+
+    Shows whether the like mix between genders shifts during the day. The
+    share divides by the hour's total over its (few) pair rows.
+    """
+    lookup = lk.gender_lookup(read_table(spark, folder, "handle_profiles"))
+    pairs = lk.enrich(_likes(spark, folder, ["arrived_at", "actor", "owner"]), lookup)
+    counts = pairs.groupBy(F.window("arrived_at", "1 hour").start.alias("hour_start"), "pair").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    hour = Window.partitionBy("hour_start")
+    return counts.select("hour_start", "pair", "n", (F.col("n") / F.sum("n").over(hour)).cast("double").alias("share"))
+
+
 def batch_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per-second pair counts with running totals, computed in one batch."""
     lookup = lk.gender_lookup(read_table(spark, folder, "handle_profiles"))
@@ -119,4 +134,9 @@ r AS (SELECT hour_start, CAST(row_number() OVER (PARTITION BY hour_start ORDER B
 SELECT * FROM r WHERE rank <= 10
 """
 
+HOURLY_PAIR_SHARE_SQL = _ENRICHED + """
+, c AS (SELECT date_trunc('hour', arrived_at) AS hour_start, pair, count(*) AS n FROM e GROUP BY 1, 2)
+SELECT hour_start, pair, n, n / sum(n) OVER (PARTITION BY hour_start) AS share FROM c
+"""
+
 STREAM_LINES_SQL = "SELECT seq_no, arrived_at, line FROM like_log"

@@ -131,3 +131,24 @@ def test_duplicates_count_once(spark, scratch):
     run(spark, landing, scratch)
     got = sorted((r["pair"], r["n"]) for r in ls.final_counts(spark, f"{scratch}/out").collect())
     assert got == [("FM", 1), ("MF", 2)]
+
+
+def test_minute_windows_close_on_a_later_line(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    land(landing, 0, 0)
+    land(landing, 2, 20)
+    q = ls.start_minute_counts(
+        ls.like_source(spark, landing, max_files_per_trigger=1), handles(spark), f"{scratch}/out", f"{scratch}/cp", {"availableNow": True}, "1 minute"
+    )
+    ls.run_to_end(q)
+    assert spark.read.parquet(f"{scratch}/out").count() == 0  # still open
+    # A made-up heartbeat an hour later closes every earlier window.
+    beat = pa.table({"seq_no": pa.array([99], pa.int64()), "arrived_at": pa.array([T0 + dt.timedelta(hours=1)], pa.timestamp("us", tz="UTC")), "line": ["heartbeat"]})
+    pq.write_table(beat, os.path.join(landing, "beat.parquet"))
+    q = ls.start_minute_counts(
+        ls.like_source(spark, landing, max_files_per_trigger=1), handles(spark), f"{scratch}/out", f"{scratch}/cp", {"availableNow": True}, "1 minute"
+    )
+    ls.run_to_end(q)
+    got = sorted((r["pair"], r["n"]) for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert got == [("FM", 1), ("MF", 3), ("MM", 1)]

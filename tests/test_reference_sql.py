@@ -43,6 +43,8 @@ CASES = [
     (like_jobs.top_owners_per_hour, like_jobs.TOP_OWNERS_PER_HOUR_SQL),
     (like_jobs.batch_counts, like_jobs.LIKE_STREAM_JOB_SQL),
     (stream_jobs.like_stream_job, like_jobs.LIKE_STREAM_JOB_SQL),
+    (like_jobs.hourly_pair_share, like_jobs.HOURLY_PAIR_SHARE_SQL),
+    (feed_jobs.tag_frequency, feed_jobs.TAG_FREQUENCY_SQL),
     (stream_jobs.stream_running_totals, like_jobs.STREAM_RUNNING_TOTALS_SQL),
     (stream_jobs.like_line_rejects, like_jobs.LIKE_LINE_REJECTS_SQL),
 ]
