@@ -92,59 +92,73 @@ def per_window(pairs: DataFrame, duration: str = "1 minute") -> DataFrame:
     )
 
 
-def with_totals(counts: DataFrame, pairs: list[str], previous: dict[str, int] | None = None) -> DataFrame:
-    """Running totals at the end of each second, for every known pair.
-
-    ``counts`` is ``batch_start, pair, n``; ``pairs`` is every pair that may
-    have a total (the small set of gender pairs). Returns one row per second:
-    ``batch_start`` and ``t_<i>`` = total of ``pairs[i]`` up to that second,
-    ``previous`` totals included. The running sums are distributed (see
-    ``ordering.running_sums``); there is one row per second, not per like.
+def gender_pairs(handles: DataFrame, limit: int = 64) -> list[str]:
+    """Every possible pair of known genders, sorted: the few columns of a per-second row.
+
+    Collects the distinct gender values of the lookup (metadata, bounded).
     """
-    previous = previous or {}
-    wide = counts.groupBy("batch_start").agg(
-        *[F.sum(F.when(F.col("pair") == F.lit(p), F.col("n")).otherwise(F.lit(0))).alias(f"c_{i}") for i, p in enumerate(pairs)]
+    genders = [r["gender"] for r in handles.where(F.col("gender").isNotNull()).select("gender").distinct().limit(limit + 1).collect()]
+    if len(genders) > limit:
+        raise ValueError(f"more than {limit} distinct genders in the lookup")
+    return sorted(a + b for a in genders for b in genders)
+
+
+def per_second_wide(pairs_df: DataFrame, pairs: list[str]) -> DataFrame:
+    """One row per arrival second with likes: ``batch_start`` and ``c_<i>`` for ``pairs[i]``."""
+    return pairs_df.groupBy(F.date_trunc("second", "arrived_at").alias("batch_start")).agg(
+        *[F.count_if(F.col("pair") == F.lit(p)).alias(f"c_{i}") for i, p in enumerate(pairs)]
     )
-    summed = running_sums(wide, ["batch_start"], [f"c_{i}" for i in range(len(pairs))], prefix="r_")
+
+
+def with_totals(wide: DataFrame, pairs: list[str], previous: dict[str, int] | None = None) -> DataFrame:
+    """Add ``t_<i>``: total of ``pairs[i]`` up to and including each second.
+
+    ``previous`` holds totals from before the first second. The running sums
+    are distributed (see ``ordering.running_sums``) over one row per second.
+    """
+    previous = previous or {}
+    cols = [f"c_{i}" for i in range(len(pairs))]
+    summed = running_sums(wide, ["batch_start"], cols, prefix="r_")
     return summed.select(
         "batch_start",
+        *cols,
         *[(F.col(f"r_c_{i}") + F.lit(previous.get(p, 0))).cast("long").alias(f"t_{i}") for i, p in enumerate(pairs)],
     )
 
 
-def counts_with_totals(counts: DataFrame, totals: DataFrame, pairs: list[str]) -> DataFrame:
-    """``batch_start, pair, n, total`` from per-second counts and ``with_totals``."""
-    pick = F.lit(None).cast("long")
-    for i, p in enumerate(pairs):
-        pick = F.when(F.col("pair") == F.lit(p), F.col(f"t_{i}")).otherwise(pick)
-    return counts.join(totals, "batch_start").select("batch_start", "pair", F.col("n").cast("long"), pick.alias("total"))
+def _per_pair(pairs: list[str]):
+    return F.array(
+        *[F.struct(F.lit(p).alias("pair"), F.col(f"c_{i}").cast("long").alias("n"), F.col(f"t_{i}").alias("total")) for i, p in enumerate(pairs)]
+    )
+
 
+def counts_with_totals(totals: DataFrame, pairs: list[str]) -> DataFrame:
+    """``batch_start, pair, n, total`` for every pair with likes in a second."""
+    present = F.filter(_per_pair(pairs), lambda x: x["n"] > 0)
+    return totals.select("batch_start", F.inline(present)).select("batch_start", "pair", "n", "total")
 
-def report_lines(counts: DataFrame, totals: DataFrame, pairs: list[str]) -> DataFrame:
+
+def report_lines(totals: DataFrame, pairs: list[str]) -> DataFrame:
     """The text report: per second and pair, 'Event: ...', 'Summery: ...' and a blank line.
 
-    The summary lists every pair with a total so far, ascending, as
-    'pair is total'. ``seq`` numbers the lines of one second from 1.
+    ``pairs`` is sorted (as ``gender_pairs`` returns it), so pairs come in
+    ascending order; the summary lists every pair with a total
+    so far as 'pair is total'. ``seq`` numbers the lines of one second from 1.
+    Built from the second's own row, so it needs no join or shuffle.
     """
-    order = sorted(range(len(pairs)), key=lambda i: pairs[i])
-    parts = F.array(
-        *[F.when(F.col(f"t_{i}") > 0, F.concat(F.lit(pairs[i] + " is "), F.col(f"t_{i}").cast("string"))) for i in order]
-    )
-    summary = totals.select(
-        "batch_start", F.concat(F.lit("Summery: "), F.array_join(parts, " ")).alias("summary")
+    entries = _per_pair(pairs)
+    summary = F.concat(
+        F.lit("Summery: "),
+        F.array_join(F.transform(F.filter(entries, lambda x: x["total"] > 0), lambda x: F.concat(x["pair"], F.lit(" is "), x["total"].cast("string"))), " "),
     )
-    rank = F.row_number().over(Window.partitionBy("batch_start").orderBy("pair"))
-    per_pair = counts.join(summary, "batch_start").select(
-        "batch_start",
-        rank.alias("_r"),
-        F.array(
-            F.concat(F.lit("Event: "), F.col("pair"), F.lit(" => "), F.col("n").cast("string")),
-            F.col("summary"),
-            F.lit(""),
-        ).alias("_lines"),
+    lines = F.flatten(
+        F.transform(
+            F.filter(entries, lambda x: x["n"] > 0),
+            lambda x: F.array(F.concat(F.lit("Event: "), x["pair"], F.lit(" => "), x["n"].cast("string")), summary, F.lit("")),
+        )
     )
-    return per_pair.select("batch_start", "_r", F.posexplode("_lines").alias("_k", "text")).select(
-        "batch_start", ((F.col("_r") - 1) * 3 + F.col("_k") + 1).cast("int").alias("seq"), "text"
+    return totals.select("batch_start", F.posexplode(lines).alias("_k", "text")).select(
+        "batch_start", (F.col("_k") + 1).cast("int").alias("seq"), "text"
     )
 
 

@@ -61,11 +61,11 @@ def hourly_pair_share(spark: SparkSession, folder: str) -> DataFrame:
 
 def batch_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per-second pair counts with running totals, computed in one batch."""
-    lookup = lk.gender_lookup(read_table(spark, folder, "handle_profiles"))
-    counts = lk.per_second(lk.enrich(_likes(spark, folder, ["arrived_at", "actor", "owner"]), lookup)).checkpoint()
-    pairs = sorted(r["pair"] for r in counts.select("pair").distinct().collect())
-    totals = lk.with_totals(counts, pairs)
-    return lk.counts_with_totals(counts, totals, pairs)
+    handles = read_table(spark, folder, "handle_profiles")
+    pairs = lk.gender_pairs(handles)
+    likes = lk.enrich(_likes(spark, folder, ["arrived_at", "actor", "owner"]), lk.gender_lookup(handles))
+    totals = lk.with_totals(lk.per_second_wide(likes, pairs), pairs)
+    return lk.counts_with_totals(totals, pairs)
 
 
 # Reference SQL (DuckDB) ------------------------------------------------------------------

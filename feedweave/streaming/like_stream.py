@@ -146,27 +146,24 @@ def process_batch(
     batch: DataFrame,
     batch_id: int,
     lookup: DataFrame,
+    pairs: list[str],
     out: str,
     endpoint: FileEndpoint | ConnectionEndpoint | None = None,
 ) -> None:
     """Counts, totals and report of one micro-batch of parsed likes, written under ``out``."""
     spark = batch.sparkSession
-    counts = lk.per_second(lk.enrich(batch, lookup)).checkpoint()
-    previous = _previous_totals(spark, f"{out}/totals", batch_id)
-    seen = {r["pair"] for r in counts.select("pair").distinct().collect()}
-    if not seen:
+    if batch.isEmpty():
         return
-    pairs = sorted(set(previous) | seen)
-    totals = lk.with_totals(counts, pairs, previous).checkpoint()
-    lk.counts_with_totals(counts, totals, pairs).write.mode("overwrite").parquet(f"{out}/counts/batch_id={batch_id}")
-    report = lk.report_lines(counts, totals, pairs)
-    report.write.mode("overwrite").parquet(f"{out}/reports/batch_id={batch_id}")
+    previous = _previous_totals(spark, f"{out}/totals", batch_id)
+    wide = lk.per_second_wide(lk.enrich(batch, lookup), pairs)
+    totals = lk.with_totals(wide, pairs, previous).checkpoint()
+    lk.counts_with_totals(totals, pairs).write.mode("overwrite").parquet(f"{out}/counts/batch_id={batch_id}")
+    lk.report_lines(totals, pairs).write.mode("overwrite").parquet(f"{out}/reports/batch_id={batch_id}")
     if endpoint is not None:
         endpoint.deliver(spark.read.parquet(f"{out}/reports/batch_id={batch_id}"), batch_id)
-    added = counts.groupBy("pair").agg(F.sum("n").alias("n")).collect()
-    new = dict(previous)
-    for r in added:
-        new[r["pair"]] = new.get(r["pair"], 0) + r["n"]
+    added = totals.agg(*[F.sum(f"c_{i}").alias(f"c_{i}") for i in range(len(pairs))]).first()
+    new = {p: previous.get(p, 0) + (added[f"c_{i}"] or 0) for i, p in enumerate(pairs)}
+    new = {p: t for p, t in new.items() if t > 0}
     spark.createDataFrame(sorted(new.items()), "pair string, total bigint").write.mode("overwrite").parquet(
         f"{out}/totals/batch_id={batch_id}"
     )
@@ -183,10 +180,11 @@ def start_like_counts(
 ) -> StreamingQuery:
     """Start the pair-count stream; ``trigger`` defaults to one-second processing-time batches."""
     lookup = lk.gender_lookup(handles)
+    pairs = lk.gender_pairs(handles)
     trigger = trigger or {"processingTime": "1 second"}
     return (
         unique_likes(events, dedup_delay)
-        .writeStream.foreachBatch(lambda df, b: process_batch(df, b, lookup, out, endpoint))
+        .writeStream.foreachBatch(lambda df, b: process_batch(df, b, lookup, pairs, out, endpoint))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
