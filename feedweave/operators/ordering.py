@@ -2,7 +2,7 @@
 
 ``row_number()`` or a running ``sum`` over a window with no PARTITION BY moves
 every row into one task. These helpers give the same answers with the work
-spread out: range-partition by the order, checkpoint that layout so every
+spread out: range-partition by the order, write that layout once so every
 later pass sees the same partitions even after a lost executor, count or sum
 each partition (one small row per partition), and add the totals of the
 partitions before it.
@@ -17,14 +17,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedweave.session import ensure_checkpoint_dir
+from feedweave.session import materialize
 
 _PART = "_fw_part"
 _ROW = "_fw_row"
 
 
 def _ranged(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
-    ensure_checkpoint_dir(df.sparkSession)
     laid_out = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
@@ -33,7 +32,7 @@ def _ranged(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     )
     # The range bounds come from sampling and the row ids from task order, so
     # pin them once; every pass below reads the same rows.
-    return laid_out.checkpoint(eager=True)
+    return materialize(laid_out, "ordered")
 
 
 def dense_index(df: DataFrame, order: Sequence[str | Column], name: str = "id") -> DataFrame:

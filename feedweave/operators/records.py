@@ -28,6 +28,7 @@ from feedweave.functions.text import (
 )
 from feedweave.operators.joins import checked_join
 from feedweave.operators.ordering import dense_index
+from feedweave.session import materialize
 
 # Lines per bucket when finding record boundaries: bounds the rows one
 # window task sorts (about 25-50 MB of feed text).
@@ -219,18 +220,41 @@ def check_case_collisions(names: DataFrame, column: str = "name", limit: int = 2
         raise ValueError(f"attribute names differ only in case: {shown}")
 
 
-def discover_columns(records: DataFrame, feed_files: DataFrame, check_case: bool = True) -> DataFrame:
-    """Every distinct attribute name with ``position``: rank of its first occurrence.
-
-    Records are taken in write order and attributes by position in a record.
-    """
+def first_seen_names(records: DataFrame, feed_files: DataFrame) -> DataFrame:
+    """``name, first_seen``: each distinct attribute name and where it first occurs in write order."""
     ordered = with_write_order(records, feed_files)
-    seen = (
+    return (
         ordered.select(*WRITE_ORDER, F.posexplode("attrs").alias("pos", "a"))
         .groupBy(F.col("a.name").alias("name"))
         .agg(F.min(F.struct(*WRITE_ORDER, "pos")).alias("first_seen"))
-        .checkpoint()  # one row per distinct name; the case check and the numbering both read it
     )
+
+
+def column_names(records: DataFrame, feed_files: DataFrame, limit: int) -> list[str]:
+    """Discovered names in first-seen order, collected (column names are metadata).
+
+    Fails when there are more than ``limit`` names or names differ only in case.
+    """
+    rows = first_seen_names(records, feed_files).limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"more than {limit} distinct attribute names; refusing to widen")
+    folded: dict[str, list[str]] = {}
+    for r in rows:
+        folded.setdefault(r["name"].lower(), []).append(r["name"])
+    clashes = [sorted(v) for v in folded.values() if len(v) > 1]
+    if clashes:
+        raise ValueError("attribute names differ only in case: " + "; ".join(", ".join(c) for c in clashes))
+    # Spark's order: NULL fields (a file missing from feed_files) sort first.
+    return [r["name"] for r in sorted(rows, key=lambda r: tuple((v is not None, v) for v in r["first_seen"]))]
+
+
+def discover_columns(records: DataFrame, feed_files: DataFrame, check_case: bool = True) -> DataFrame:
+    """Every distinct attribute name with ``position``: rank of its first occurrence.
+
+    Records are taken in write order and attributes by position in a record.
+    """
+    # One row per distinct name, written once: the case check and the numbering both read it.
+    seen = materialize(first_seen_names(records, feed_files), "attribute_names")
     if check_case:
         check_case_collisions(seen)
     return dense_index(seen, ["first_seen"], "position").select("name", F.col("position").cast("int"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from feedweave.functions.text import quote_cell
 from feedweave.operators import records as rec
 from feedweave.operators import snapshot as snap
-from feedweave.session import run_dir
+from feedweave.session import materialize, run_dir
 from feedweave.sources.catalog import replace_table
 from feedweave.sources.delimited import delimited_line, export_single, read_pipe_table, write_lines
 from feedweave.sources.feed_text import feed_rows, write_feed
@@ -133,10 +133,7 @@ def feed_write(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_columns(records: DataFrame, feed_files: DataFrame) -> list[str]:
     """Discovered attribute names in first-seen order (metadata, collected)."""
-    names = rec.discover_columns(records, feed_files).orderBy("position").limit(MAX_EXPORT_COLUMNS + 1).collect()
-    if len(names) > MAX_EXPORT_COLUMNS:
-        raise ValueError(f"more than {MAX_EXPORT_COLUMNS} distinct attribute names; refusing to widen")
-    return [r["name"] for r in names]
+    return rec.column_names(records, feed_files, MAX_EXPORT_COLUMNS)
 
 
 def pipe_lines(records: DataFrame, names: list[str], sep: str = "|") -> DataFrame:
@@ -160,7 +157,7 @@ def _quote_text(s: str, sep: str) -> str:
 
 def pipe_write(spark: SparkSession, folder: str) -> DataFrame:
     """Write keyed records as headerless pipe-separated part files."""
-    records = keyed_records(_feed(spark, folder)).checkpoint()
+    records = materialize(keyed_records(_feed(spark, folder)), "records")
     names = export_columns(records, _files(spark, folder))
     lines = pipe_lines(records, names)
     write_lines(lines, run_dir(spark, "pipe_write"))
@@ -180,7 +177,7 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def single_file_export(spark: SparkSession, folder: str) -> DataFrame:
-    records = keyed_records(_feed(spark, folder)).checkpoint()
+    records = materialize(keyed_records(_feed(spark, folder)), "records")
     path = run_dir(spark, "export")
     _export(spark, records, _files(spark, folder), path)
     return read_export_lines(spark, path)
@@ -204,7 +201,7 @@ def staging_rows(export: DataFrame) -> DataFrame:
 
 def pipe_table_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Expose the single-file export as an all-string staging view, header skipped."""
-    records = keyed_records(_feed(spark, folder)).checkpoint()
+    records = materialize(keyed_records(_feed(spark, folder)), "records")
     path = run_dir(spark, "export")
     _export(spark, records, _files(spark, folder), path)
     staged = staging_rows(read_pipe_table(spark, path))
@@ -266,7 +263,7 @@ def feed_to_table_from(
     table: str | None = SNAPSHOT_TABLE,
 ) -> DataFrame | None:
     """Raw feed lines to export and snapshot in one job; fails if no record has the key."""
-    records = keyed_records(lines, key_attribute).checkpoint()
+    records = materialize(keyed_records(lines, key_attribute), "records")
     if records.limit(1).count() == 0:
         raise ValueError(f"no feed record holds the key attribute {key_attribute!r}; nothing written")
     return records_to_table_from(records, feed_files, export_path, table)
@@ -333,7 +330,7 @@ def upsert_snapshot(
     done = spark.createDataFrame([(n,) for n in names], "file_name string")
     if spark.catalog.tableExists(applied_table):
         done = spark.table(applied_table).select("file_name").unionByName(done).distinct()
-    replace_table(done.checkpoint(), applied_table)
+    replace_table(materialize(done, "applied_files"), applied_table)
     return snap.public_view(spark.table(table))
 
 

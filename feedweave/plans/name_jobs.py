@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedweave.operators import frequency as freq
 from feedweave.operators import prefix_graph as graph
-from feedweave.session import run_dir
+from feedweave.session import materialize, run_dir
 from feedweave.sources.delimited import counts_lines, read_count_lines, write_counts
 from feedweave.sources.tables import read_table
 
@@ -35,7 +35,7 @@ def last_field(spark: SparkSession, folder: str) -> DataFrame:
 
 def name_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Count each whole user name and write the sorted ``value<TAB>n`` file."""
-    counts = freq.value_counts(freq.last_field(_export(spark, folder))).checkpoint()
+    counts = materialize(freq.value_counts(freq.last_field(_export(spark, folder))), "name_counts")
     write_counts(counts, run_dir(spark, "name_frequency"))
     return freq.with_value_rank(counts).select("value", "n", "pos")
 
@@ -102,7 +102,7 @@ def name_pattern_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Build the prefix graph; write its node and edge tables and return the nodes."""
     patterns = _patterns(spark, folder)
     ids = graph.node_ids(patterns)
-    nodes = graph.node_labels(ids, patterns).checkpoint()
+    nodes = materialize(graph.node_labels(ids, patterns), "graph_nodes")
     out = run_dir(spark, "name_pattern_graph")
     nodes.write.parquet(f"{out}/nodes")
     graph.edge_ids(graph.graph_edges(patterns), ids).write.parquet(f"{out}/edges")

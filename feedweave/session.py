@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _SETTING = "spark.checkpoint.dir"
 
@@ -41,3 +41,15 @@ def table_root(spark: SparkSession) -> str:
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` usable: it needs a reliable folder."""
     shared_dir(spark)
+
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    Cuts the lineage like a reliable checkpoint, so a lost executor never
+    forces a recomputation that could differ (sampled range bounds, row ids),
+    but computes the input only once and gives a columnar, prunable re-read.
+    """
+    path = run_dir(df.sparkSession, f"stages/{label}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

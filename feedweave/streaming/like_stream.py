@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedweave.operators import likes as lk
+from feedweave.session import materialize
 
 LIKE_LOG_SCHEMA = "seq_no bigint, arrived_at timestamp, line string"
 DEFAULT_DEDUP_DELAY = "10 minutes"
@@ -156,7 +157,7 @@ def process_batch(
         return
     previous = _previous_totals(spark, f"{out}/totals", batch_id)
     wide = lk.per_second_wide(lk.enrich(batch, lookup), pairs)
-    totals = lk.with_totals(wide, pairs, previous).checkpoint()
+    totals = materialize(lk.with_totals(wide, pairs, previous), "batch_totals")
     lk.counts_with_totals(totals, pairs).write.mode("overwrite").parquet(f"{out}/counts/batch_id={batch_id}")
     lk.report_lines(totals, pairs).write.mode("overwrite").parquet(f"{out}/reports/batch_id={batch_id}")
     if endpoint is not None:
