@@ -18,8 +18,14 @@ from feedweave.operators.ordering import running_sums
 
 
 def distinct_events(log: DataFrame) -> DataFrame:
-    """One row per ``seq_no``: stored copies of an event are identical rows."""
-    return log.dropDuplicates(["seq_no"])
+    """One row per ``seq_no``.
+
+    Stored copies of an event are identical rows, so a whole-row ``distinct``
+    keeps exactly one row per ``seq_no``. It plans as a hash aggregate keyed
+    on the columns, combined in each task before the shuffle, where
+    ``dropDuplicates(["seq_no"])`` needs a sort-based aggregate.
+    """
+    return log.distinct()
 
 
 def parse_likes(log: DataFrame) -> DataFrame:
