@@ -18,14 +18,13 @@ from feedweave.operators.ordering import running_sums
 
 
 def distinct_events(log: DataFrame) -> DataFrame:
-    """One row per ``seq_no``.
+    """One row per ``seq_no``; stored copies of an event are identical rows.
 
-    Stored copies of an event are identical rows, so a whole-row ``distinct``
-    keeps exactly one row per ``seq_no``. It plans as a hash aggregate keyed
-    on the columns, combined in each task before the shuffle, where
-    ``dropDuplicates(["seq_no"])`` needs a sort-based aggregate.
+    De-duplicating on the one bigint key (a sort-based aggregate) measured
+    faster than a whole-row ``distinct`` (hashing every string column):
+    copies are rare, so combining in each task saves almost nothing.
     """
-    return log.distinct()
+    return log.dropDuplicates(["seq_no"])
 
 
 def parse_likes(log: DataFrame) -> DataFrame:
