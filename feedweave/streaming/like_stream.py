@@ -50,6 +50,20 @@ def like_source(
     return reader.parquet(path)
 
 
+def line_stream(spark: SparkSession, fmt: str = "socket", **options) -> DataFrame:
+    """Unbounded text lines with their arrival time: ``arrived_at, line``.
+
+    ``fmt`` is a Spark streaming source of text lines, ``socket`` (with
+    ``host`` and ``port``) for a live feed or ``text`` (with ``path``) for
+    replayed files; arrival time is the processing time of the micro-batch.
+    Lines carry no sequence number, so nothing here can de-duplicate them.
+    """
+    reader = spark.readStream.format(fmt)
+    for k, v in options.items():
+        reader = reader.option(k, v)
+    return reader.load().select(F.current_timestamp().alias("arrived_at"), F.col("value").alias("line"))
+
+
 def table_source(spark: SparkSession, folder: str, table: str = "like_log", **options) -> DataFrame:
     """Stream a landed table ``<folder>/<table>.parquet``, a single file or a folder of parts."""
     path = f"{folder.rstrip('/')}/{table}.parquet"

@@ -152,3 +152,44 @@ def test_minute_windows_close_on_a_later_line(spark, scratch):
     ls.run_to_end(q)
     got = sorted((r["pair"], r["n"]) for r in spark.read.parquet(f"{scratch}/out").collect())
     assert got == [("FM", 1), ("MF", 3), ("MM", 1)]
+
+
+def test_connection_endpoint_sends_lines_in_order(spark, scratch):
+    sent = os.path.join(scratch, "sent.txt")
+
+    class FakeConnection:
+        # A made-up stand-in for a client socket: appends what it is sent to a file.
+        def __init__(self):
+            self.out = open(sent, "ab")
+
+        def sendall(self, data):
+            self.out.write(data)
+
+        def close(self):
+            self.out.close()
+
+    report = spark.createDataFrame(
+        [(T0, 2, "Summery: MF is 1"), (T0, 1, "Event: MF => 1"), (T0, 3, "")], "batch_start timestamp, seq int, text string"
+    )
+    ls.ConnectionEndpoint(FakeConnection).deliver(report, 0)
+    with open(sent, encoding="utf-8") as f:
+        assert f.read() == "Event: MF => 1\nSummery: MF is 1\n\n"
+
+
+def test_text_line_stream(spark, scratch):
+    landing = os.path.join(scratch, "lines")
+    os.makedirs(landing)
+    with open(os.path.join(landing, "a.txt"), "w") as f:
+        f.write("al likes bea s photo\nheartbeat\n")
+    q = (
+        ls.line_stream(spark, "text", path=landing)
+        .writeStream.format("parquet")
+        .option("path", f"{scratch}/out")
+        .option("checkpointLocation", f"{scratch}/cp")
+        .trigger(availableNow=True)
+        .start()
+    )
+    ls.run_to_end(q)
+    rows = spark.read.parquet(f"{scratch}/out").collect()
+    assert sorted(r["line"] for r in rows) == ["al likes bea s photo", "heartbeat"]
+    assert all(r["arrived_at"] is not None for r in rows)

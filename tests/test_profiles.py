@@ -1,5 +1,7 @@
 """Typed profile rows, checks, filters, maxima and histograms."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from feedweave.functions.text import decimal_number
@@ -109,3 +111,17 @@ def test_summaries(spark):
     t = prof.typed_profiles(export_of(spark, LINES))
     got = {r["gender"]: (r["users"], r["total"]) for r in prof.summarize_by(t, "gender", "likes_received").collect()}
     assert got == {"male": (2, 10), "female": (1, 7), "Male": (1, 3)}
+
+
+def test_export_files_with_any_line_end(spark, scratch):
+    from feedweave.sources.export_text import read_export_files
+
+    # Made-up export files: CR-only, CRLF and LF line ends.
+    body = ["1\t14\t19\t1999\t11\tmale\t266\t0\t1\t0\t7\t0\t0\t0\t0\tAda Ray", "2\t20\t1\t2000\t1\tfemale\t5\t3\t1\t0\t7\t0\t0\t0\t0\tBo"]
+    for name, end in [("cr.tsv", "\r"), ("crlf.tsv", "\r\n"), ("lf.tsv", "\n")]:
+        with open(os.path.join(scratch, name), "w", newline="") as f:
+            f.write(end.join(body))
+    rows = prof.typed_profiles(read_export_files(spark, scratch)).collect()
+    assert sorted((os.path.basename(r["export_file"]), r["line_no"], r["user_name"]) for r in rows) == sorted(
+        (n, i, u) for n in ["cr.tsv", "crlf.tsv", "lf.tsv"] for i, u in [(1, "Ada Ray"), (2, "Bo")]
+    )
