@@ -66,7 +66,9 @@ def equal_bins(df: DataFrame, column: str, bins: int = 30) -> DataFrame:
             F.lit(0).alias("bin"), F.lit(float(lo0)).alias("lo"), F.lit(float(hi0)).alias("hi"), F.count(F.lit(1)).alias("n")
         )
     span = hi0 - lo0
-    b = F.least(F.floor((F.col("x") - F.lit(lo0)) * F.lit(bins) / F.lit(span)), F.lit(bins - 1)).cast("int")
+    # Widened before multiplying so large integers cannot overflow (ANSI mode raises).
+    offset = F.col("x").cast("double" if isinstance(lo0, float) else "bigint") - F.lit(lo0)
+    b = F.least(F.floor(offset * F.lit(bins) / F.lit(span)), F.lit(bins - 1)).cast("int")
     counts = values.select(b.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
     width = span / bins
     return (

@@ -125,3 +125,9 @@ def test_export_files_with_any_line_end(spark, scratch):
     assert sorted((os.path.basename(r["export_file"]), r["line_no"], r["user_name"]) for r in rows) == sorted(
         (n, i, u) for n in ["cr.tsv", "crlf.tsv", "lf.tsv"] for i, u in [(1, "Ada Ray"), (2, "Bo")]
     )
+
+
+def test_equal_bins_on_large_values(spark):
+    df = spark.createDataFrame([(-2_000_000_000,), (0,), (2_000_000_000,)], "x int")
+    rows = {r["bin"]: r["n"] for r in hist.equal_bins(df, "x", 30).collect()}
+    assert rows[0] == 1 and rows[15] == 1 and rows[29] == 1 and sum(rows.values()) == 3
