@@ -1,6 +1,7 @@
 """Feed lines to records, keys, wide rows and snapshots."""
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -183,3 +184,46 @@ def test_merge_snapshot_is_idempotent(spark):
     rows = snap.snapshot_rows(feed_jobs.wide_keyed(feed_jobs.keyed_records(lines), files))
     once = sorted(map(tuple, snap.merge_snapshot(rows, rows).drop("extra").collect()))
     assert once == sorted(map(tuple, rows.drop("extra").collect()))
+
+
+def test_single_file_export_replaces_destination(spark, scratch):
+    from feedweave.sources.delimited import export_single
+
+    dest = f"{scratch}/export"
+    first = spark.createDataFrame([("a|b",), ("c",)], "line string")
+    export_single(first, "h", dest)
+    export_single(spark.createDataFrame([("z",)], "line string"), "h2", dest)
+    files = [f for f in os.listdir(dest) if not f.startswith(".")]
+    assert len(files) == 1
+    with open(os.path.join(dest, files[0])) as f:
+        assert f.read() == "h2\nz\n"
+
+
+def test_incremental_upsert_equals_rebuild_and_is_idempotent(spark):
+    # Made-up feed files: 'c' lands last although exported first, 'b' adds a new name.
+    texts = {
+        "a": "|R||L|\nuserid||1|L|\ncity||Oslo|L|\n|R||L|\nuserid||2|L|\ncity||Rome|L|",
+        "b": "|R||L|\nuserid||1|L|\ncity||Lima|L|\nnickname||Al|L|",
+        "c": "|R||L|\nuserid||3|L|\ncity||Kiev|L|\n|R||L|\nuserid||2|L|\nage||40|L|",
+    }
+    lines = feed_table(spark, texts)
+    files = spark.createDataFrame(
+        [("a", dt.datetime(2026, 3, 2)), ("b", dt.datetime(2026, 3, 4)), ("c", dt.datetime(2026, 3, 5))],
+        "file_name string, landed_at timestamp",
+    )
+    cutoff = dt.datetime(2026, 3, 3)
+    table = "t_incremental"
+    base = feed_jobs.keyed_records(lines.where("feed_file = 'a'"))
+    from feedweave.sources.catalog import replace_table
+
+    replace_table(snap.snapshot_rows(feed_jobs.wide_keyed(base, files.where("file_name = 'a'"))), table)
+    spark.sql(f"DROP TABLE IF EXISTS {table}_applied_files")
+    once = feed_jobs.upsert_snapshot(spark, lines, files, cutoff, table)
+    full = feed_jobs.records_to_table_from(feed_jobs.keyed_records(lines), files, None, "t_full")
+    norm = lambda df: sorted((r["key"], r["city"], r["age"], tuple(sorted(r["extra"].items()))) for r in df.collect())
+    assert norm(once) == norm(full)
+    assert norm(once) == [("1", "Lima", "", (("nickname", "Al"),)), ("2", "", "40", ()), ("3", "Kiev", "", ())]
+    applied = sorted(r["file_name"] for r in spark.table(f"{table}_applied_files").collect())
+    assert applied == ["b", "c"]
+    again = feed_jobs.upsert_snapshot(spark, lines, files, cutoff, table)
+    assert norm(again) == norm(full)

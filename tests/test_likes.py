@@ -193,3 +193,16 @@ def test_text_line_stream(spark, scratch):
     rows = spark.read.parquet(f"{scratch}/out").collect()
     assert sorted(r["line"] for r in rows) == ["al likes bea s photo", "heartbeat"]
     assert all(r["arrived_at"] is not None for r in rows)
+
+
+def test_copy_stream_resumes_without_rereading(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    land(landing, 0, 0)
+    for more in (False, True):
+        if more:
+            land(landing, 1, 10)
+        q = ls.start_copy(ls.like_source(spark, landing, max_files_per_trigger=1), f"{scratch}/out", f"{scratch}/cp", {"availableNow": True})
+        ls.run_to_end(q)
+    seqs = sorted(r["seq_no"] for r in spark.read.parquet(f"{scratch}/out").collect())
+    assert seqs == [0, 1, 2, 10, 11, 12, 13]
