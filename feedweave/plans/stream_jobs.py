@@ -32,6 +32,7 @@ def run_pair_counts(spark: SparkSession, folder: str) -> tuple[str, ls.FileEndpo
         _source(spark, folder), _handles(spark, folder), f"{base}/out", f"{base}/checkpoint", endpoint, UNTIL_CONSUMED
     )
     ls.run_to_end(q)
+    ls.drain(spark, f"{base}/out", _handles(spark, folder), endpoint)
     return f"{base}/out", endpoint
 
 

@@ -101,12 +101,13 @@ class FileEndpoint:
         self.path = path.rstrip("/")
 
     def deliver(self, report: DataFrame, batch_id: int) -> None:
+        """Write the report of one state version (micro-batch) to its own file."""
         (
             report.select(F.to_json(F.struct("batch_start", "seq", "text")).alias("value"))
             .repartition(1)
             .write.mode("overwrite")
             .option("lineSep", "\n")
-            .text(f"{self.path}/batch_id={batch_id}")
+            .text(f"{self.path}/version={batch_id}")
         )
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -143,18 +144,46 @@ class ConnectionEndpoint:
 # The pair-count job ------------------------------------------------------------------------
 
 
-def _previous_totals(spark: SparkSession, totals_path: str, batch_id: int) -> dict[str, int]:
+def _latest(spark: SparkSession, path: str, before: int) -> DataFrame | None:
+    """Rows of the newest version below ``before`` of a versioned state folder, or None."""
     try:
-        state = spark.read.parquet(totals_path)
-    except Exception as err:  # no committed batch yet
+        state = spark.read.parquet(path)
+    except Exception as err:  # nothing committed yet
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return {}
+            return None
         raise
-    last = state.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
+    last = state.where(F.col("version") < before).agg(F.max("version")).first()[0]
     if last is None:
-        return {}
-    rows = state.where(F.col("batch_id") == last).select("pair", "total").collect()
-    return {r["pair"]: r["total"] for r in rows}
+        return None
+    return state.where(F.col("version") == last).drop("version")
+
+
+def _previous_totals(spark: SparkSession, out: str, version: int) -> dict[str, int]:
+    rows = _latest(spark, f"{out}/totals", version)
+    return {} if rows is None else {r["pair"]: r["total"] for r in rows.collect()}
+
+
+def _emit(
+    spark: SparkSession,
+    final: DataFrame,
+    pairs: list[str],
+    previous: dict[str, int],
+    out: str,
+    version: int,
+    endpoint,
+) -> None:
+    """Totals, counts rows and report lines of finished seconds, then the new totals."""
+    totals = materialize(lk.with_totals(final, pairs, previous), "batch_totals")
+    lk.counts_with_totals(totals, pairs).write.mode("overwrite").parquet(f"{out}/counts/version={version}")
+    lk.report_lines(totals, pairs).write.mode("overwrite").parquet(f"{out}/reports/version={version}")
+    if endpoint is not None:
+        endpoint.deliver(spark.read.parquet(f"{out}/reports/version={version}"), version)
+    added = totals.agg(*[F.sum(f"c_{i}").alias(f"c_{i}") for i in range(len(pairs))]).first()
+    new = {p: previous.get(p, 0) + (added[f"c_{i}"] or 0) for i, p in enumerate(pairs)}
+    new = {p: t for p, t in new.items() if t > 0}
+    spark.createDataFrame(sorted(new.items()), "pair string, total bigint").write.mode("overwrite").parquet(
+        f"{out}/totals/version={version}"
+    )
 
 
 def process_batch(
@@ -165,23 +194,57 @@ def process_batch(
     out: str,
     endpoint: FileEndpoint | ConnectionEndpoint | None = None,
 ) -> None:
-    """Counts, totals and report of one micro-batch of parsed likes, written under ``out``."""
+    """Counts, totals and report of the seconds a micro-batch of parsed likes finishes.
+
+    The newest second of a micro-batch may continue in the next one, so its
+    counts are carried in a small ``pending`` table (one row) and merged into
+    the next micro-batch; a second is reported once, when a later second has
+    arrived. State versions are ``2 * batch_id`` so ``drain`` can add one in between.
+    """
     spark = batch.sparkSession
     if batch.isEmpty():
         return
-    previous = _previous_totals(spark, f"{out}/totals", batch_id)
+    version = 2 * batch_id
+    previous = _previous_totals(spark, out, version)
+    carried = _pending(spark, out, version)
     wide = lk.per_second_wide(lk.enrich(batch, lookup), pairs)
-    totals = materialize(lk.with_totals(wide, pairs, previous), "batch_totals")
-    lk.counts_with_totals(totals, pairs).write.mode("overwrite").parquet(f"{out}/counts/batch_id={batch_id}")
-    lk.report_lines(totals, pairs).write.mode("overwrite").parquet(f"{out}/reports/batch_id={batch_id}")
-    if endpoint is not None:
-        endpoint.deliver(spark.read.parquet(f"{out}/reports/batch_id={batch_id}"), batch_id)
-    added = totals.agg(*[F.sum(f"c_{i}").alias(f"c_{i}") for i in range(len(pairs))]).first()
-    new = {p: previous.get(p, 0) + (added[f"c_{i}"] or 0) for i, p in enumerate(pairs)}
-    new = {p: t for p, t in new.items() if t > 0}
-    spark.createDataFrame(sorted(new.items()), "pair string, total bigint").write.mode("overwrite").parquet(
-        f"{out}/totals/batch_id={batch_id}"
-    )
+    if carried is not None:
+        wide = wide.unionByName(carried).groupBy("batch_start").agg(*[F.sum(f"c_{i}").alias(f"c_{i}") for i in range(len(pairs))])
+    wide = materialize(wide, "batch_seconds")
+    newest = wide.agg(F.max("batch_start")).first()[0]
+    if newest is None:
+        return  # nothing counted and nothing carried: the committed state stays current
+    wide.where(F.col("batch_start") == F.lit(newest)).write.mode("overwrite").parquet(f"{out}/pending/version={version}")
+    _emit(spark, wide.where(F.col("batch_start") < F.lit(newest)), pairs, previous, out, version, endpoint)
+
+
+def _pending(spark: SparkSession, out: str, version: int) -> DataFrame | None:
+    """The carried second of the newest state version below ``version`` (None if none)."""
+    rows = _latest(spark, f"{out}/pending", version)
+    return None if rows is None else rows.where(F.col("batch_start").isNotNull())
+
+
+def drain(spark: SparkSession, out: str, handles: DataFrame, endpoint: FileEndpoint | ConnectionEndpoint | None = None) -> None:
+    """Report the carried second once the input has ended (a finished replay).
+
+    Writes the odd version after the last micro-batch, so a stream started
+    again later continues from the drained state and reports nothing twice.
+    """
+    pending = _pending(spark, out, 1 << 62)
+    if pending is None:
+        return
+    last = spark.read.parquet(f"{out}/pending").agg(F.max("version")).first()[0]
+    if last % 2 == 1:
+        return
+    version = last + 1
+    pairs = lk.gender_pairs(handles)
+    previous = _previous_totals(spark, out, version)
+    pending = materialize(pending, "drained_second")
+    # An empty Parquet folder is not seen as a version, so "nothing carried"
+    # is written as one row without a second.
+    nothing = spark.createDataFrame([(None, *([0] * len(pairs)))], pending.schema)
+    nothing.write.mode("overwrite").parquet(f"{out}/pending/version={version}")
+    _emit(spark, pending, pairs, previous, out, version, endpoint)
 
 
 def start_like_counts(
@@ -209,8 +272,9 @@ def start_like_counts(
 def final_counts(spark: SparkSession, out: str) -> DataFrame:
     """``batch_start, pair, n, total`` over all committed micro-batches.
 
-    A second split across micro-batches sums its parts; its total is the one
-    reached at its last part.
+    Seconds are reported once; a late line for a second already reported
+    arrives as a further part, which is summed here (its total is the one
+    reached at its last part).
     """
     return (
         spark.read.parquet(f"{out}/counts")

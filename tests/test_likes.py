@@ -66,6 +66,7 @@ def run(spark, landing, base):
         {"availableNow": True},
     )
     ls.run_to_end(q)
+    ls.drain(spark, f"{base}/out", handles(spark), ls.FileEndpoint(f"{base}/endpoint"))
 
 
 def test_stream_counts_survive_restart_and_replay(spark, scratch):
@@ -206,3 +207,30 @@ def test_copy_stream_resumes_without_rereading(spark, scratch):
         ls.run_to_end(q)
     seqs = sorted(r["seq_no"] for r in spark.read.parquet(f"{scratch}/out").collect())
     assert seqs == [0, 1, 2, 10, 11, 12, 13]
+
+
+def test_second_split_across_micro_batches_is_reported_once(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    rows = [
+        (0, T0, "al likes bea s a"),
+        (1, T0 + dt.timedelta(seconds=1), "al likes bea s b"),
+        (2, T0 + dt.timedelta(seconds=1, milliseconds=500), "bea likes al s c"),
+        (3, T0 + dt.timedelta(seconds=2), "cy likes bea s d"),
+    ]
+    for name, part in [("p1", rows[:2]), ("p2", rows[2:])]:
+        table = pa.table({
+            "seq_no": pa.array([r[0] for r in part], pa.int64()),
+            "arrived_at": pa.array([r[1] for r in part], pa.timestamp("us", tz="UTC")),
+            "line": pa.array([r[2] for r in part]),
+        })
+        pq.write_table(table, os.path.join(landing, f"{name}.parquet"))
+        time.sleep(1.1)
+    run(spark, landing, scratch)
+    counts = sorted((r["batch_start"].second, r["pair"], r["n"], r["total"]) for r in ls.final_counts(spark, f"{scratch}/out").collect())
+    assert counts == [(0, "MF", 1, 1), (1, "FM", 1, 1), (1, "MF", 1, 2), (2, "MF", 1, 3)]
+    reports = sorted((r["batch_start"].second, r["seq"], r["text"]) for r in ls.final_reports(spark, f"{scratch}/out").collect())
+    assert [t for s, _, t in reports if s == 1] == [
+        "Event: FM => 1", "Summery: FM is 1 MF is 2", "",
+        "Event: MF => 1", "Summery: FM is 1 MF is 2", "",
+    ]
