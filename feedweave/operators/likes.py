@@ -83,13 +83,6 @@ def rejects(events: DataFrame, handles: DataFrame, max_broadcast_rows: int = DEF
     return joined.select("seq_no", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
-def per_second(pairs: DataFrame) -> DataFrame:
-    """``batch_start, pair, n``: likes per pair in each arrival second."""
-    return pairs.groupBy(F.date_trunc("second", "arrived_at").alias("batch_start"), "pair").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-
-
 def per_window(pairs: DataFrame, duration: str = "1 minute") -> DataFrame:
     """``window_start, pair, n``: likes per pair in tumbling arrival-time windows."""
     return pairs.groupBy(F.window("arrived_at", duration).alias("w"), "pair").agg(F.count(F.lit(1)).alias("n")).select(

@@ -60,7 +60,6 @@ ATTRIBUTE_COLUMNS: list[tuple[str, str]] = [
     ("about", "about"),
 ]
 WIDE_COLUMNS = [c for _, c in ATTRIBUTE_COLUMNS]
-ATTRS_TYPE = "array<struct<name:string,value:string>>"
 
 
 def _record_starts(lines: DataFrame, bucket_lines: int) -> DataFrame:

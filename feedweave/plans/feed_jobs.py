@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from feedweave.functions.text import quote_cell
 from feedweave.operators import records as rec
+from feedweave.operators.joins import checked_join
 from feedweave.operators import snapshot as snap
 from feedweave.session import materialize, run_dir
 from feedweave.sources.catalog import replace_table
@@ -300,6 +301,32 @@ def tag_frequency(spark: SparkSession, folder: str) -> DataFrame:
     return latest.select(F.explode(tags).alias("tag")).groupBy("tag").agg(F.count(F.lit(1)).alias("users"))
 
 
+STALE_AFTER_DAYS = 1
+
+
+def stale_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Users whose current profile comes from an export older than the newest export day.
+
+    ``key, feed_file, last_exported_on, days_behind``: the file of each key's
+    last record, that file's export day and how many days it lags the newest
+    export; keys at least ``STALE_AFTER_DAYS`` behind are listed, so the next
+    export can be checked for users it should have refreshed.
+    """
+    files = _files(spark, folder)
+    newest = files.agg(F.max("exported_on")).first()[0]
+    if newest is None:
+        return spark.createDataFrame([], "key string, feed_file string, last_exported_on date, days_behind int")
+    ordered = rec.with_write_order(keyed_records(_feed(spark, folder)), files)
+    latest = snap.latest_per_key(ordered, ["feed_file"], order=rec.WRITE_ORDER)
+    exported = files.select(F.col("file_name").alias("feed_file"), F.col("exported_on").alias("last_exported_on"))
+    behind = F.datediff(F.lit(newest), F.col("last_exported_on"))
+    return (
+        checked_join(latest, exported, "feed_file", "left")
+        .select("key", "feed_file", "last_exported_on", behind.alias("days_behind"))
+        .where(F.col("days_behind") >= STALE_AFTER_DAYS)
+    )
+
+
 # Incremental load ---------------------------------------------------------------------
 
 
@@ -436,6 +463,15 @@ SELECT a.value AS tag, count(DISTINCT w.key) AS users
 FROM w JOIN a USING (feed_file, rs) WHERE a.name = 'tag' GROUP BY a.value
 """
 
+STALE_PROFILES_SQL = _FEED_ATTRS + """
+, w AS (SELECT r.key, arg_max(r.feed_file, (f.landed_at, r.feed_file, r.first_line)) AS feed_file
+        FROM r LEFT JOIN feed_files f ON f.file_name = r.feed_file WHERE r.key IS NOT NULL GROUP BY r.key)
+SELECT w.key, w.feed_file, f.exported_on AS last_exported_on,
+       CAST(date_diff('day', f.exported_on, (SELECT max(exported_on) FROM feed_files)) AS INTEGER) AS days_behind
+FROM w LEFT JOIN feed_files f ON f.file_name = w.feed_file
+WHERE date_diff('day', f.exported_on, (SELECT max(exported_on) FROM feed_files)) >= 1
+"""
+
 FEED_QUARANTINE_SQL = r"""
 WITH l AS (
   SELECT feed_file, line_no, CASE WHEN suffix(line, chr(13)) THEN line[1:-2] ELSE line END AS line

@@ -38,11 +38,6 @@ def table_root(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/feedweave/tables"
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` usable: it needs a reliable folder."""
-    shared_dir(spark)
-
-
 def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     """Write ``df`` once as Parquet under the shared folder and read it back.
 

@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from feedweave.functions.text import MARKER, attribute_line, fail_on_line_terminator, strip_cr
 
-NAMES_TYPE = "array<struct<name:string,value:string>>"
-
 
 def feed_rows(records: DataFrame, keys: list[str], attrs: str = "attrs", what: str = "feed") -> DataFrame:
     """Feed lines of each record: ``pos`` 0 is the marker, ``pos`` k the k-th attribute.

@@ -227,3 +227,9 @@ def test_incremental_upsert_equals_rebuild_and_is_idempotent(spark):
     assert applied == ["b", "c"]
     again = feed_jobs.upsert_snapshot(spark, lines, files, cutoff, table)
     assert norm(again) == norm(full)
+
+
+def test_parse_attrs_of_scanned_lines(spark):
+    lines = feed_table(spark, {"f1": EDGE_FEED})
+    scanned = rec.feed_scan(lines).select("feed_file", "first_line", rec.parse_attrs("lines").alias("attrs"))
+    assert attrs_of(scanned) == EXPECTED

@@ -45,6 +45,7 @@ CASES = [
     (stream_jobs.like_stream_job, like_jobs.LIKE_STREAM_JOB_SQL),
     (like_jobs.hourly_pair_share, like_jobs.HOURLY_PAIR_SHARE_SQL),
     (feed_jobs.tag_frequency, feed_jobs.TAG_FREQUENCY_SQL),
+    (feed_jobs.stale_profiles, feed_jobs.STALE_PROFILES_SQL),
     (stream_jobs.stream_running_totals, like_jobs.STREAM_RUNNING_TOTALS_SQL),
     (stream_jobs.like_line_rejects, like_jobs.LIKE_LINE_REJECTS_SQL),
 ]
