@@ -138,6 +138,16 @@ def parse_attrs(lines_col: str = "lines"):
     )
 
 
+def to_records(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Rows as ordered (name, value) pairs, ready to be written as a feed.
+
+    One pair per non-NULL column of ``columns``, in that order, values as
+    text (integers in plain decimal); ``keep`` columns are carried as they are.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).cast("string").alias("value")) for c in columns])
+    return df.select(*keep, F.filter(pairs, lambda p: p["value"].isNotNull()).alias("attrs"))
+
+
 def first_value(attrs: str, name: str):
     """Value of the first attribute called ``name`` (exact case), else NULL."""
     return F.try_element_at(F.filter(attrs, lambda a: a["name"] == F.lit(name)), F.lit(1))["value"]

@@ -105,11 +105,9 @@ def hist_age(spark: SparkSession, folder: str) -> DataFrame:
 
 def rows_to_attrs(spark: SparkSession, folder: str) -> DataFrame:
     """Typed rows as ordered (name, value) pairs; NULL columns omitted."""
-    t = typed(spark, folder)
-    pairs = F.array(
-        *[F.struct(F.lit(n).alias("name"), F.col(n).cast("string").alias("value")) for n in prof.PROFILE_FIELDS]
-    )
-    return t.select("export_file", "line_no", F.filter(pairs, lambda p: p["value"].isNotNull()).alias("attrs"))
+    from feedweave.operators.records import to_records
+
+    return to_records(typed(spark, folder), prof.PROFILE_FIELDS, keep=["export_file", "line_no"])
 
 
 def export_feed_rows(export: DataFrame) -> DataFrame:
