@@ -27,17 +27,19 @@ def write_lines(lines: DataFrame, path: str, column: str = "line") -> None:
 def export_single(lines: DataFrame, header: str, path: str, column: str = "line") -> None:
     """Replace ``path`` with a folder holding one file: ``header`` then every line.
 
-    A single file means a single writing task; prefer the part files of
-    ``write_lines`` for large exports.
+    The lines are computed in parallel and staged as Parquet; one task then
+    reads the header and the staged files in order and writes the file, with
+    no shuffle or sort. A single file still means a single writing task;
+    prefer the part files of ``write_lines`` for large exports.
     """
+    from feedweave.session import materialize
+
     spark = lines.sparkSession
-    head = spark.createDataFrame([(0, header)], "_h int, line string")
-    body = lines.select(F.lit(1).alias("_h"), F.col(column).alias("line"))
+    body = materialize(lines.select(F.col(column).alias("line")), "export_lines")
+    head = spark.createDataFrame([(header,)], "line string")
     (
-        head.unionByName(body)
-        .repartition(1)
-        .sortWithinPartitions("_h")
-        .select("line")
+        head.union(body)
+        .coalesce(1)
         .write.mode("overwrite")
         .options(**NO_SUCCESS_MARKER)
         .option("lineSep", "\n")
