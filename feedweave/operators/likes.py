@@ -28,13 +28,18 @@ def distinct_events(log: DataFrame) -> DataFrame:
 
 
 def parse_likes(log: DataFrame) -> DataFrame:
-    """Valid like lines as ``seq_no, arrived_at, actor, owner, item``; all others dropped."""
+    """Valid like lines as ``seq_no, arrived_at, actor, owner, item``; all others dropped.
+
+    One full-match regex validates the line; a valid line has exactly five
+    words separated by single spaces, so the parts come from a plain split.
+    """
+    words = F.split(F.col("line"), " ", -1)
     return log.where(F.col("line").rlike(LIKE_LINE)).select(
         "seq_no",
         "arrived_at",
-        F.regexp_extract("line", LIKE_LINE, 1).alias("actor"),
-        F.regexp_extract("line", LIKE_LINE, 2).alias("owner"),
-        F.regexp_extract("line", LIKE_LINE, 3).alias("item"),
+        words[0].alias("actor"),
+        words[2].alias("owner"),
+        words[4].alias("item"),
     )
 
 
@@ -124,39 +129,39 @@ def with_totals(wide: DataFrame, pairs: list[str], previous: dict[str, int] | No
     )
 
 
-def _per_pair(pairs: list[str]):
-    return F.array(
-        *[F.struct(F.lit(p).alias("pair"), F.col(f"c_{i}").cast("long").alias("n"), F.col(f"t_{i}").alias("total")) for i, p in enumerate(pairs)]
-    )
-
-
 def counts_with_totals(totals: DataFrame, pairs: list[str]) -> DataFrame:
     """``batch_start, pair, n, total`` for every pair with likes in a second."""
-    present = F.filter(_per_pair(pairs), lambda x: x["n"] > 0)
-    return totals.select("batch_start", F.inline(present)).select("batch_start", "pair", "n", "total")
+    entries = F.array(
+        *[F.struct(F.lit(p).alias("pair"), F.col(f"c_{i}").cast("long").alias("n"), F.col(f"t_{i}").alias("total")) for i, p in enumerate(pairs)]
+    )
+    return totals.select("batch_start", F.inline(entries)).where(F.col("n") > 0)
 
 
 def report_lines(totals: DataFrame, pairs: list[str]) -> DataFrame:
     """The text report: per second and pair, 'Event: ...', 'Summery: ...' and a blank line.
 
     ``pairs`` is sorted (as ``gender_pairs`` returns it), so pairs come in
-    ascending order; the summary lists every pair with a total
-    so far as 'pair is total'. ``seq`` numbers the lines of one second from 1.
-    Built from the second's own row, so it needs no join or shuffle.
+    ascending order; the summary lists every pair with a total so far as
+    'pair is total'. ``seq`` numbers the lines of one second from 1. Built
+    from the second's own row with plain column expressions (no lambdas), so
+    it needs no join or shuffle and stays in generated code.
     """
-    entries = _per_pair(pairs)
     summary = F.concat(
         F.lit("Summery: "),
-        F.array_join(F.transform(F.filter(entries, lambda x: x["total"] > 0), lambda x: F.concat(x["pair"], F.lit(" is "), x["total"].cast("string"))), " "),
+        F.concat_ws(" ", *[F.when(F.col(f"t_{i}") > 0, F.concat(F.lit(f"{p} is "), F.col(f"t_{i}").cast("string"))) for i, p in enumerate(pairs)]),
     )
-    lines = F.flatten(
-        F.transform(
-            F.filter(entries, lambda x: x["n"] > 0),
-            lambda x: F.array(F.concat(F.lit("Event: "), x["pair"], F.lit(" => "), x["n"].cast("string")), summary, F.lit("")),
-        )
-    )
-    return totals.select("batch_start", F.posexplode(lines).alias("_k", "text")).select(
-        "batch_start", (F.col("_k") + 1).cast("int").alias("seq"), "text"
+    none = F.array().cast("array<string>")
+    blocks = [
+        F.when(
+            F.col(f"c_{i}") > 0,
+            F.array(F.concat(F.lit(f"Event: {p} => "), F.col(f"c_{i}").cast("string")), F.col("_summary"), F.lit("")),
+        ).otherwise(none)
+        for i, p in enumerate(pairs)
+    ]
+    return (
+        totals.withColumn("_summary", summary)
+        .select("batch_start", F.posexplode(F.concat(*blocks)).alias("_k", "text"))
+        .select("batch_start", (F.col("_k") + 1).cast("int").alias("seq"), "text")
     )
 
 

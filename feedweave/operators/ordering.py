@@ -7,6 +7,12 @@ later pass sees the same partitions even after a lost executor, count or sum
 each partition (one small row per partition), and add the totals of the
 partitions before it.
 
+Inputs are first written once as Parquet in the shared folder, so their row
+count comes from file metadata. Up to ``SINGLE_TASK_ROWS`` rows (a proven
+bound, like a broadcast threshold) one ordered window does the work: a
+micro-batch of a few seconds or a few thousand names should not pay for
+sampling and offsets. Above it the work is distributed as described.
+
 The order must be total (no ties), or the numbering of tied rows is arbitrary.
 """
 
@@ -19,6 +25,9 @@ from pyspark.sql import functions as F
 
 from feedweave.session import materialize
 
+# Rows one task numbers or sums in order without the distributed path.
+SINGLE_TASK_ROWS = 200_000
+
 _PART = "_fw_part"
 _ROW = "_fw_row"
 
@@ -35,9 +44,19 @@ def _ranged(df: DataFrame, order: Sequence[str | Column]) -> DataFrame:
     return materialize(laid_out, "ordered")
 
 
-def dense_index(df: DataFrame, order: Sequence[str | Column], name: str = "id") -> DataFrame:
+def _staged(df: DataFrame, single_task_rows: int) -> tuple[DataFrame, bool]:
+    staged = materialize(df, "to_order")
+    return staged, staged.count() <= single_task_rows
+
+
+def dense_index(
+    df: DataFrame, order: Sequence[str | Column], name: str = "id", single_task_rows: int = SINGLE_TASK_ROWS
+) -> DataFrame:
     """Add ``name``: 0, 1, 2, ... in ``order`` across the whole DataFrame."""
-    ranged = _ranged(df, order)
+    staged, small = _staged(df, single_task_rows)
+    if small:
+        return staged.withColumn(name, F.row_number().over(Window.orderBy(*order)) - 1)
+    ranged = _ranged(staged, order)
     sizes = ranged.groupBy(_PART).agg(F.min(_ROW).alias("_fw_first"), F.count(F.lit(1)).alias("_fw_n"))
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     # One row per partition: the number of partitions bounds this side.
@@ -49,9 +68,22 @@ def dense_index(df: DataFrame, order: Sequence[str | Column], name: str = "id")
     )
 
 
-def running_sums(df: DataFrame, order: Sequence[str | Column], columns: Sequence[str], prefix: str = "running_") -> DataFrame:
+def running_sums(
+    df: DataFrame,
+    order: Sequence[str | Column],
+    columns: Sequence[str],
+    prefix: str = "running_",
+    single_task_rows: int = SINGLE_TASK_ROWS,
+) -> DataFrame:
     """Add ``prefix + c``: the sum of ``c`` over all rows up to this one in ``order``."""
-    ranged = _ranged(df, order)
+    staged, small = _staged(df, single_task_rows)
+    if small:
+        upto = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        out = staged
+        for c in columns:
+            out = out.withColumn(prefix + c, F.sum(c).over(upto))
+        return out
+    ranged = _ranged(staged, order)
     sums = ranged.groupBy(_PART).agg(*[F.sum(c).alias(c) for c in columns])
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = sums.select(_PART, *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_fw_off_{c}") for c in columns])

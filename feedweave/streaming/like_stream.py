@@ -92,9 +92,10 @@ def unique_likes(stream: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFra
 
 
 class FileEndpoint:
-    """Delivers each batch's report as one JSON-lines file per micro-batch.
+    """Delivers each batch's report as JSON lines in a folder per micro-batch.
 
-    A replayed micro-batch overwrites its own file with identical lines.
+    Lines carry their second and ``seq``, so the part files are written in
+    parallel; a replayed micro-batch overwrites its own folder with identical lines.
     """
 
     def __init__(self, path: str):
@@ -104,7 +105,6 @@ class FileEndpoint:
         """Write the report of one state version (micro-batch) to its own file."""
         (
             report.select(F.to_json(F.struct("batch_start", "seq", "text")).alias("value"))
-            .repartition(1)
             .write.mode("overwrite")
             .option("lineSep", "\n")
             .text(f"{self.path}/version={batch_id}")
