@@ -233,3 +233,23 @@ def test_parse_attrs_of_scanned_lines(spark):
     lines = feed_table(spark, {"f1": EDGE_FEED})
     scanned = rec.feed_scan(lines).select("feed_file", "first_line", rec.parse_attrs("lines").alias("attrs"))
     assert attrs_of(scanned) == EXPECTED
+
+
+def test_raw_feed_files_do_not_depend_on_split_size(spark, scratch):
+    # Made-up feed text with CRLF lines, multi-byte values and a value ending in '|R|'.
+    records = [
+        [("userid", str(i)), ("city", "Zürich ✓" if i % 3 else "x||y|R|"), ("tag", f"t{i % 4}")] for i in range(60)
+    ]
+    text = "".join("|R||L|\r\n" + "".join(f"{n}||{v}|L|\r\n" for n, v in r) for r in records)
+    os.makedirs(f"{scratch}/feed")
+    with open(f"{scratch}/feed/part.feed", "w", encoding="utf-8", newline="") as f:
+        f.write(text)
+    want = sorted(tuple(r) for r in records)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ["100", "1000", "128MB"]:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            got = rec.feed_records(read_feed_lines(spark, f"{scratch}/feed")).collect()
+            assert sorted(tuple((a["name"], a["value"]) for a in r["attrs"]) for r in got) == want
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
