@@ -2,7 +2,7 @@
 
 The streaming jobs in ``feedweave.streaming`` produce the per-second counts,
 totals and reports incrementally; these batch forms answer the same
-questions over the whole table at once and serve as their reference.
+questions over the whole table at once, and check them.
 """
 
 from __future__ import annotations
