@@ -40,6 +40,8 @@ DECIMAL_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 # Unicode line and paragraph separators. A feed value holding one cannot be
 # written back as a single attribute line.
 LINE_TERMINATORS = "[\n\r\u0085\u2028\u2029]"
+# CR and LF only: what a positional export line can never hold.
+CR_OR_LF = "[\n\r]"
 
 
 def col_of(c: str | Column) -> Column:
@@ -73,11 +75,11 @@ def attribute_line(name: str | Column, value: str | Column) -> Column:
     return F.concat(col_of(name), F.lit("||"), col_of(value), F.lit("|L|"))
 
 
-def fail_on_line_terminator(value: str | Column, what: str) -> Column:
-    """Return ``value`` unchanged, or fail the job if it holds a line terminator."""
+def fail_on_line_terminator(value: str | Column, what: str, terminators: str = LINE_TERMINATORS) -> Column:
+    """Return ``value`` unchanged, or fail the job if it holds one of ``terminators``."""
     v = col_of(value)
     return F.when(
-        v.rlike(LINE_TERMINATORS),
+        v.rlike(terminators),
         F.raise_error(F.concat(F.lit(f"{what}: a value holds a line terminator: "), v.substr(1, 80))),
     ).otherwise(v)
 

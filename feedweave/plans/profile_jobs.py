@@ -112,7 +112,7 @@ def rows_to_attrs(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_feed_rows(export: DataFrame) -> DataFrame:
     """Feed rows of export lines: a marker (pos 0), then ``name||value|L|`` per non-empty field."""
-    from feedweave.functions.text import MARKER, attribute_line, fail_on_line_terminator, strip_cr
+    from feedweave.functions.text import CR_OR_LF, MARKER, attribute_line, fail_on_line_terminator, strip_cr
 
     line = strip_cr("line")
     fields = F.slice(F.split(line, "\t", -1), 1, 16)
@@ -127,7 +127,7 @@ def export_feed_rows(export: DataFrame) -> DataFrame:
         "export_file",
         "line_no",
         F.col("p.pos").cast("int").alias("pos"),
-        attribute_line(F.col("p.name"), fail_on_line_terminator(F.col("p.value"), "export_to_feed")).alias("line"),
+        attribute_line(F.col("p.name"), fail_on_line_terminator(F.col("p.value"), "export_to_feed", CR_OR_LF)).alias("line"),
     )
     return marker.unionByName(body)
 

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedweave.functions.text import decimal_number
@@ -131,3 +132,15 @@ def test_equal_bins_on_large_values(spark):
     df = spark.createDataFrame([(-2_000_000_000,), (0,), (2_000_000_000,)], "x int")
     rows = {r["bin"]: r["n"] for r in hist.equal_bins(df, "x", 30).collect()}
     assert rows[0] == 1 and rows[15] == 1 and rows[29] == 1 and sum(rows.values()) == 3
+
+
+def test_export_to_feed_rejects_only_cr_and_lf(spark):
+    from feedweave.plans.profile_jobs import export_feed_rows
+
+    # Made-up export lines: a name with a Unicode line separator is kept, one with a bare CR is an error.
+    ok = export_of(spark, ["1\t2\t3\t4\t5\tmale\t6\t7\t8\t9\t10\t11\t12\t13\t14\tAda\u2028Ray"])
+    lines = [r["line"] for r in export_feed_rows(ok).collect()]
+    assert "user_name||Ada\u2028Ray|L|" in lines
+    bad = export_of(spark, ["1\t2\t3\t4\t5\tmale\t6\t7\t8\t9\t10\t11\t12\t13\t14\tAda\rRay"])
+    with pytest.raises(Exception):
+        export_feed_rows(bad).collect()
