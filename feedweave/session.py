@@ -16,16 +16,23 @@ _SETTING = "spark.checkpoint.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and job output of this session."""
+    """The shared folder for checkpoints and job output of this session.
+
+    ``spark.checkpoint.dir`` when set; otherwise the context's checkpoint
+    folder. Only a local session may have neither, and then gets a fresh
+    folder as its checkpoint folder (core settings cannot change at run time).
+    """
+    sc = spark.sparkContext
     root = spark.conf.get(_SETTING, None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root.rstrip("/") + "/rdd-checkpoints")
+        return root.rstrip("/")
+    if sc.getCheckpointDir() is None:
+        if not sc.master.startswith("local"):
             raise RuntimeError(f"set {_SETTING} to a folder every executor can reach")
-        root = tempfile.mkdtemp(prefix="feedweave-")
-        spark.conf.set(_SETTING, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd-checkpoints")
-    return root.rstrip("/")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="feedweave-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def run_dir(spark: SparkSession, job: str) -> str:
