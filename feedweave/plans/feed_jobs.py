@@ -13,7 +13,6 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedweave.functions.text import quote_cell
 from feedweave.operators import records as rec
 from feedweave.operators.joins import checked_join
 from feedweave.operators import snapshot as snap

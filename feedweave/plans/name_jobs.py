@@ -8,7 +8,6 @@ over the landed tables (DuckDB dialect).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from feedweave.operators import frequency as freq
 from feedweave.operators import prefix_graph as graph

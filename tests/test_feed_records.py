@@ -4,7 +4,6 @@ import datetime as dt
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import feed_table
 from feedweave.operators import records as rec
