@@ -11,6 +11,8 @@ few candidates are left, all of them are compared, so no link between components
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -23,9 +25,29 @@ from feedweave.sources.tables import read_table
 WORDS, PERCENT = 5, 80
 #: Orders beyond the first that candidates must pass.
 FURTHER_ORDERS = 2
-#: Counters that estimate how common a token is; a fixed number, shared by all tokens.
-COUNTERS = 1 << 20
-_CHUNKS = 64
+#: Counters that estimate how common a token is, and slots that tell whether it can occur twice at all.
+#: Both are fixed in number and shared by all tokens; they only decide the order, never the result.
+COUNTERS, SLOTS = 1 << 20, 1 << 27
+_CHUNKS, _FLUSH = 64, 1 << 23
+
+
+class Rarity(NamedTuple):
+    level: np.ndarray  # by counter: 0 for usual, else by powers of two
+    twice: np.ndarray  # one bit per slot: whether more than one token occurrence fell there
+
+    def unique(self, tokens: np.ndarray) -> np.ndarray:
+        """Tokens that certainly occur in one document only."""
+        slot = (tokens >> np.uint64(37)).astype(np.int64)
+        return self.twice[slot >> 3] >> (slot & 7).astype(np.uint8) & 1 == 0
+
+    def prefix(self, tokens: np.ndarray, order: int) -> np.ndarray:
+        """The tokens of a set of which a similar set must share one: rare ones first, ties by a hash per order."""
+        if not len(tokens):
+            return tokens
+        count = len(tokens) - -(-len(tokens) * PERCENT // 100) + 1
+        rank = np.where(self.unique(tokens), 0, self.level[(tokens >> np.uint64(44)).astype(np.int64)] + 1).astype(np.uint64)
+        rank = rank << np.uint64(56) | arrays.mix(tokens + np.uint64(order)) >> np.uint64(8)
+        return tokens[np.argpartition(rank, count - 1)[:count]]
 
 
 def _shingles(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -46,39 +68,67 @@ def _shingles(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return runs[new], np.searchsorted(text[new], np.arange(len(firsts)))
 
 
-def _prefix(tokens: np.ndarray, common: np.ndarray, order: int) -> np.ndarray:
-    """The tokens of a set of which a similar set must share one: rare ones first, ties by a hash per order."""
-    count = len(tokens) - -(-len(tokens) * PERCENT // 100) + 1
-    ties = arrays.mix(tokens + np.uint64(order)) >> np.uint64(8)
-    rank = common[(tokens >> np.uint64(44)).astype(np.int64)].astype(np.uint64) << np.uint64(56) | ties
-    return tokens[np.argpartition(rank, count - 1)[:count]] if len(tokens) else tokens
-
-
-def _commonness(texts: DataFrame) -> np.ndarray:
-    """How common the tokens of each counter are, from 0 for at most the average, by powers of two."""
+def _rarity(texts: DataFrame) -> Rarity:
+    """Count the tokens of all documents; tasks send bitmaps and sums, whose size doesn't depend on the texts."""
+    width = SLOTS // _CHUNKS
+    schema = "chunk int, once binary, twice binary, counts binary"
+
+    def rows(chunks: dict[int, list[np.ndarray]]) -> pa.RecordBatch:
+        parts = zip(*chunks.values(), strict=True) if chunks else ([], [], [])
+        columns = [pa.array(chunks, pa.int32()), *(pa.array([x.tobytes() for x in part], pa.binary()) for part in parts)]
+        return pa.RecordBatch.from_arrays(columns, ["chunk", "once", "twice", "counts"])
+
+    def tally(tokens: list[np.ndarray]) -> pa.RecordBatch:
+        found = np.sort(np.concatenate(tokens))
+        counts = np.bincount(found >> 7, minlength=COUNTERS).reshape(_CHUNKS, -1)
+        again = found[1:][found[1:] == found[:-1]]
+        chunks = {}
+        for k in range(_CHUNKS):
+            bits = []
+            for slots in (found, again):
+                flags = np.zeros(width, bool)
+                flags[slots[slice(*np.searchsorted(slots, [k * width, (k + 1) * width]))] - k * width] = True
+                bits.append(np.packbits(flags, bitorder="little"))
+            chunks[k] = [*bits, counts[k]]
+        return rows(chunks)
 
     def count(batches):
-        total = np.zeros(COUNTERS, np.int64)
+        tokens, size = [], 0
         for batch in batches:
             for part in arrays.slices(batch):
-                total += np.bincount((_shingles(part)[0] >> np.uint64(44)).astype(np.int64), minlength=COUNTERS)
-        chunks = [x.astype("<i4").tobytes() for x in total.reshape(_CHUNKS, -1)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(_CHUNKS), pa.int32()), pa.array(chunks, pa.binary())], ["chunk", "counts"])
+                tokens.append((_shingles(part)[0] >> np.uint64(37)).astype(np.int32))
+                size += len(tokens[-1])
+                if size > _FLUSH:
+                    yield tally(tokens)
+                    tokens, size = [], 0
+        if size:
+            yield tally(tokens)
 
     def add(batches):
-        total: dict[int, np.ndarray] = {}
+        chunks: dict[int, list[np.ndarray]] = {}
         for batch in batches:
-            for chunk, counts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                total[chunk] = total.get(chunk, 0) + np.frombuffer(counts, "<i4").astype(np.int64)
-        rows = [pa.array(total.keys(), pa.int32()), pa.array([x.tobytes() for x in total.values()], pa.binary())]
-        yield pa.RecordBatch.from_arrays(rows, ["chunk", "counts"])
-
-    schema = "chunk int, counts binary"
-    sums = texts.mapInArrow(count, schema).repartition("chunk").mapInArrow(add, schema)
-    chunks = dict(sums.collect())
-    total = np.concatenate([np.frombuffer(chunks[k], np.int64) for k in range(_CHUNKS)]) if chunks else np.zeros(COUNTERS, np.int64)
+            for k in range(batch.num_rows):
+                chunk, *raw = (c[k].as_py() for c in batch.columns)
+                once, twice, counts = (np.frombuffer(x, kind) for x, kind in zip(raw, ("u1", "u1", "i8"), strict=True))
+                if chunk in chunks:
+                    before = chunks[chunk]
+                    once, twice, counts = before[0] | once, before[1] | twice | before[0] & once, before[2] + counts
+                chunks[chunk] = [once, twice, counts]
+        yield rows(chunks)
+
+    found = sorted(texts.mapInArrow(count, schema).repartition("chunk").mapInArrow(add, schema).drop("once").collect())
+    if not found:
+        return Rarity(np.zeros(COUNTERS, np.uint8), np.zeros(SLOTS // 8, np.uint8))
+    total = np.concatenate([np.frombuffer(r["counts"], np.int64) for r in found])
     usual = total.mean() + 3 * np.sqrt(total.mean())
-    return np.ceil(np.log2(np.maximum(total - usual, 0) + 1)).astype(np.uint8)
+    level = np.ceil(np.log2(np.maximum(total - usual, 0) + 1)).astype(np.uint8)
+    return Rarity(level, np.concatenate([np.frombuffer(r["twice"], np.uint8) for r in found]))
+
+
+def _same(tokens: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """A number per set that equal sets share."""
+    sums = np.append(np.uint64(0), np.cumsum(arrays.mix(tokens)))
+    return arrays.mix(sums[firsts[1:]] - sums[firsts[:-1]] + np.diff(firsts).astype(np.uint64)).view(np.int64)
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
@@ -88,44 +138,50 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for part in arrays.slices(batch):
                 tokens, firsts = _shingles(part)
-                sums = np.append(np.uint64(0), np.cumsum(arrays.mix(tokens)))
                 sizes = np.diff(firsts)
-                same = arrays.mix(sums[firsts[1:]] - sums[firsts[:-1]] + sizes.astype(np.uint64)).view(np.int64)
-                columns = [part.column("doc_id"), pa.array(sizes), pa.array(same, mask=sizes == 0)]
+                columns = [part.column("doc_id"), pa.array(sizes), pa.array(_same(tokens, firsts), mask=sizes == 0)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "same"])
 
     return docs.select("doc_id", "text").mapInArrow(describe, "doc_id long, n_shingles long, same long")
 
 
-def _candidates(texts: DataFrame, common) -> DataFrame:
-    """Sets that share a token of their first prefix with another: node, tokens and the prefixes of all orders."""
+def _candidates(docs: DataFrame, first: DataFrame, rarity) -> DataFrame:
+    """Sets that share a token of their first prefix with another: node, tokens and the prefixes of all orders.
+
+    ``first`` names the document (node) that stands for each set (same).
+    """
 
     def prefixes(batches):
         for batch in batches:
             for part in arrays.slices(batch):
                 tokens, firsts = _shingles(part)
-                found = [_prefix(tokens[a:b], common.value, 0) for a, b in zip(firsts[:-1], firsts[1:], strict=True)]
-                node = part.column("node").take(pa.array(np.repeat(np.arange(len(found)), [len(x) for x in found])))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), node], ["token", "node"])
+                found = [rarity.value.prefix(tokens[a:b], 0) for a, b in zip(firsts[:-1], firsts[1:], strict=True)]
+                same = np.repeat(_same(tokens, firsts), [len(x) for x in found])
+                found = np.concatenate(found)
+                shared = ~rarity.value.unique(found)
+                yield pa.RecordBatch.from_arrays([pa.array(found[shared].view(np.int64)), pa.array(same[shared])], ["token", "same"])
 
     def orders(batches):
         for batch in batches:
             for part in arrays.slices(batch):
                 tokens, firsts = _shingles(part)
                 rows = [tokens[a:b] for a, b in zip(firsts[:-1], firsts[1:], strict=True)]
-                more = [np.concatenate([np.sort(_prefix(x, common.value, k)) for k in range(1, FURTHER_ORDERS + 1)]) for x in rows]
-                columns = [part.column("node"), part.column("shared"), *(pa.array([x.tobytes() for x in y], pa.binary()) for y in (rows, more))]
+                more = [np.concatenate([np.sort(rarity.value.prefix(x, k)) for k in range(1, FURTHER_ORDERS + 1)]) for x in rows]
+                columns = [part.column("doc_id"), part.column("shared"), *(pa.array([x.tobytes() for x in y], pa.binary()) for y in (rows, more))]
                 yield pa.RecordBatch.from_arrays(columns, ["node", "shared", "tokens", "prefixes"])
 
-    same = Window.partitionBy("token")
+    token = Window.partitionBy("token")
     shared = (
-        texts.mapInArrow(prefixes, "token long, node long")
-        .select("token", "node", (F.max("node").over(same) > F.min("node").over(same)).alias("more"))
+        docs.mapInArrow(prefixes, "token long, same long")
+        .distinct()
+        .select("token", "same", (F.max("same").over(token) > F.min("same").over(token)).alias("more"))
         .where("more")
-        .groupBy("node")
+        .groupBy("same")
         .agg(F.collect_list("token").alias("shared"))
+        .join(first, "same")
+        .select(F.col("node").alias("doc_id"), "shared")
     )
-    return texts.join(shared, "node").mapInArrow(orders, "node long, shared array<long>, tokens binary, prefixes binary")
+    return docs.join(shared, "doc_id").mapInArrow(orders, "node long, shared array<long>, tokens binary, prefixes binary")
 
 
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -212,9 +268,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     found = materialize(shingle_sets(docs), "shingle_sets")
     first = found.where("same IS NOT NULL").groupBy("same").agg(F.min("doc_id").alias("node"))
-    common = docs.sparkSession.sparkContext.broadcast(_commonness(docs))
-    texts = docs.join(first.select(F.col("node").alias("doc_id"), "node"), "doc_id").select("node", "text")
-    roots = _connect(materialize(_candidates(texts, common), "candidates"))
+    rarity = docs.sparkSession.sparkContext.broadcast(_rarity(docs))
+    roots = _connect(materialize(_candidates(docs, first, rarity), "candidates"))
     return (
         found.join(first, "same", "left")
         .join(roots, "node", "left")
