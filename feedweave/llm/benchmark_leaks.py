@@ -23,6 +23,8 @@ PASSAGE = 128
 RETRIEVE = 0.5
 #: The share of the 3-word runs of the question, and of the answer, that the passage must hold.
 OVERLAP = 0.7
+#: The fewest words of a question or an answer; shorter items are judged as a whole.
+PART = 8
 #: Items in one index; more are searched index by index.
 INDEX_ITEMS = 20_000
 BLOCK = 32
@@ -53,9 +55,9 @@ def _words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray,
 
 
 def _answer_begin(data: np.ndarray, ends: np.ndarray) -> int:
-    """The word after which an item's answer begins: the last sentence of three words or more."""
+    """The word after which an item's answer begins: the last sentence that leaves ``PART`` words on either side."""
     stops = np.flatnonzero(np.isin(data[ends - 1], list(b".?!:"))) + 1
-    stops = stops[(stops >= 3) & (stops <= len(ends) - 3)]
+    stops = stops[(stops >= PART) & (stops <= len(ends) - PART)]
     return int(stops[-1]) if len(stops) else len(ends)
 
 

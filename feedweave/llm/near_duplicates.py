@@ -25,6 +25,10 @@ from feedweave.sources.tables import read_table
 WORDS, PERCENT = 5, 80
 #: Orders beyond the first that candidates must pass.
 FURTHER_ORDERS = 2
+#: Bits of the parity sketch that bounds from below in how many tokens two sets differ.
+SKETCH = 2048
+#: Candidates a set is compared with in one turn; the others wait for the next.
+TRIED = 2
 #: Counters that estimate how common a token is, and slots that tell whether it can occur twice at all.
 #: Both are fixed in number and shared by all tokens; they only decide the order, never the result.
 COUNTERS, SLOTS = 1 << 20, 1 << 27
@@ -167,8 +171,10 @@ def _candidates(docs: DataFrame, first: DataFrame, rarity) -> DataFrame:
                 tokens, firsts = _shingles(part)
                 rows = [tokens[a:b] for a, b in zip(firsts[:-1], firsts[1:], strict=True)]
                 more = [np.concatenate([np.sort(rarity.value.prefix(x, k)) for k in range(1, FURTHER_ORDERS + 1)]) for x in rows]
-                columns = [part.column("doc_id"), part.column("shared"), *(pa.array([x.tobytes() for x in y], pa.binary()) for y in (rows, more))]
-                yield pa.RecordBatch.from_arrays(columns, ["node", "shared", "tokens", "prefixes"])
+                odd = [np.packbits(np.bincount(x.astype(np.int64) & (SKETCH - 1), minlength=SKETCH) & 1) for x in rows]
+                columns = [part.column("doc_id"), part.column("shared"), pa.array(np.diff(firsts))]
+                columns += [pa.array([x.tobytes() for x in y], pa.binary()) for y in (odd, rows, more)]
+                yield pa.RecordBatch.from_arrays(columns, ["node", "shared", "size", "sketch", "tokens", "prefixes"])
 
     token = Window.partitionBy("token")
     shared = (
@@ -181,7 +187,24 @@ def _candidates(docs: DataFrame, first: DataFrame, rarity) -> DataFrame:
         .join(first, "same")
         .select(F.col("node").alias("doc_id"), "shared")
     )
-    return docs.join(shared, "doc_id").mapInArrow(orders, "node long, shared array<long>, tokens binary, prefixes binary")
+    return docs.join(shared, "doc_id").mapInArrow(orders, "node long, shared array<long>, size long, sketch binary, tokens binary, prefixes binary")
+
+
+def _possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) that may be similar by their sizes and sketches, with the least they differ by."""
+
+    def bound(batches):
+        for batch in batches:
+            one, two = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(-1, SKETCH // 64) for c in ("s1", "s2"))
+            n1, n2 = batch.column("n1").to_numpy(), batch.column("n2").to_numpy()
+            least = np.maximum(np.bitwise_count(one ^ two).sum(1, dtype=np.int64), abs(n1 - n2))
+            keep = np.flatnonzero((100 + PERCENT) * least <= (100 - PERCENT) * (n1 + n2))
+            rows = batch.select(["a", "b"]).take(pa.array(keep))
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(least[keep])], ["a", "b", "least"])
+
+    left = sets.select(F.col("node").alias("a"), F.col("size").alias("n1"), F.col("sketch").alias("s1"))
+    right = sets.select(F.col("node").alias("b"), F.col("size").alias("n2"), F.col("sketch").alias("s2"))
+    return pairs.join(left, "a").join(right, "b").mapInArrow(bound, "a long, b long, least long")
 
 
 def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -193,7 +216,7 @@ def _links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             for k in range(batch.num_rows):
                 one, two, first, second = (np.frombuffer(batch.column(c)[k].as_buffer(), np.uint64) for c in ("t1", "t2", "p1", "p2"))
                 orders = zip(np.split(first, FURTHER_ORDERS), np.split(second, FURTHER_ORDERS), strict=True)
-                if PERCENT * max(len(one), len(two)) > 100 * min(len(one), len(two)) or not all(len(np.intersect1d(x, y, True)) for x, y in orders):
+                if not all(len(np.intersect1d(x, y, True)) for x, y in orders):
                     continue
                 both = len(np.intersect1d(one, two, True))
                 if 100 * both >= PERCENT * (len(one) + len(two) - both):
@@ -253,7 +276,11 @@ def _connect(sets: DataFrame) -> DataFrame:
             pairs = known.select("node", "root", F.lag("node").over(order).alias("node2"), F.lag("root").over(order).alias("root2"))
             pairs = pairs.where("root != root2").select("node", "node2")
         pairs = pairs.select(F.least("node", "node2").alias("a"), F.greatest("node", "node2").alias("b")).distinct()
-        roots = components(_links(pairs, sets).union(roots.select("node", "root")))
+        pairs = _possible(pairs, sets)
+        if not last:
+            nearest = Window.partitionBy("b").orderBy("least", F.xxhash64("a", F.lit(turn)))
+            pairs = pairs.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= TRIED)
+        roots = components(_links(pairs.select("a", "b"), sets).union(roots.select("node", "root")))
         if last:
             return roots
         turn, before = turn + 1, left
