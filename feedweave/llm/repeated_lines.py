@@ -43,7 +43,7 @@ def _keys(line: Column, edits: int) -> tuple[list[Column], list[Column]]:
 
 def _lines(docs: DataFrame) -> DataFrame:
     line = F.posexplode(F.split("text", "\n")).alias("pos", "line")
-    return docs.where("doc_id IS NOT NULL").select("doc_id", line)
+    return docs.select("doc_id", line)
 
 
 def repeated(docs: DataFrame, edits: int = EDITS) -> DataFrame:
@@ -64,8 +64,10 @@ def repeated(docs: DataFrame, edits: int = EDITS) -> DataFrame:
         .select("hash", "first.*")
     )
     index = first.select("hash", F.explode("own").alias("key"))
-    search = first.select(F.col("hash").alias("other"), F.explode(F.concat("own", "probes")).alias("key"))
-    pairs = index.join(search, "key").where("hash != other").select(F.least("hash", "other").alias("a"), F.greatest("hash", "other").alias("b")).distinct()
+    search = first.select(F.col("hash").alias("other"), F.posexplode(F.concat("own", "probes")).alias("probe", "key"))
+    # Lines of one length with equal segments find each other, so one direction is enough.
+    found = (F.col("hash") < F.col("other")) | (F.col("hash") != F.col("other")) & (F.col("probe") > edits)
+    pairs = index.join(search, "key").where(found).select(F.least("hash", "other").alias("a"), F.greatest("hash", "other").alias("b")).distinct()
 
     places = first.select("hash", "doc_id", "pos")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct().join(places, "hash")
@@ -92,8 +94,9 @@ def repeated(docs: DataFrame, edits: int = EDITS) -> DataFrame:
 def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     """Per document n_lines, n_removed and ``kept``, its text without the lines that came before.
 
-    A null text stays null. Documents with a null id are returned as they are.
+    A null text stays null. Documents with a null id are left out.
     """
+    docs = docs.where("doc_id IS NOT NULL")
     flags = repeated(docs, edits).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("pos", "gone"))).alias("flags"))
     lines = F.split("text", "\n")
     kept = F.filter(F.zip_with(lines, "flags", lambda line, flag: F.when(~flag["gone"], line)), lambda line: line.isNotNull())

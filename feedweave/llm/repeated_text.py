@@ -119,8 +119,9 @@ def marked(docs: DataFrame, kind: Windows) -> DataFrame:
                 columns = [pa.array(anchor[begin].view(np.int64)), part.column("doc_id").take(pa.array(text[begin])), pa.array(again & kind.within)]
                 yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc_id", "again"])
 
-    texts = docs.select("doc_id", "text")
-    found = texts.where("doc_id IS NOT NULL").mapInArrow(anchors, "anchor long, doc_id long, again boolean")
+    # The same filter wherever texts are joined by id lets Spark shuffle them once.
+    texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
+    found = texts.mapInArrow(anchors, "anchor long, doc_id long, again boolean")
     same = Window.partitionBy("anchor")
     shared = (
         found.select("anchor", "doc_id", (F.max("doc_id").over(same) > F.min("doc_id").over(same)).alias("shared"), "again")
@@ -225,7 +226,10 @@ def compare(rows: DataFrame, kind: Windows, index: Index) -> DataFrame:
 
 
 def spans_by_document(docs: DataFrame, kind: Windows, index: Index) -> DataFrame:
-    """All documents (doc_id, text) with ``spans``, the repeated stretches of their units, or null."""
+    """All documents (doc_id, text) with ``spans``, the repeated stretches of their units, or null.
+
+    Rows with a null doc_id are left out.
+    """
     known = marked(docs, kind)
     spans = compare(segments(known, kind), kind, index)
     found = spans.groupBy("doc_id").agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends"))
