@@ -1,8 +1,9 @@
 """The like stream: per-batch pair counts, durable running totals and reports.
 
 Lines arrive as ``seq_no, arrived_at, line``. A stored event may arrive twice
-(identical rows); copies are dropped with ``dropDuplicatesWithinWatermark``
-on ``seq_no``, whose state is bounded by the watermark delay. Batches are
+(identical rows), at any distance, so the ``seq_no`` of every counted like stays
+in the stream's state and no like is too late to count; a long-running stream
+keeps that state on disk with the RocksDB provider. Batches are
 arrival seconds: ``batch_start`` is ``arrived_at`` truncated to the second.
 
 ``start_like_counts`` processes each micro-batch in ``foreachBatch``:
@@ -23,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -31,7 +32,8 @@ from feedweave.operators import likes as lk
 from feedweave.session import materialize
 
 LIKE_LOG_SCHEMA = "seq_no bigint, arrived_at timestamp, line string"
-DEFAULT_DEDUP_DELAY = "10 minutes"
+#: How long a minute window waits for lines that arrive out of order.
+WINDOW_DELAY = "10 minutes"
 
 
 def like_source(
@@ -56,7 +58,8 @@ def line_stream(spark: SparkSession, fmt: str = "socket", **options) -> DataFram
     ``fmt`` is a Spark streaming source of text lines, ``socket`` (with
     ``host`` and ``port``) for a live feed or ``text`` (with ``path``) for
     replayed files; arrival time is the processing time of the micro-batch.
-    Lines carry no sequence number, so nothing here can de-duplicate them.
+    Lines carry no sequence number, so each counts as an event of its own; a
+    replayed micro-batch overwrites its own output and counts nothing twice.
     """
     reader = spark.readStream.format(fmt)
     for k, v in options.items():
@@ -73,19 +76,20 @@ def table_source(spark: SparkSession, folder: str, table: str = "like_log", **op
     return like_source(spark, path, **options)
 
 
-def unique_events(stream: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """Drop repeated ``seq_no`` rows; state is kept for ``delay`` of arrival time."""
-    return stream.withWatermark("arrived_at", delay).dropDuplicatesWithinWatermark(["seq_no"])
+def unique_events(stream: DataFrame) -> DataFrame:
+    """Drop repeated ``seq_no`` rows, however far apart they arrive."""
+    return stream.dropDuplicates(["seq_no"])
 
 
-def unique_likes(stream: DataFrame, delay: str = DEFAULT_DEDUP_DELAY) -> DataFrame:
-    """Valid likes, one per ``seq_no``.
+def unique_likes(stream: DataFrame) -> DataFrame:
+    """Valid likes, one per ``seq_no``; without that column every line is a like of its own.
 
     Lines are parsed before de-duplication (copies are identical rows), so
     the de-duplication state holds only valid likes.
     """
-    parsed = lk.parse_likes(stream.withWatermark("arrived_at", delay))
-    return parsed.dropDuplicatesWithinWatermark(["seq_no"])
+    if "seq_no" not in stream.columns:
+        return lk.parse_likes(stream.withColumn("seq_no", F.lit(None).cast("bigint")))
+    return lk.parse_likes(stream).dropDuplicates(["seq_no"])
 
 
 # Endpoints ------------------------------------------------------------------------------
@@ -254,14 +258,13 @@ def start_like_counts(
     checkpoint: str,
     endpoint: FileEndpoint | ConnectionEndpoint | None = None,
     trigger: dict | None = None,
-    dedup_delay: str = DEFAULT_DEDUP_DELAY,
 ) -> StreamingQuery:
     """Start the pair-count stream; ``trigger`` defaults to one-second processing-time batches."""
     lookup = lk.gender_lookup(handles)
     pairs = lk.gender_pairs(handles)
     trigger = trigger or {"processingTime": "1 second"}
     return (
-        unique_likes(events, dedup_delay)
+        unique_likes(events)
         .writeStream.foreachBatch(lambda df, b: process_batch(df, b, lookup, pairs, out, endpoint))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
@@ -272,15 +275,13 @@ def start_like_counts(
 def final_counts(spark: SparkSession, out: str) -> DataFrame:
     """``batch_start, pair, n, total`` over all committed micro-batches.
 
-    Seconds are reported once; a late line for a second already reported
-    arrives as a further part, which is summed here (its total is the one
-    reached at its last part).
+    A late line for a second already reported arrives as a further part, which
+    is summed here. Totals follow the time of the seconds, not the order in which
+    they were counted; a pair has at most one row per second to run over.
     """
-    return (
-        spark.read.parquet(f"{out}/counts")
-        .groupBy("batch_start", "pair")
-        .agg(F.sum("n").cast("long").alias("n"), F.max("total").cast("long").alias("total"))
-    )
+    so_far = Window.partitionBy("pair").orderBy("batch_start").rowsBetween(Window.unboundedPreceding, 0)
+    seconds = spark.read.parquet(f"{out}/counts").groupBy("batch_start", "pair").agg(F.sum("n").cast("long").alias("n"))
+    return seconds.withColumn("total", F.sum("n").over(so_far))
 
 
 def final_reports(spark: SparkSession, out: str) -> DataFrame:
@@ -292,14 +293,13 @@ def final_reports(spark: SparkSession, out: str) -> DataFrame:
 
 def start_running_totals(
     events: DataFrame, handles: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-    dedup_delay: str = DEFAULT_DEDUP_DELAY,
 ) -> StreamingQuery:
     """Totals per pair kept in Spark's checkpointed state store, never expired.
 
     Each micro-batch writes the totals it changed (``update`` mode) to its own folder.
     """
     lookup = lk.gender_lookup(handles)
-    totals = lk.enrich(unique_likes(events, dedup_delay), lookup).groupBy("pair").agg(
+    totals = lk.enrich(unique_likes(events), lookup).groupBy("pair").agg(
         F.count(F.lit(1)).alias("total")
     )
 
@@ -321,11 +321,10 @@ def latest_totals(spark: SparkSession, out: str) -> DataFrame:
 
 def start_rejects(
     events: DataFrame, handles: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-    dedup_delay: str = DEFAULT_DEDUP_DELAY,
 ) -> StreamingQuery:
     """Quarantine events that are not counted, as the stream runs (exactly-once file sink)."""
     return (
-        lk.rejects(unique_events(events, dedup_delay), handles)
+        lk.rejects(unique_events(events), handles)
         .writeStream.format("parquet")
         .option("path", out)
         .option("checkpointLocation", checkpoint)
@@ -336,7 +335,7 @@ def start_rejects(
 
 def start_minute_counts(
     events: DataFrame, handles: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-    delay: str = DEFAULT_DEDUP_DELAY,
+    delay: str = WINDOW_DELAY,
 ) -> StreamingQuery:
     """Likes per pair in one-minute arrival windows, each written once it is final.
 
@@ -347,7 +346,8 @@ def start_minute_counts(
     # Every line, heartbeats and malformed ones included, advances the watermark,
     # so lines are parsed after de-duplication (a filter placed before it would
     # be pushed below the watermark).
-    pairs = lk.enrich(lk.parse_likes(unique_events(events, delay)), lookup)
+    unique = events.withWatermark("arrived_at", delay).dropDuplicatesWithinWatermark(["seq_no"])
+    pairs = lk.enrich(lk.parse_likes(unique), lookup)
     return (
         lk.per_window(pairs, "1 minute")
         .writeStream.outputMode("append")

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from conftest import feed_table
+from feed_lines import feed_table
 from feedweave.operators import records as rec
 from feedweave.operators import snapshot as snap
 from feedweave.plans import feed_jobs

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from feedweave.operators import likes as lk
+from feedweave.plans.like_jobs import batch_counts
 from feedweave.streaming import like_stream as ls
 
 T0 = dt.datetime(2026, 3, 4, 10, 0, 0, tzinfo=dt.timezone.utc)
@@ -234,3 +235,24 @@ def test_second_split_across_micro_batches_is_reported_once(spark, scratch):
         "Event: FM => 1", "Summery: FM is 1 MF is 2", "",
         "Event: MF => 1", "Summery: FM is 1 MF is 2", "",
     ]
+
+
+def test_late_likes_count_over_many_micro_batches(spark, data_dir, scratch):
+    """The log in arrival disorder, cut into files of one micro-batch each, counts like one batch job."""
+    folder = f"{data_dir}/odd"
+    log = spark.read.parquet(f"{folder}/like_log.parquet")
+    log.repartitionByRange(4, "seq_no").write.parquet(f"{scratch}/log")
+    handles = spark.read.parquet(f"{folder}/handle_profiles.parquet")
+    source = ls.like_source(spark, f"{scratch}/log", max_files_per_trigger=1)
+    ls.run_to_end(ls.start_like_counts(source, handles, f"{scratch}/out", f"{scratch}/checkpoint", None, {"availableNow": True}))
+    ls.drain(spark, f"{scratch}/out", handles)
+    assert sorted(map(tuple, ls.final_counts(spark, f"{scratch}/out").collect())) == sorted(map(tuple, batch_counts(spark, folder).collect()))
+
+
+def test_likes_from_plain_text_lines(spark, scratch):
+    spark.createDataFrame([("ann likes bob s photo",), ("ann likes bob s photo",), ("heartbeat",)], "value string").coalesce(1).write.text(f"{scratch}/in")
+    handles = spark.createDataFrame([("ann", "F", 30), ("bob", "M", 31)], "handle string, gender string, age int")
+    lines = ls.line_stream(spark, "text", path=f"{scratch}/in")
+    ls.run_to_end(ls.start_like_counts(lines, handles, f"{scratch}/out", f"{scratch}/checkpoint", None, {"availableNow": True}))
+    ls.drain(spark, f"{scratch}/out", handles)
+    assert [(r["pair"], r["n"], r["total"]) for r in ls.final_counts(spark, f"{scratch}/out").collect()] == [("FM", 2, 2)]
