@@ -127,3 +127,14 @@ def cumulative_prefixes(text: str | Column) -> Column:
     """
     tokens = F.split(col_of(text), " ", -1)
     return F.transform(tokens, lambda _t, i: F.array_join(F.slice(tokens, 1, i + 1), " "))
+
+
+def name_shape(c: str | Column) -> Column:
+    """How a name is written: runs of capitals become 'A', of other letters 'a', of digits '9'.
+
+    Accents and the width of gaps don't matter: 'Ada  McRay' gives 'Aa AaAa'.
+    """
+    shape = F.regexp_replace(col_of(c), r"\p{M}+", "")
+    for run, sign in ((r"\p{Lu}+", "A"), (r"[\p{L}&&[^\p{Lu}]]+", "a"), (r"\p{Nd}+", "9"), (r"(?U)\s+", " ")):
+        shape = F.regexp_replace(shape, run, sign)
+    return F.trim(shape)

@@ -215,6 +215,11 @@ def with_write_order(records: DataFrame, feed_files: DataFrame) -> DataFrame:
 WRITE_ORDER = ["landed_at", "feed_file", "first_line"]
 
 
+def attribute_names(records: DataFrame) -> DataFrame:
+    """Every distinct attribute name, as ``name``."""
+    return records.select(F.explode("attrs.name").alias("name")).distinct()
+
+
 def check_case_collisions(names: DataFrame, column: str = "name", limit: int = 20) -> None:
     """Fail when two distinct names differ only in case; they cannot share a table."""
     clashes = (

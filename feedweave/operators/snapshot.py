@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedweave.operators.records import WIDE_COLUMNS, WRITE_ORDER
+from feedweave.operators.records import ATTRIBUTE_COLUMNS, WIDE_COLUMNS, WRITE_ORDER
 
 # Columns of the snapshot table, in order.
 SNAPSHOT_COLUMNS = ["key", *WIDE_COLUMNS, "extra"]
@@ -45,6 +45,12 @@ def snapshot_rows(wide: DataFrame) -> DataFrame:
     return latest_per_key(staged, [*WIDE_COLUMNS, "extra", *ORDER_COLUMNS], order=ORDER_COLUMNS)
 
 
+def attribute_names(snapshot: DataFrame) -> DataFrame:
+    """Every distinct attribute name that a snapshot row holds a value for, as ``name``."""
+    known = F.array_compact(F.array(*[F.when(F.col(c) != "", F.lit(n)) for n, c in ATTRIBUTE_COLUMNS]))
+    return snapshot.select(F.explode(F.concat(known, F.map_keys("extra"))).alias("name")).distinct()
+
+
 def merge_snapshot(current: DataFrame, newer: DataFrame) -> DataFrame:
     """Merge two stored snapshots (with order columns): per key the later row wins.
 

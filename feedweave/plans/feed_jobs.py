@@ -225,9 +225,14 @@ def load_snapshot(staged: DataFrame, table: str = SNAPSHOT_TABLE) -> DataFrame:
 
 
 def wide_keyed(records: DataFrame, feed_files: DataFrame) -> DataFrame:
-    """Keyed wide rows with their write order."""
+    """The last record of each key as a wide row with its write order.
+
+    Only these records are widened. Names that differ only in case fail the job.
+    """
+    rec.check_case_collisions(rec.attribute_names(records))
     ordered = rec.with_write_order(records, feed_files)
-    return rec.widen(ordered, keep=["key", *rec.WRITE_ORDER])
+    latest = snap.latest_per_key(ordered, ["attrs", *rec.WRITE_ORDER])
+    return rec.widen(latest, keep=["key", *rec.WRITE_ORDER])
 
 
 def records_to_table_from(
@@ -243,7 +248,7 @@ def records_to_table_from(
 
 
 def snapshot_load(spark: SparkSession, folder: str) -> DataFrame:
-    records = keyed_records(_feed(spark, folder))
+    records = materialize(keyed_records(_feed(spark, folder)), "records")
     return snap.public_view(load_snapshot(wide_keyed(records, _files(spark, folder))))
 
 
@@ -275,19 +280,6 @@ def feed_to_table(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def count_initiators_in(snapshot: DataFrame) -> DataFrame:
-    """Snapshot rows per gender ('male', 'female') whose friendships_initiated reads as 1."""
-    from feedweave.operators.profiles import count_by_gender_where
-    from feedweave.functions.text import decimal_number
-
-    return count_by_gender_where(snapshot, decimal_number("friendships_initiated") == 1.0)
-
-
-def initiators_from_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Who initiates friend requests, men or women, straight from the raw feed."""
-    return count_initiators_in(feed_to_table(spark, folder))
-
-
 def tag_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """Users per tag in the current profile state: ``tag, users``.
 
@@ -346,20 +338,25 @@ def upsert_snapshot(
     new_files = feed_files.where(F.col("landed_at") >= F.lit(cutoff))
     if spark.catalog.tableExists(applied_table):
         new_files = new_files.join(spark.table(applied_table).select("file_name"), "file_name", "left_anti")
-    names = [r["file_name"] for r in new_files.select("file_name").collect()]
-    if not names:
+    new_files = materialize(new_files, "new_files")
+    if new_files.isEmpty():
         return snap.public_view(spark.table(table))
-    new_lines = lines.where(F.col("feed_file").isin(names))
-    newer = snap.snapshot_rows(wide_keyed(keyed_records(new_lines), new_files))
-    merged = snap.merge_snapshot(spark.table(table), newer)
+    records = materialize(keyed_records(_lines_of(lines, new_files)), "records")
+    current = spark.table(table)
+    rec.check_case_collisions(rec.attribute_names(records).union(snap.attribute_names(current)).distinct())
+    merged = snap.merge_snapshot(current, snap.snapshot_rows(wide_keyed(records, new_files)))
     replace_table(merged, table)
-    done = spark.createDataFrame([(n,) for n in names], "file_name string")
+    done = new_files.select("file_name")
     if spark.catalog.tableExists(applied_table):
         done = spark.table(applied_table).select("file_name").unionByName(done).distinct()
-    replace_table(materialize(done, "applied_files"), applied_table)
+    replace_table(done, applied_table)
     return snap.public_view(spark.table(table))
 
 
+def _lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
+    return lines.join(files.select(F.col("file_name").alias("feed_file")), "feed_file", "left_semi")
+
+
 def incremental_snapshot_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Build the snapshot from files landed before a cutoff, then apply the rest."""
     lines, files = _feed(spark, folder), _files(spark, folder)
@@ -368,8 +365,7 @@ def incremental_snapshot_upsert(spark: SparkSession, folder: str) -> DataFrame:
     ).first()["c"]
     table = f"{SNAPSHOT_TABLE}_incremental"
     early = files.where(F.col("landed_at") < F.lit(cutoff))
-    early_names = [r["file_name"] for r in early.select("file_name").collect()]
-    base = keyed_records(lines.where(F.col("feed_file").isin(early_names)))
+    base = materialize(keyed_records(_lines_of(lines, early)), "records")
     replace_table(snap.snapshot_rows(wide_keyed(base, early)), table)
     spark.sql(f"DROP TABLE IF EXISTS {table}_applied_files")
     return upsert_snapshot(spark, lines, files, cutoff, table)
@@ -378,7 +374,7 @@ def incremental_snapshot_upsert(spark: SparkSession, folder: str) -> DataFrame:
 # Reference SQL (DuckDB) ------------------------------------------------------------------
 
 # Feed lines with their record (the last marker at or before them) and parsed attributes.
-_FEED_ATTRS = r"""
+FEED_ATTRS_SQL = r"""
 WITH l AS (
   SELECT feed_file, line_no, CASE WHEN suffix(line, chr(13)) THEN line[1:-2] ELSE line END AS t
   FROM profile_feed
@@ -400,33 +396,33 @@ WITH l AS (
 )
 """
 
-FEED_SCAN_SQL = _FEED_ATTRS + """
+FEED_SCAN_SQL = FEED_ATTRS_SQL + """
 SELECT m.feed_file, r.first_line, list(m.t ORDER BY m.line_no) AS lines
 FROM m JOIN r USING (feed_file, rs) WHERE m.t <> '|R||L|' GROUP BY m.feed_file, r.first_line
 """
 
-FEED_PARSE_SQL = _FEED_ATTRS + """
+FEED_PARSE_SQL = FEED_ATTRS_SQL + """
 SELECT a.feed_file, r.first_line, list({'name': a.name, 'value': a.value} ORDER BY a.line_no) AS attrs
 FROM a JOIN r USING (feed_file, rs) GROUP BY a.feed_file, r.first_line
 """
 
-RECORD_KEY_SQL = _FEED_ATTRS + "SELECT feed_file, first_line, key FROM r"
+RECORD_KEY_SQL = FEED_ATTRS_SQL + "SELECT feed_file, first_line, key FROM r"
 
-DROP_KEYLESS_SQL = _FEED_ATTRS + "SELECT feed_file, first_line, key FROM r WHERE key IS NOT NULL"
+DROP_KEYLESS_SQL = FEED_ATTRS_SQL + "SELECT feed_file, first_line, key FROM r WHERE key IS NOT NULL"
 
-LATEST_PER_KEY_SQL = _FEED_ATTRS + """
+LATEST_PER_KEY_SQL = FEED_ATTRS_SQL + """
 SELECT r.key, arg_max(r.feed_file, (f.landed_at, r.feed_file, r.first_line)) AS feed_file,
        arg_max(r.first_line, (f.landed_at, r.feed_file, r.first_line)) AS first_line
 FROM r LEFT JOIN feed_files f ON f.file_name = r.feed_file WHERE r.key IS NOT NULL GROUP BY r.key
 """
 
-ATTRIBUTE_COVERAGE_SQL = _FEED_ATTRS + """
+ATTRIBUTE_COVERAGE_SQL = FEED_ATTRS_SQL + """
 , k AS (SELECT feed_file, rs, name, count(*) AS k FROM a GROUP BY feed_file, rs, name)
 SELECT name, count(*) AS records, count(*) FILTER (WHERE k >= 2) AS repeated, CAST(sum(k) AS BIGINT) AS occurrences
 FROM k GROUP BY name
 """
 
-COLLAPSE_MULTIVALUES_SQL = _FEED_ATTRS + """
+COLLAPSE_MULTIVALUES_SQL = FEED_ATTRS_SQL + """
 , g AS (SELECT feed_file, rs, name, min(line_no) AS first_at, string_agg(value, ',' ORDER BY line_no) AS value
         FROM a GROUP BY feed_file, rs, name)
 SELECT g.feed_file, r.first_line, g.name,
@@ -434,27 +430,14 @@ SELECT g.feed_file, r.first_line, g.name,
 FROM g JOIN r USING (feed_file, rs)
 """
 
-DISCOVER_COLUMNS_SQL = _FEED_ATTRS + """
+DISCOVER_COLUMNS_SQL = FEED_ATTRS_SQL + """
 , s AS (SELECT a.name, min((f.landed_at, r.feed_file, r.first_line, a.line_no)) AS first_seen
         FROM a JOIN r USING (feed_file, rs) LEFT JOIN feed_files f ON f.file_name = r.feed_file
         WHERE r.key IS NOT NULL GROUP BY a.name)
 SELECT name, CAST(row_number() OVER (ORDER BY first_seen) - 1 AS INTEGER) AS position FROM s
 """
 
-INITIATORS_FROM_FEED_SQL = _FEED_ATTRS + r"""
-, w AS (SELECT r.key, (f.landed_at, r.feed_file, r.first_line) AS o,
-               coalesce(string_agg(a.value, ',' ORDER BY a.line_no) FILTER (WHERE a.name = 'gender'), '') AS gender,
-               coalesce(string_agg(a.value, ',' ORDER BY a.line_no) FILTER (WHERE a.name = 'friendships_initiated'), '') AS fi
-        FROM r JOIN a USING (feed_file, rs) LEFT JOIN feed_files f ON f.file_name = r.feed_file
-        WHERE r.key IS NOT NULL GROUP BY r.key, f.landed_at, r.feed_file, r.first_line),
-s AS (SELECT key, arg_max(gender, o) AS gender, arg_max(fi, o) AS fi FROM w GROUP BY key)
-SELECT g.gender, count(s.key) AS n FROM (VALUES ('male'), ('female')) g(gender)
-LEFT JOIN s ON s.gender = g.gender
-  AND regexp_full_match(s.fi, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') AND TRY_CAST(s.fi AS DOUBLE) = 1
-GROUP BY g.gender
-"""
-
-TAG_FREQUENCY_SQL = _FEED_ATTRS + """
+TAG_FREQUENCY_SQL = FEED_ATTRS_SQL + """
 , w AS (SELECT r.key, arg_max(r.rs, (f.landed_at, r.feed_file, r.first_line)) AS rs,
                arg_max(r.feed_file, (f.landed_at, r.feed_file, r.first_line)) AS feed_file
         FROM r LEFT JOIN feed_files f ON f.file_name = r.feed_file WHERE r.key IS NOT NULL GROUP BY r.key)
@@ -462,7 +445,7 @@ SELECT a.value AS tag, count(DISTINCT w.key) AS users
 FROM w JOIN a USING (feed_file, rs) WHERE a.name = 'tag' GROUP BY a.value
 """
 
-STALE_PROFILES_SQL = _FEED_ATTRS + """
+STALE_PROFILES_SQL = FEED_ATTRS_SQL + """
 , w AS (SELECT r.key, arg_max(r.feed_file, (f.landed_at, r.feed_file, r.first_line)) AS feed_file
         FROM r LEFT JOIN feed_files f ON f.file_name = r.feed_file WHERE r.key IS NOT NULL GROUP BY r.key)
 SELECT w.key, w.feed_file, f.exported_on AS last_exported_on,

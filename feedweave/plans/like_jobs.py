@@ -59,6 +59,21 @@ def hourly_pair_share(spark: SparkSession, folder: str) -> DataFrame:
     return counts.select("hour_start", "pair", "n", (F.col("n") / F.sum("n").over(hour)).cast("double").alias("share"))
 
 
+def mutual_likes_by_pair(spark: SparkSession, folder: str) -> DataFrame:
+    """Couples of users linked by a like, and how many like each other, per pair of genders.
+
+    Likes are grouped by the two handles, so the likers of a popular user never meet.
+    """
+    likes = lk.parse_likes(read_table(spark, folder, "like_log")).where("actor != owner")
+    couples = likes.groupBy(F.least("actor", "owner").alias("a"), F.greatest("actor", "owner").alias("b")).agg(
+        (F.bool_or(F.col("actor") < F.col("owner")) & F.bool_or(F.col("actor") > F.col("owner"))).alias("both")
+    )
+    lookup = lk.gender_lookup(read_table(spark, folder, "handle_profiles"))
+    known = lk.enrich(couples.withColumnsRenamed({"a": "actor", "b": "owner"}), lookup)
+    pair = F.concat(F.least("actor_gender", "owner_gender"), F.greatest("actor_gender", "owner_gender"))
+    return known.groupBy(pair.alias("pair")).agg(F.count("*").alias("couples"), F.count_if("both").alias("mutual"))
+
+
 def batch_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per-second pair counts with running totals, computed in one batch."""
     handles = read_table(spark, folder, "handle_profiles")
@@ -139,4 +154,13 @@ HOURLY_PAIR_SHARE_SQL = _ENRICHED + """
 SELECT hour_start, pair, n, n / sum(n) OVER (PARTITION BY hour_start) AS share FROM c
 """
 
+MUTUAL_LIKES_BY_PAIR_SQL = f"""
+WITH p AS (SELECT DISTINCT actor, owner FROM ({LIKE_PARSE_SQL}) WHERE actor <> owner),
+c AS (SELECT p.actor, p.owner, q.actor IS NOT NULL AS each_other
+      FROM p LEFT JOIN p q ON q.actor = p.owner AND q.owner = p.actor WHERE q.actor IS NULL OR p.actor < p.owner)
+SELECT least(a.gender, o.gender) || greatest(a.gender, o.gender) AS pair, count(*) AS couples, count(*) FILTER (WHERE each_other) AS mutual
+FROM c JOIN handle_profiles a ON a.handle = c.actor JOIN handle_profiles o ON o.handle = c.owner
+WHERE a.gender IS NOT NULL AND o.gender IS NOT NULL GROUP BY 1
+"""
+
 STREAM_LINES_SQL = "SELECT seq_no, arrived_at, line FROM like_log"

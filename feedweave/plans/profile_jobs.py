@@ -87,6 +87,14 @@ def approx_distinct_names(spark: SparkSession, folder: str) -> DataFrame:
     return prof.approx_distinct(typed(spark, folder), "user_name", "names", rsd=0.01)
 
 
+def name_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    """How users write their names: profile rows per shape, such as two capitalised words."""
+    from feedweave.functions.text import name_shape
+
+    names = typed(spark, folder).where("user_name IS NOT NULL")
+    return names.groupBy(name_shape("user_name").alias("shape")).agg(F.count("*").alias("n"))
+
+
 def hist_birth_day(spark: SparkSession, folder: str) -> DataFrame:
     return hist.equal_bins(typed(spark, folder), "dob_day", bins=30)
 

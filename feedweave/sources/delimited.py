@@ -28,18 +28,19 @@ def export_single(lines: DataFrame, header: str, path: str, column: str = "line"
     """Replace ``path`` with a folder holding one file: ``header`` then every line.
 
     The lines are computed in parallel and staged as Parquet; one task then
-    reads the header and the staged files in order and writes the file, with
-    no shuffle or sort. A single file still means a single writing task;
+    puts the header before them and writes the file. A single file still means a single writing task;
     prefer the part files of ``write_lines`` for large exports.
     """
     from feedweave.session import materialize
 
     spark = lines.sparkSession
     body = materialize(lines.select(F.col(column).alias("line")), "export_lines")
-    head = spark.createDataFrame([(header,)], "line string")
+    head = spark.createDataFrame([(0, header)], "place int, line string")
     (
-        head.union(body)
+        head.union(body.select(F.lit(1), "line"))
         .coalesce(1)
+        .sortWithinPartitions("place")
+        .select("line")
         .write.mode("overwrite")
         .options(**NO_SUCCESS_MARKER)
         .option("lineSep", "\n")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedweave.functions.text import MARKER, attribute_line, fail_on_line_terminator, strip_cr
+from feedweave.functions.text import MARKER, attribute_line, fail_on_line_terminator
 
 
 def feed_rows(records: DataFrame, keys: list[str], attrs: str = "attrs", what: str = "feed") -> DataFrame:
@@ -42,7 +42,7 @@ def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
     """Raw feed files as a line table (``feed_file``, ``line_no``, ``line``).
 
     Line numbers are restored from split offsets (see ``read_lines_in_order``),
-    so the result feeds ``feed_records`` like a landed feed table.
+    so the result feeds ``feed_records`` like a landed feed table. A CR at a line's end is kept.
     """
     from feedweave.sources.tables import read_lines_in_order
 
@@ -51,5 +51,5 @@ def read_feed_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.join(first, "file").select(
         F.col("file").alias("feed_file"),
         (F.col("row_no") - F.col("_first") + 1).cast("int").alias("line_no"),
-        strip_cr("line").alias("line"),
+        "line",
     )

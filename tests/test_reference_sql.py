@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from feedweave.plans import feed_jobs, like_jobs, name_jobs, profile_jobs, stream_jobs
+from feedweave.plans import feed_jobs, like_jobs, name_jobs, profile_jobs, snapshot_jobs, stream_jobs
 from sqlcheck import spark_rows, sql_rows
 
 CASES = [
@@ -15,7 +15,10 @@ CASES = [
     (feed_jobs.attribute_coverage, feed_jobs.ATTRIBUTE_COVERAGE_SQL),
     (feed_jobs.collapse_multivalues, feed_jobs.COLLAPSE_MULTIVALUES_SQL),
     (feed_jobs.discover_columns, feed_jobs.DISCOVER_COLUMNS_SQL),
-    (feed_jobs.initiators_from_feed, feed_jobs.INITIATORS_FROM_FEED_SQL),
+    (snapshot_jobs.initiators_from_feed, snapshot_jobs.INITIATORS_FROM_FEED_SQL),
+    (snapshot_jobs.initiators_by_age_band, snapshot_jobs.INITIATORS_BY_AGE_BAND_SQL),
+    (snapshot_jobs.feed_export_diff, snapshot_jobs.FEED_EXPORT_DIFF_SQL),
+    (like_jobs.mutual_likes_by_pair, like_jobs.MUTUAL_LIKES_BY_PAIR_SQL),
     (feed_jobs.feed_quarantine, feed_jobs.FEED_QUARANTINE_SQL),
     (profile_jobs.typed_profile_load, profile_jobs.TYPED_PROFILES_SQL),
     (profile_jobs.export_validation, profile_jobs.EXPORT_VALIDATION_SQL),
