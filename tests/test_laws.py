@@ -102,7 +102,7 @@ def test_nonempty_key_rows(spark, folder):
 
 
 def snapshot_by_sql(folder):
-    sql = feed_jobs._FEED_ATTRS + """
+    sql = feed_jobs.FEED_ATTRS_SQL + """
     , o AS (SELECT r.key, arg_max(r.rs, (f.landed_at, r.feed_file, r.first_line)) AS rs,
                    arg_max(r.feed_file, (f.landed_at, r.feed_file, r.first_line)) AS feed_file
             FROM r LEFT JOIN feed_files f ON f.file_name = r.feed_file WHERE r.key IS NOT NULL GROUP BY r.key)
