@@ -25,8 +25,9 @@ from feedweave.sources.tables import read_table
 WORDS, PERCENT = 5, 80
 #: Orders beyond the first that candidates must pass.
 FURTHER_ORDERS = 2
-#: Bits of the parity sketch that bounds from below in how many tokens two sets differ.
-SKETCH = 2048
+#: Bits of the parity sketch that bounds from below in how many tokens two sets differ, and 64-bit
+#: words of its outline, the same sketch folded to a size that can be joined with every token.
+SKETCH, OUTLINE = 2048, 8
 #: Candidates a set is compared with in one turn; the others wait for the next.
 TRIED = 2
 #: Counters that estimate how common a token is, and slots that tell whether it can occur twice at all.
@@ -152,7 +153,8 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
 def _candidates(docs: DataFrame, first: DataFrame, rarity) -> DataFrame:
     """Sets that share a token of their first prefix with another: node, tokens and the prefixes of all orders.
 
-    ``first`` names the document (node) that stands for each set (same).
+    ``first`` names the document (node) that stands for each set (same). ``alone`` counts the tokens
+    that no other document has; the sketch and its outline cover the others.
     """
 
     def prefixes(batches):
@@ -171,10 +173,15 @@ def _candidates(docs: DataFrame, first: DataFrame, rarity) -> DataFrame:
                 tokens, firsts = _shingles(part)
                 rows = [tokens[a:b] for a, b in zip(firsts[:-1], firsts[1:], strict=True)]
                 more = [np.concatenate([np.sort(rarity.value.prefix(x, k)) for k in range(1, FURTHER_ORDERS + 1)]) for x in rows]
-                odd = [np.packbits(np.bincount(x.astype(np.int64) & (SKETCH - 1), minlength=SKETCH) & 1) for x in rows]
+                common = [x[~rarity.value.unique(x)] for x in rows]
+                odd = [np.packbits(np.bincount(x.astype(np.int64) & (SKETCH - 1), minlength=SKETCH) & 1) for x in common]
+                outline = np.bitwise_xor.reduce(np.stack(odd).view(np.int64).reshape(len(rows), -1, OUTLINE), 1)
                 columns = [part.column("doc_id"), part.column("shared"), pa.array(np.diff(firsts))]
+                columns += [pa.array([len(x) - len(y) for x, y in zip(rows, common, strict=True)], pa.int64())]
                 columns += [pa.array([x.tobytes() for x in y], pa.binary()) for y in (odd, rows, more)]
-                yield pa.RecordBatch.from_arrays(columns, ["node", "shared", "size", "sketch", "tokens", "prefixes"])
+                columns += [pa.array(outline[:, k]) for k in range(OUTLINE)]
+                names = ["node", "shared", "size", "alone", "sketch", "tokens", "prefixes", *(f"outline{k}" for k in range(OUTLINE))]
+                yield pa.RecordBatch.from_arrays(columns, names)
 
     token = Window.partitionBy("token")
     shared = (
@@ -187,7 +194,22 @@ def _candidates(docs: DataFrame, first: DataFrame, rarity) -> DataFrame:
         .join(first, "same")
         .select(F.col("node").alias("doc_id"), "shared")
     )
-    return docs.join(shared, "doc_id").mapInArrow(orders, "node long, shared array<long>, size long, sketch binary, tokens binary, prefixes binary")
+    schema = "node long, shared array<long>, size long, alone long, sketch binary, tokens binary, prefixes binary"
+    return docs.join(shared, "doc_id").mapInArrow(orders, schema + "".join(f", outline{k} long" for k in range(OUTLINE)))
+
+
+def _all_pairs(known: DataFrame, sets: DataFrame) -> DataFrame:
+    """Every pair (node, node2) of unconnected sets with a common token, but those that differ too much.
+
+    The join itself checks sizes, tokens of one document only and outlines, so that many sets with
+    common tokens but little else in common don't become rows.
+    """
+    narrow = ["size", "alone", *(f"outline{k}" for k in range(OUTLINE))]
+    one = known.join(sets.select("node", *narrow), "node")
+    two = one.withColumnsRenamed({c: f"{c}2" for c in ["node", "root", *narrow]})
+    differ = " + ".join(["alone + alone2", *(f"bit_count(outline{k} ^ outline{k}2)" for k in range(OUTLINE))])
+    near = f"{100 + PERCENT} * greatest({differ}, abs(size - size2)) <= {100 - PERCENT} * (size + size2)"
+    return one.join(two, "token").where(f"root < root2 AND {near}").select("node", "node2")
 
 
 def _possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -196,14 +218,14 @@ def _possible(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     def bound(batches):
         for batch in batches:
             one, two = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(-1, SKETCH // 64) for c in ("s1", "s2"))
-            n1, n2 = batch.column("n1").to_numpy(), batch.column("n2").to_numpy()
-            least = np.maximum(np.bitwise_count(one ^ two).sum(1, dtype=np.int64), abs(n1 - n2))
+            n1, n2, alone1, alone2 = (batch.column(c).to_numpy() for c in ("n1", "n2", "alone1", "alone2"))
+            least = np.maximum(np.bitwise_count(one ^ two).sum(1, dtype=np.int64) + alone1 + alone2, abs(n1 - n2))
             keep = np.flatnonzero((100 + PERCENT) * least <= (100 - PERCENT) * (n1 + n2))
             rows = batch.select(["a", "b"]).take(pa.array(keep))
             yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(least[keep])], ["a", "b", "least"])
 
-    left = sets.select(F.col("node").alias("a"), F.col("size").alias("n1"), F.col("sketch").alias("s1"))
-    right = sets.select(F.col("node").alias("b"), F.col("size").alias("n2"), F.col("sketch").alias("s2"))
+    left = sets.select(F.col("node").alias("a"), F.col("size").alias("n1"), F.col("alone").alias("alone1"), F.col("sketch").alias("s1"))
+    right = sets.select(F.col("node").alias("b"), F.col("size").alias("n2"), F.col("alone").alias("alone2"), F.col("sketch").alias("s2"))
     return pairs.join(left, "a").join(right, "b").mapInArrow(bound, "a long, b long, least long")
 
 
@@ -268,8 +290,7 @@ def _connect(sets: DataFrame) -> DataFrame:
             return roots
         last = left <= 4 * size or before is not None and left > 0.9 * before
         if last:
-            other = known.select("token", F.col("node").alias("node2"), F.col("root").alias("root2"))
-            pairs = known.join(other, "token").where("root < root2").select("node", "node2")
+            pairs = _all_pairs(known, sets)
         else:
             # Neighbours in a random order of all sets, a new one each turn.
             order = Window.partitionBy("token").orderBy(F.xxhash64("node", F.lit(turn)))
