@@ -1,7 +1,7 @@
 """Texts of an Arrow column as one flat byte array, with vectorised word, line and n-gram arithmetic.
 
 The operators of this package run inside ``mapInArrow`` tasks. Each task walks its texts in slices
-of a few megabytes, so its memory is bounded by the longest single text, not by the partition.
+of about a megabyte, so its memory is bounded by the longest single text, not by the partition.
 A word is a maximal run of bytes other than space and the ASCII controls 9 to 13. Words, lines and
 n-grams are compared by 64-bit hashes.
 """
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 1 << 22
+SLICE_BYTES = 1 << 20
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
