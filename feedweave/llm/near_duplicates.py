@@ -277,11 +277,11 @@ def components(links: DataFrame) -> DataFrame:
 def _connect(sets: DataFrame) -> DataFrame:
     """Node and root of all sets that are similar to another, directly or through others."""
     spark = sets.sparkSession
-    tokens = sets.select("node", F.explode("shared").alias("token"))
+    tokens = sets.select("node", (F.col("alone") / F.col("size")).alias("odd"), F.explode("shared").alias("token"))
     roots = spark.createDataFrame([], "node long, root long")
     turn, before = 0, None
     while True:
-        known = tokens.join(roots, "node", "left").select("token", "node", F.coalesce("root", "node").alias("root"))
+        known = tokens.join(roots, "node", "left").select("token", "node", "odd", F.coalesce("root", "node").alias("root"))
         # Pairs that share a token and are not connected yet.
         per_root = known.groupBy("token", "root").agg(F.count("*").alias("n"))
         counts = per_root.groupBy("token").agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"), F.sum("n").alias("n"))
@@ -290,13 +290,16 @@ def _connect(sets: DataFrame) -> DataFrame:
             return roots
         last = left <= 4 * size or before is not None and left > 0.9 * before
         if last:
-            pairs = _all_pairs(known, sets)
+            pairs = _all_pairs(known.drop("odd"), sets)
+            pairs = pairs.select(F.least("node", "node2").alias("a"), F.greatest("node", "node2").alias("b")).distinct()
         else:
-            # Neighbours in a random order of all sets, a new one each turn.
-            order = Window.partitionBy("token").orderBy(F.xxhash64("node", F.lit(turn)))
-            pairs = known.select("node", "root", F.lag("node").over(order).alias("node2"), F.lag("root").over(order).alias("root2"))
-            pairs = pairs.where("root != root2").select("node", "node2")
-        pairs = pairs.select(F.least("node", "node2").alias("a"), F.greatest("node", "node2").alias("b")).distinct()
+            # Each set tries the one before it in a random order, and one with few tokens of its own:
+            # changed copies are often nearer to their original than to each other. Both are new each turn.
+            place = F.struct("node", "root")
+            before_it = F.lag(place).over(Window.partitionBy("token").orderBy(F.xxhash64("node", F.lit(turn))))
+            plain = F.nth_value(place, turn + 1).over(Window.partitionBy("token").orderBy("odd", "node").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+            tries = known.select("node", "root", F.array(before_it, plain).alias("tried")).select("node", "root", F.explode("tried").alias("other"))
+            pairs = tries.where("root != other.root").select(F.col("other.node").alias("a"), F.col("node").alias("b")).distinct()
         pairs = _possible(pairs, sets)
         if not last:
             nearest = Window.partitionBy("b").orderBy("least", F.xxhash64("a", F.lit(turn)))
