@@ -3,7 +3,8 @@
 The test items form an inverted index. Each passage of each document is a query against it, and all
 items that reach a share of their own best score are retrieved. Passages and blocks of items whose
 highest possible score is too low are skipped without being scored. An item counts as leaked when
-its question and its answer both reappear in the passage.
+its question and its answer both reappear in the passage. Longer items are searched with longer
+passages, at least twice their words, so that a copy lies within one passage wherever it stands.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedweave.llm import arrays
 from feedweave.sources.tables import read_table
 
-#: Words of a passage; each begins half a passage after the one before.
+#: Words of the shortest passages; each begins half a passage after the one before.
 PASSAGE = 128
 #: The share of an item's score for its own text that a passage must reach.
 RETRIEVE = 0.5
@@ -35,6 +36,7 @@ SCHEMA = "doc_id long, item_id long, score double, question_overlap double, answ
 
 
 class Index(NamedTuple):
+    passage: int  # words of the passages that are searched for these items
     ids: np.ndarray
     terms: np.ndarray  # distinct word hashes, sorted
     slots: np.ndarray  # highest impact of any term, by the term's first 20 bits
@@ -66,8 +68,11 @@ def _runs(hashes: np.ndarray) -> np.ndarray:
     return np.unique(arrays.ngrams(hashes, np.array([0, len(hashes)]), size)[0]) if size else np.zeros(0, np.uint64)
 
 
-def build(rows: list[tuple[int, str | None]]) -> Index:
-    """Index of (item_id, text); items without a word are left out, since no passage can hold them."""
+def build(rows: list[tuple[int, str | None]]) -> list[Index]:
+    """Indexes of (item_id, text), one for each passage length that the items need, with common word weights.
+
+    Items without a word have no postings, since no passage can hold them.
+    """
     hashes, firsts, data, ends = _words([t for _, t in rows])
     sizes = np.diff(firsts)
     owner = np.repeat(np.arange(len(rows)), sizes)
@@ -78,17 +83,29 @@ def build(rows: list[tuple[int, str | None]]) -> Index:
     norm = K1 * (1 - B + B * sizes / max(sizes.mean(), 1))
     impacts = weight[term] * counts * (K1 + 1) / (counts + norm[item])
     impacts /= np.bincount(item, impacts, len(rows))[item]
-    slots = np.zeros(SLOTS, np.float32)
-    np.maximum.at(slots, (terms[term] >> np.uint64(44)).astype(np.int64), impacts)
-
-    block = item // BLOCK
-    begin = np.flatnonzero(np.append(True, (term[1:] != term[:-1]) | (block[1:] != block[:-1]))) if len(term) else term
     parts = []
     for a, b in zip(firsts[:-1], firsts[1:], strict=True):
         cut = a + _answer_begin(data, ends[a:b]) if b > a else a
         parts.append((_runs(hashes[a:cut]), _runs(hashes[cut:b])))
+    passages = np.array([max(PASSAGE, 2 << (n - 1).bit_length()) for n in np.maximum(sizes, 1).tolist()])
+    indexes = []
+    for passage in np.unique(passages).tolist():
+        own = np.flatnonzero(passages == passage)
+        at = np.flatnonzero(passages[item] == passage)
+        used, own_term = np.unique(term[at], return_inverse=True)
+        ids = np.array([rows[i][0] for i in own])
+        indexes.append(_index(passage, ids, terms[used], own_term, np.searchsorted(own, item[at]), impacts[at], [parts[i] for i in own]))
+    return indexes
+
+
+def _index(passage: int, ids: np.ndarray, terms: np.ndarray, term: np.ndarray, item: np.ndarray, impacts: np.ndarray, parts: list) -> Index:
+    """Index of postings (term, item, impact) in the order of term and item."""
+    slots = np.zeros(SLOTS, np.float32)
+    np.maximum.at(slots, (terms[term] >> np.uint64(44)).astype(np.int64), impacts)
+    block = item // BLOCK
+    begin = np.flatnonzero(np.append(True, (term[1:] != term[:-1]) | (block[1:] != block[:-1]))) if len(term) else term
     return Index(
-        np.array([i for i, _ in rows]), terms, slots * np.float32(1.0001), block[begin], np.maximum.reduceat(impacts, begin) if len(begin) else impacts,
+        passage, ids, terms, slots * np.float32(1.0001), block[begin], np.maximum.reduceat(impacts, begin) if len(begin) else impacts,
         np.searchsorted(term[begin], np.arange(len(terms) + 1)), item, impacts, np.append(begin, len(term)), parts,
     )
 
@@ -134,16 +151,21 @@ def _share(runs: np.ndarray, hashes: np.ndarray) -> float:
     return float(np.isin(runs, hashes).mean()) if len(runs) else 1.0
 
 
-def _search(part: pa.RecordBatch, index: Index) -> list[tuple]:
+def _search(part: pa.RecordBatch, indexes: list[Index]) -> list[tuple]:
     data, offsets = arrays.flat(part.column("text"))
     data = arrays.LOWER[data]
     begins, ends, firsts = arrays.words(data, offsets)
     hashes = arrays.span_hashes(data, begins, ends)
-    half, sizes = PASSAGE // 2, np.diff(firsts)
+    return sorted(row for index in indexes for row in _held(hashes, firsts, index))
+
+
+def _held(hashes: np.ndarray, firsts: np.ndarray, index: Index) -> list[tuple]:
+    """The items of one index that each text holds, with its best passage."""
+    half, sizes = index.passage // 2, np.diff(firsts)
     counts = np.maximum(-(-sizes // half) - 1, sizes > 0)
     doc = np.repeat(np.arange(len(sizes)), counts)
     first = firsts[doc] + half * (np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts))
-    last = np.minimum(first + PASSAGE, firsts[doc + 1])
+    last = np.minimum(first + index.passage, firsts[doc + 1])
     best: dict[tuple[int, int], tuple] = {}
     for p, item, score in zip(*(x.tolist() for x in retrieve(hashes, first, last, index)), strict=True):
         words = hashes[first[p] : last[p]]
@@ -155,7 +177,7 @@ def _search(part: pa.RecordBatch, index: Index) -> list[tuple]:
             row = (score, *shares, int(first[p] - firsts[doc[p]]), int(last[p] - firsts[doc[p]]))
             key = (int(doc[p]), item)
             best[key] = max(best.get(key, row), row)
-    return [(d, int(index.ids[i]), *row) for (d, i), row in sorted(best.items())]
+    return [(d, int(index.ids[i]), *row) for (d, i), row in best.items()]
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -176,11 +198,11 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     return out
 
 
-def _against(docs: DataFrame, index) -> DataFrame:
+def _against(docs: DataFrame, indexes) -> DataFrame:
     def search(batches):
         for batch in batches:
             for part in arrays.slices(batch):
-                found = _search(part, index.value)
+                found = _search(part, indexes.value)
                 doc, *rest = zip(*found, strict=True) if found else [()] * 7
                 kinds = [pa.int64(), pa.float64(), pa.float64(), pa.float64(), pa.int64(), pa.int64()]
                 columns = [part.column("doc_id").take(pa.array(doc, pa.int64())), *map(pa.array, rest, kinds)]

@@ -87,3 +87,13 @@ def test_leaks(spark):
     found = {(r["doc_id"], r["item_id"]) for r in benchmark_leaks.leaks(docs, items).collect()}
     assert found == {(2, 0), (3, 0), (7, 0)}
     assert benchmark_leaks.leaks(docs, items.where("item_id < 0")).count() == 0
+
+
+@pytest.mark.parametrize("size", [64, 65, 110, 150, 300])
+def test_leaks_of_long_items_at_any_place(spark, size):
+    # A made-up item whose last fifth is the answer.
+    item = " ".join(f"word{k}{'?' if k == size * 4 // 5 else ''}" for k in range(size))
+    texts = [(at, " ".join([f"plain{k}" for k in range(at)] + [item] + [f"more{k}" for k in range(700)])) for at in range(0, 640, 16)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    items = spark.createDataFrame([(0, item), (1, "a short question of just some words? and an answer")], "item_id long, text string")
+    assert {(r["doc_id"], r["item_id"]) for r in benchmark_leaks.leaks(docs, items).collect()} == {(at, 0) for at, _ in texts}
