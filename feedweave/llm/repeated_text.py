@@ -10,8 +10,10 @@ anchor occurs elsewhere need their text compared, and all that could be equal me
    few megabytes at a time, which says which windows were seen before.
 4. ``spans_by_document`` gathers the repeated spans.
 
-A window that many documents share spreads over as many anchors as it has runs; of the rows under
-one anchor only those that bring a new window stay in memory.
+Of the rows under one anchor only those that bring a new window stay in memory. An anchor that very
+many documents have, such as one in a common notice, could still bring new windows with each of them,
+since the text around it differs. Its text is therefore compared where it is cut out, and what is new
+there goes on as one row for each window, dealt by a hash of the whole window.
 """
 
 from __future__ import annotations
@@ -28,7 +30,11 @@ from feedweave.llm import arrays
 
 #: Text of one index, in bytes.
 INDEX_BYTES = 3 << 20
-_SEGMENT = "anchor long, doc_id long, first long, windows int, body binary"
+#: Documents with one anchor from which on its windows are dealt out one by one.
+COMMON = 1000
+#: ``part`` is 0 for a stretch of text. Of common anchors it is the hash of a window, which is also the
+#: body, or any number for a stretch known to repeat, which has an empty body.
+_SEGMENT = "anchor long, part long, doc_id long, first long, windows int, body binary"
 
 
 class Units(NamedTuple):
@@ -105,7 +111,10 @@ def _stretches(data: np.ndarray, units: Units, kind: Windows) -> Stretches:
 
 
 def marked(docs: DataFrame, kind: Windows) -> DataFrame:
-    """All documents (doc_id, text) with ``anchors``, those of their anchors that occur elsewhere too."""
+    """All documents (doc_id, text) with ``anchors``, those of their anchors that occur elsewhere too.
+
+    ``common`` lists those of them that at least ``COMMON`` documents have.
+    """
 
     def anchors(batches):
         for batch in batches:
@@ -124,10 +133,13 @@ def marked(docs: DataFrame, kind: Windows) -> DataFrame:
     found = texts.mapInArrow(anchors, "anchor long, doc_id long, again boolean")
     same = Window.partitionBy("anchor")
     shared = (
-        found.select("anchor", "doc_id", (F.max("doc_id").over(same) > F.min("doc_id").over(same)).alias("shared"), "again")
+        found.select(
+            "anchor", "doc_id", (F.max("doc_id").over(same) > F.min("doc_id").over(same)).alias("shared"), "again",
+            (F.count("doc_id").over(same) >= COMMON).alias("common"),
+        )
         .where("shared OR again")
         .groupBy("doc_id")
-        .agg(F.collect_list("anchor").alias("anchors"))
+        .agg(F.collect_list("anchor").alias("anchors"), F.collect_list(F.when(F.col("common"), F.col("anchor"))).alias("common"))
     )
     return texts.join(shared, "doc_id", "left")
 
@@ -137,7 +149,77 @@ def _of_text(anchors: np.ndarray, texts: np.ndarray) -> np.ndarray:
     return arrays.mix(anchors + arrays.mix(texts.astype(np.uint64) + np.uint64(1)))
 
 
-def segments(docs: DataFrame, kind: Windows) -> DataFrame:
+#: Given texts and their documents, earliest first: which windows, by first unit, were seen before.
+Index = Callable[[np.ndarray, Units, np.ndarray], np.ndarray]
+
+
+class Seen(NamedTuple):
+    """What rows of text, sorted by anchor and document, repeat of earlier ones."""
+
+    copied: np.ndarray  # rows that an earlier one has in full
+    fresh: np.ndarray  # the other rows with text, by number
+    data: np.ndarray  # their text
+    units: Units
+    windows: np.ndarray  # their windows that were seen before, by first unit
+
+
+def _seen(anchor: np.ndarray, doc: np.ndarray, body: pa.Array, text: np.ndarray, kind: Windows, index: Index) -> Seen:
+    codes = body.dictionary_encode().indices.to_numpy()
+    earliest = np.full(codes.max() + 1, -1)
+    earliest[codes[::-1]] = np.arange(len(codes))[::-1]
+    origin = earliest[codes]
+    copied = (origin < np.arange(len(codes))) & (anchor[origin] == anchor) & (kind.within | (doc[origin] < doc))
+    fresh = np.flatnonzero(~copied & text)
+    data, offsets = arrays.flat(body.take(pa.array(fresh)))
+    units = kind.units(data, offsets)
+    return Seen(copied, fresh, data, units, index(data, units, doc[fresh]) if len(fresh) else fresh)
+
+
+def _spans(seen: Seen, sizes: np.ndarray, kind: Windows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, begin and end of each repeated stretch of units."""
+    copied, fresh, _, units, windows = seen
+    inside = arrays.covered(windows, windows + kind.size, len(units.begins))
+    row = np.repeat(np.arange(len(fresh)), np.diff(units.firsts))
+    edge = np.flatnonzero(np.append(True, (inside[1:] != inside[:-1]) | (row[1:] != row[:-1]))) if len(row) else row
+    stop = np.append(edge[1:], len(row))
+    edge, stop = edge[inside[edge]], stop[inside[edge]]
+    at, begin = np.append(np.flatnonzero(copied), fresh[row[edge]]), np.append(np.zeros(copied.sum(), np.int64), edge - units.firsts[row[edge]])
+    return at, begin, np.append(sizes[copied], stop - units.firsts[row[edge]])
+
+
+def _rows(*columns) -> pa.RecordBatch:
+    kinds = [pa.int64()] * 4 + [pa.int32(), pa.binary()]
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], [x.split()[0] for x in _SEGMENT.split(", ")])
+
+
+def _dealt(anchor: np.ndarray, doc: np.ndarray, first: np.ndarray, windows: np.ndarray, body: list[bytes], kind: Windows, index: Index) -> Iterator[pa.RecordBatch]:
+    """Stretches under common anchors: those that repeat among these rows, and every window that is new here."""
+    order = np.lexsort((first, doc, anchor))
+    anchor, doc, first, windows = anchor[order], doc[order], first[order], windows[order]
+    seen = _seen(anchor, doc, pa.array([body[i] for i in order], pa.binary()), np.ones(len(order), bool), kind, index)
+    at, begin, end = _spans(seen, windows + kind.size - 1, kind)
+    yield _rows(anchor[at], doc[at], doc[at], first[at] + begin, end - begin - kind.size + 1, [b""] * len(at))
+
+    units = seen.units
+    row = np.repeat(np.arange(len(seen.fresh)), np.diff(units.firsts))
+    new = np.arange(len(row)) + kind.size <= units.firsts[row + 1]
+    new[seen.windows] = False
+    new = np.flatnonzero(new)
+    hashes = arrays.span_hashes(arrays.span_hashes(seen.data, units.begins, units.ends), new, new + kind.size)
+    at = seen.fresh[row[new]]
+    place = first[at] + new - units.firsts[row[new]]
+    # Equal windows of one document that touch cover one stretch, so they make one row.
+    order = np.lexsort((place, hashes, doc[at]))
+    hashes, at, place = hashes[order], at[order], place[order]
+    apart = (hashes[1:] != hashes[:-1]) | (doc[at][1:] != doc[at][:-1]) | (place[1:] - place[:-1] > kind.size)
+    begin, end = np.flatnonzero(np.append(True, apart)[: len(at)]), np.flatnonzero(np.append(apart, True)[: len(at)])
+    hashes, at = hashes[begin], at[begin]
+    raw = hashes.tobytes()
+    bodies = [raw[k : k + 8] for k in range(0, len(raw), 8)]
+    yield _rows(anchor[at], hashes.view(np.int64), doc[at], place[begin], place[end] - place[begin] + 1, bodies)
+
+
+def segments(docs: DataFrame, kind: Windows, index: Index) -> DataFrame:
     """The text of every stretch of windows under a repeated anchor of ``marked`` documents."""
 
     def cut(batches):
@@ -146,26 +228,28 @@ def segments(docs: DataFrame, kind: Windows) -> DataFrame:
                 data, offsets = arrays.flat(part.column("text"))
                 units = kind.units(data, offsets)
                 anchor, text, first, windows, _ = _stretches(data, units, kind)
-                listed = part.column("anchors")
-                wanted = listed.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-                owner = np.repeat(np.arange(len(listed)), listed.value_lengths().to_numpy(zero_copy_only=False)).astype(np.uint64)
-                keep = np.flatnonzero(np.isin(_of_text(anchor, text), _of_text(wanted, owner)))
-                anchor, text, first, windows = anchor[keep], text[keep], first[keep], windows[keep]
+                own = _of_text(anchor, text)
+
+                def listed(name, part=part, own=own):
+                    lists = part.column(name)
+                    wanted = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+                    owner = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False)).astype(np.uint64)
+                    return np.isin(own, _of_text(wanted, owner))
+
+                keep, common = np.flatnonzero(listed("anchors")), listed("common")
+                anchor, text, first, windows, common = anchor[keep].view(np.int64), text[keep], first[keep], windows[keep], common[keep]
                 raw = data.tobytes()
                 begins, ends = units.begins[first].tolist(), units.ends[first + windows + kind.size - 2].tolist()
-                columns = [
-                    pa.array(anchor.view(np.int64)), part.column("doc_id").take(pa.array(text)), pa.array(first - units.firsts[text]),
-                    pa.array(windows, pa.int32()), pa.array([raw[b:e] for b, e in zip(begins, ends, strict=True)], pa.binary()),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, [x.split()[0] for x in _SEGMENT.split(", ")])
+                body = [raw[b:e] for b, e in zip(begins, ends, strict=True)]
+                doc, first = part.column("doc_id").to_numpy()[text], first - units.firsts[text]
+                few, many = np.flatnonzero(~common), np.flatnonzero(common)
+                yield _rows(anchor[few], np.zeros(len(few), np.int64), doc[few], first[few], windows[few], [body[i] for i in few])
+                if len(many):
+                    yield from _dealt(anchor[many], doc[many], first[many], windows[many], [body[i] for i in many], kind, index)
 
     return docs.where("anchors IS NOT NULL").mapInArrow(cut, _SEGMENT)
 
 
-#: Given texts and their documents, earliest first: which windows, by first unit, were seen before.
-Index = Callable[[np.ndarray, Units, np.ndarray], np.ndarray]
-
-
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     rows, size = [], 0
     for batch in batches:
@@ -188,40 +272,26 @@ def compare(rows: DataFrame, kind: Windows, index: Index) -> DataFrame:
             held = carried.num_rows if carried else 0
             table = (pa.concat_tables([carried, block]) if held else block).combine_chunks()
             body = table["body"].combine_chunks()
-            doc, anchor, first = (table[c].to_numpy() for c in ("doc_id", "anchor", "first"))
+            doc, anchor, dealt, first = (table[c].to_numpy() for c in ("doc_id", "anchor", "part", "first"))
             # A text that an earlier document has in full needs no search.
-            codes = body.dictionary_encode().indices.to_numpy()
-            earliest = np.full(codes.max() + 1, -1)
-            earliest[codes[::-1]] = np.arange(len(codes))[::-1]
-            origin = earliest[codes]
-            copied = (origin < np.arange(len(codes))) & (anchor[origin] == anchor) & (kind.within | (doc[origin] < doc))
-            fresh = np.flatnonzero(~copied)
-            data, offsets = arrays.flat(body.take(pa.array(fresh)))
-            units = kind.units(data, offsets)
-            seen = index(data, units, doc[fresh])
-
+            seen = _seen(anchor, doc, body, dealt == 0, kind, index)
+            known = np.diff(arrays.flat(body)[1]) == 0
+            seen = seen._replace(copied=seen.copied | known)
             sizes = table["windows"].to_numpy().astype(np.int64) + kind.size - 1
-            spans = [(np.flatnonzero(copied), np.zeros(copied.sum(), np.int64), sizes[copied])]
-            inside = arrays.covered(seen, seen + kind.size, len(units.begins))
-            row = np.repeat(np.arange(len(fresh)), np.diff(units.firsts))
-            edge = np.flatnonzero(np.append(True, (inside[1:] != inside[:-1]) | (row[1:] != row[:-1]))) if len(row) else row
-            stop = np.append(edge[1:], len(row))
-            edge, stop = edge[inside[edge]], stop[inside[edge]]
-            spans.append((fresh[row[edge]], edge - units.firsts[row[edge]], stop - units.firsts[row[edge]]))
-            at, begin, end = map(np.concatenate, zip(*spans, strict=True))
+            at, begin, end = _spans(seen, sizes, kind)
             own = at >= held
             at, begin, end = at[own], begin[own], end[own]
             yield pa.RecordBatch.from_arrays([pa.array(doc[at]), pa.array(first[at] + begin), pa.array(first[at] + end)], ["doc_id", "begin", "end"])
 
             # The next block may go on with the last anchor: keep its rows that bring a new window.
-            brings = np.zeros(len(table), bool)
-            repeats = np.bincount(row[seen], minlength=len(fresh)) if len(seen) else np.zeros(len(fresh), np.int64)
-            brings[fresh] = repeats < sizes[fresh] - kind.size + 1
-            if not kind.within:
-                brings[fresh] = True
-            carried = table.take(pa.array(np.flatnonzero(brings & (anchor == anchor[-1]))))
-
-    near = rows.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "first")
+            brings = ~seen.copied
+            if kind.within:
+                row = np.repeat(np.arange(len(seen.fresh)), np.diff(seen.units.firsts))
+                repeats = np.bincount(row[seen.windows], minlength=len(seen.fresh))
+                brings[seen.fresh] = repeats < sizes[seen.fresh] - kind.size + 1
+            carried = table.take(pa.array(np.flatnonzero(brings & (anchor == anchor[-1]) & (dealt == dealt[-1]))))
+
+    near = rows.repartition("anchor", "part").sortWithinPartitions("anchor", "part", "doc_id", "first")
     return near.mapInArrow(search, "doc_id long, begin long, end long")
 
 
@@ -231,7 +301,7 @@ def spans_by_document(docs: DataFrame, kind: Windows, index: Index) -> DataFrame
     Rows with a null doc_id are left out.
     """
     known = marked(docs, kind)
-    spans = compare(segments(known, kind), kind, index)
+    spans = compare(segments(known, kind, index), kind, index)
     found = spans.groupBy("doc_id").agg(F.collect_list("begin").alias("begins"), F.collect_list("end").alias("ends"))
     return known.select("doc_id", "text").join(found, "doc_id", "left")
 

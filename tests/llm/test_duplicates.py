@@ -6,10 +6,11 @@ import re
 
 import pytest
 
+from feedweave.llm import repeated_text
 from feedweave.llm.near_duplicates import near_duplicates
-from feedweave.llm.repeated_bytes import remove_repeats
+from feedweave.llm.repeated_bytes import BYTES, remove_repeats, seen_earlier
 from feedweave.llm.repeated_lines import without_repeated_lines
-from feedweave.llm.repeated_passages import remove_passages
+from feedweave.llm.repeated_passages import WORDS, remove_passages, seen_in_earlier_document
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -49,7 +50,12 @@ def covered(begins, size, width):
     return out
 
 
-def test_passages(docs, texts):
+@pytest.fixture(params=[repeated_text.COMMON, 3, 1])
+def common(request, monkeypatch):
+    monkeypatch.setattr(repeated_text, "COMMON", request.param)
+
+
+def test_passages(docs, texts, common):
     first = {}
     words = {d: WORD.findall(t or "") for d, t in texts}
     for d, w in words.items():
@@ -63,7 +69,7 @@ def test_passages(docs, texts):
     assert set(map(tuple, remove_passages(docs).collect())) == want
 
 
-def test_bytes(docs, texts):
+def test_bytes(docs, texts, common):
     seen, want = set(), set()
     for d, t in texts:
         raw, begins = (t or "").encode(), []
@@ -78,6 +84,18 @@ def test_bytes(docs, texts):
     assert set(map(tuple, remove_repeats(docs).collect())) == want
 
 
+@pytest.mark.parametrize(("kind", "index"), [(WORDS, seen_in_earlier_document), (BYTES, seen_earlier)])
+def test_common_notice_is_dealt_out(spark, monkeypatch, kind, index):
+    monkeypatch.setattr(repeated_text, "COMMON", 20)
+    rng = random.Random(3)
+    say = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    notice = say(40)
+    docs = spark.createDataFrame([(d, f"{say(30)} {notice} {say(30)} {'la li ' * 150}") for d in range(400)], "doc_id long, text string").repartition(4)
+    rows = repeated_text.segments(repeated_text.marked(docs, kind), kind, index).where("length(body) > 0")
+    # What meets in one place does not grow with the number of documents that have the notice.
+    assert 1 < rows.groupBy("anchor", "part").count().agg({"count": "max"}).first()[0] < 20
+
+
 def test_near_duplicates(docs, texts):
     sets = {}
     for d, t in texts:
