@@ -32,8 +32,6 @@ from feedweave.operators import likes as lk
 from feedweave.session import materialize
 
 LIKE_LOG_SCHEMA = "seq_no bigint, arrived_at timestamp, line string"
-#: How long a minute window waits for lines that arrive out of order.
-WINDOW_DELAY = "10 minutes"
 
 
 def like_source(
@@ -291,6 +289,21 @@ def final_reports(spark: SparkSession, out: str) -> DataFrame:
 # Spark-state running totals, rejects and windows ---------------------------------------------
 
 
+def _start_updates(counts: DataFrame, out: str, checkpoint: str, trigger: dict | None) -> StreamingQuery:
+    """Write the counts that each micro-batch changed (``update`` mode) to its own folder."""
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    return (
+        counts.writeStream.outputMode("update")
+        .foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": "1 second"}))
+        .start()
+    )
+
+
 def start_running_totals(
     events: DataFrame, handles: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
 ) -> StreamingQuery:
@@ -302,17 +315,7 @@ def start_running_totals(
     totals = lk.enrich(unique_likes(events), lookup).groupBy("pair").agg(
         F.count(F.lit(1)).alias("total")
     )
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
-
-    return (
-        totals.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"processingTime": "1 second"}))
-        .start()
-    )
+    return _start_updates(totals, out, checkpoint, trigger)
 
 
 def latest_totals(spark: SparkSession, out: str) -> DataFrame:
@@ -335,28 +338,19 @@ def start_rejects(
 
 def start_minute_counts(
     events: DataFrame, handles: DataFrame, out: str, checkpoint: str, trigger: dict | None = None,
-    delay: str = WINDOW_DELAY,
 ) -> StreamingQuery:
-    """Likes per pair in one-minute arrival windows, each written once it is final.
+    """Likes per pair in one-minute arrival windows; no like is too late to count.
 
-    ``append`` mode emits a window when the watermark passes its end, so the
-    newest windows wait for later lines (heartbeats included) to arrive.
+    A window can change as long as lines are read, so each micro-batch writes the counts
+    it changed, and ``final_minutes`` closes all windows once the input has ended.
     """
-    lookup = lk.gender_lookup(handles)
-    # Every line, heartbeats and malformed ones included, advances the watermark,
-    # so lines are parsed after de-duplication (a filter placed before it would
-    # be pushed below the watermark).
-    unique = events.withWatermark("arrived_at", delay).dropDuplicatesWithinWatermark(["seq_no"])
-    pairs = lk.enrich(lk.parse_likes(unique), lookup)
-    return (
-        lk.per_window(pairs, "1 minute")
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", out)
-        .option("checkpointLocation", checkpoint)
-        .trigger(**(trigger or {"processingTime": "1 second"}))
-        .start()
-    )
+    pairs = lk.enrich(unique_likes(events), lk.gender_lookup(handles))
+    return _start_updates(lk.per_window(pairs, "1 minute"), out, checkpoint, trigger)
+
+
+def final_minutes(spark: SparkSession, out: str) -> DataFrame:
+    """``window_start, pair, n``: every window with its last count."""
+    return spark.read.parquet(out).groupBy("window_start", "pair").agg(F.max_by("n", "batch_id").cast("long").alias("n"))
 
 
 def start_copy(events: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:

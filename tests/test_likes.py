@@ -135,25 +135,19 @@ def test_duplicates_count_once(spark, scratch):
     assert got == [("FM", 1), ("MF", 2)]
 
 
-def test_minute_windows_close_on_a_later_line(spark, scratch):
+def test_minute_windows_count_likes_of_any_age(spark, scratch):
     landing = os.path.join(scratch, "landing")
     os.makedirs(landing)
-    land(landing, 0, 0)
-    land(landing, 2, 20)
-    q = ls.start_minute_counts(
-        ls.like_source(spark, landing, max_files_per_trigger=1), handles(spark), f"{scratch}/out", f"{scratch}/cp", {"availableNow": True}, "1 minute"
-    )
-    ls.run_to_end(q)
-    assert spark.read.parquet(f"{scratch}/out").count() == 0  # still open
-    # A made-up heartbeat an hour later closes every earlier window.
-    beat = pa.table({"seq_no": pa.array([99], pa.int64()), "arrived_at": pa.array([T0 + dt.timedelta(hours=1)], pa.timestamp("us", tz="UTC")), "line": ["heartbeat"]})
-    pq.write_table(beat, os.path.join(landing, "beat.parquet"))
-    q = ls.start_minute_counts(
-        ls.like_source(spark, landing, max_files_per_trigger=1), handles(spark), f"{scratch}/out", f"{scratch}/cp", {"availableNow": True}, "1 minute"
-    )
-    ls.run_to_end(q)
-    got = sorted((r["pair"], r["n"]) for r in spark.read.parquet(f"{scratch}/out").collect())
-    assert got == [("FM", 1), ("MF", 3), ("MM", 1)]
+    # Made-up likes, one file per micro-batch: the newest first, then older ones, one of them stored twice.
+    for k, (seq_no, minute) in enumerate([(0, 180), (1, 0), (2, 90), (1, 0), (3, 0)]):
+        row = {"seq_no": [seq_no], "arrived_at": pa.array([T0 + dt.timedelta(minutes=minute)], pa.timestamp("us", tz="UTC")), "line": ["al likes bea s post"]}
+        pq.write_table(pa.table(row), os.path.join(landing, f"{k}.parquet"))
+        os.utime(os.path.join(landing, f"{k}.parquet"), (1_000_000 + k, 1_000_000 + k))
+    source = ls.like_source(spark, landing, max_files_per_trigger=1)
+    ls.run_to_end(ls.start_minute_counts(source, handles(spark), f"{scratch}/out", f"{scratch}/cp", {"availableNow": True}))
+    got = sorted((r["minute"], r["pair"], r["n"]) for r in ls.final_minutes(spark, f"{scratch}/out").selectExpr(
+        f"(unix_timestamp(window_start) - {int(T0.timestamp())}) div 60 AS minute", "pair", "n").collect())
+    assert got == [(0, "MF", 2), (90, "MF", 1), (180, "MF", 1)]
 
 
 def test_connection_endpoint_sends_lines_in_order(spark, scratch):
