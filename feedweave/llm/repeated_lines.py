@@ -3,7 +3,8 @@
 For a threshold of k edits each line is cut into k + 1 segments. A line within k edits of another
 has one of the other's segments unchanged, near its old place, so lines meet on the hash of a
 segment together with its number and the length of the line it was cut from. Lines that meet are
-verified by an edit distance that only fills the band of k diagonals.
+verified by an edit distance that only fills the band of k diagonals. Longer lines may differ by
+more edits; of two lines the shorter one decides.
 """
 
 from __future__ import annotations
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 
 from feedweave.sources.tables import read_table
 
-EDITS = 1
 #: Shorter lines are only compared exactly, since an edit makes them another line.
 NEAR_CHARS = 20
+#: From which length on how many edits are allowed. The keys of a line grow with the cube of its edits.
+EDITS = ((NEAR_CHARS, 1), (100, 2), (200, 3))
 
 
 def _segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
@@ -25,8 +27,11 @@ def _segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
     return number * size + F.greatest(extra - 1, F.lit(0)), size + (extra > 0).cast("int")
 
 
-def _keys(line: Column, edits: int) -> tuple[list[Column], list[Column]]:
-    """Hashes under which a line is found, and those that find it lines of its own length or shorter."""
+def _keys(line: Column, edits: int, low: int, high: int) -> tuple[list[Column], list[Column]]:
+    """Hashes under which a line is found, and those that find it lines of its own length or shorter.
+
+    The lines to be found have ``low`` characters or more and fewer than ``high``.
+    """
     length, own, probes = F.length(line), [], []
     for number in range(edits + 1):
         for shorter in range(edits + 1):
@@ -37,26 +42,39 @@ def _keys(line: Column, edits: int) -> tuple[list[Column], list[Column]]:
                 if shorter == shift == 0:
                     own.append(key)
                 else:
-                    probes.append(key)
+                    probes.append(F.when((length - shorter >= low) & (length - shorter < high), key))
     return own, probes
 
 
+def _classes(edits: int | tuple[tuple[int, int], ...]) -> list[tuple[int, int, int]]:
+    """Shortest length, the length that is too long, and edits of each class of lines."""
+    steps = ((NEAR_CHARS, edits),) if isinstance(edits, int) else edits
+    return [(low, high, most) for (low, most), (high, _) in zip(steps, (*steps[1:], (2**31 - 1, 0)), strict=True)]
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     line = F.posexplode(F.split("text", "\n")).alias("pos", "line")
     return docs.select("doc_id", line)
 
 
-def repeated(docs: DataFrame, edits: int = EDITS) -> DataFrame:
+def repeated(docs: DataFrame, edits: int | tuple[tuple[int, int], ...] = EDITS) -> DataFrame:
     """Every line (doc_id, pos) with ``gone``: whether an equal or near line came before it.
 
     Lines come in the order of doc_id and then of their place. Lines without a visible character are
-    never gone. Both lines of a near pair are judged on the input, not on what is left.
+    never gone. Both lines of a near pair are judged on the input, not on what is left. ``edits`` is one
+    number for all lines, or pairs of a length and the edits allowed from it on.
     """
-    own, probes = _keys(F.col("line"), edits)
-    near = F.length("line") >= NEAR_CHARS
+    classes, length = _classes(edits), F.length("line")
+    own, probes = [], []
+    for low, high, most in classes:
+        found_by, finds = _keys(F.col("line"), most, low, high)
+        own.append(F.when((length >= low) & (length < high), F.array(*found_by)))
+        # Lines a little longer than this class look for its lines too.
+        probes.append(F.when((length >= low) & (length < high + most), F.array(*finds)).otherwise(F.array().cast("array<bigint>")))
+    near = length >= classes[0][0]
     lines = _lines(docs).select(
         "doc_id", "pos", F.when(F.trim(F.translate("line", "\t\r", "  ")) != "", F.xxhash64("line")).alias("hash"),
-        F.when(near, F.array(*own)).alias("own"), F.when(near, F.array(*probes)).alias("probes"),
+        F.coalesce(*own).alias("own"), F.when(near, F.array_compact(F.concat(*probes))).alias("probes"),
     )
     first = (
         lines.where("hash IS NOT NULL").groupBy("hash")
@@ -64,9 +82,9 @@ def repeated(docs: DataFrame, edits: int = EDITS) -> DataFrame:
         .select("hash", "first.*")
     )
     index = first.select("hash", F.explode("own").alias("key"))
-    search = first.select(F.col("hash").alias("other"), F.posexplode(F.concat("own", "probes")).alias("probe", "key"))
+    search = first.select(F.col("hash").alias("other"), F.size("own").alias("n_own"), F.posexplode(F.concat("own", "probes")).alias("probe", "key"))
     # Lines of one length with equal segments find each other, so one direction is enough.
-    found = (F.col("hash") < F.col("other")) | (F.col("hash") != F.col("other")) & (F.col("probe") > edits)
+    found = (F.col("hash") < F.col("other")) | (F.col("hash") != F.col("other")) & (F.col("probe") >= F.col("n_own"))
     pairs = index.join(search, "key").where(found).select(F.least("hash", "other").alias("a"), F.greatest("hash", "other").alias("b")).distinct()
 
     places = first.select("hash", "doc_id", "pos")
@@ -79,9 +97,11 @@ def repeated(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     )
     one = texts.select(F.col("hash").alias("a"), F.col("place").alias("place_a"), F.col("line").alias("line_a"))
     two = texts.select(F.col("hash").alias("b"), F.col("place").alias("place_b"), F.col("line").alias("line_b"))
+    shorter = F.least(F.length("line_a"), F.length("line_b"))
+    close = F.coalesce(*(F.when((shorter >= low) & (shorter < high), F.levenshtein("line_a", "line_b", most) >= 0) for low, high, most in classes))
     later = (
         pairs.join(one, "a").join(two, "b")
-        .where(F.levenshtein("line_a", "line_b", edits) >= 0)
+        .where(close)
         .select(F.when(F.col("place_a") < F.col("place_b"), F.col("b")).otherwise(F.col("a")).alias("hash"))
         .distinct()
         .withColumn("near", F.lit(True))
@@ -91,7 +111,7 @@ def repeated(docs: DataFrame, edits: int = EDITS) -> DataFrame:
     return lines.select("doc_id", "pos", "hash").join(verdict, "hash", "left").select("doc_id", "pos", gone.alias("gone"))
 
 
-def without_repeated_lines(docs: DataFrame, edits: int = EDITS) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, edits: int | tuple[tuple[int, int], ...] = EDITS) -> DataFrame:
     """Per document n_lines, n_removed and ``kept``, its text without the lines that came before.
 
     A null text stays null. Documents with a null id are left out.

@@ -148,6 +148,26 @@ def test_lines(spark, most):
     assert got == want
 
 
+def test_long_lines_may_differ_by_more_edits(spark):
+    rng = random.Random(5)
+    texts, want = [], []
+    for size in (60, 98, 99, 100, 101, 150, 198, 199, 200, 202, 300):
+        for changed in range(5):
+            for cut in range(changed + 1):
+                # Made-up copies: some characters replaced, and some left out.
+                base = "".join(rng.choice("abcdefgh") for _ in range(size))
+                copy = list(base)
+                for at in rng.sample(range(size), changed):
+                    copy[at] = "#"
+                copy = "".join(copy).replace("#", "", cut)
+                texts += [base, copy]
+                most = 1 + (len(copy) >= 100) + (len(copy) >= 200)
+                want += [0, int(changed <= most)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["n_removed"] for r in without_repeated_lines(docs).collect()}
+    assert [got[d] for d in range(len(texts))] == want
+
+
 def test_empty_tables(docs):
     none = docs.where("doc_id < 0")
     for job in (near_duplicates, remove_passages, remove_repeats, without_repeated_lines):
