@@ -1,10 +1,16 @@
 """Removal of lines that appeared before, exactly or with a few edits, in DataFrame operations only.
 
-For a threshold of k edits each line is cut into k + 1 segments. A line within k edits of another
-has one of the other's segments unchanged, near its old place, so lines meet on the hash of a
-segment together with its number and the length of the line it was cut from. Lines that meet are
-verified by an edit distance that only fills the band of k diagonals. Longer lines may differ by
-more edits; of two lines the shorter one decides.
+A line that may differ by k edits is cut into k + 1 segments, so one of them stays unchanged. The outer
+segments are cut at a fixed distance from the nearer end of the line: an edit elsewhere doesn't move them.
+Only where both outer segments were edited, an inner one must be unchanged, and it has moved by one
+character at most, or the other inner one has. So lines meet on few hashes, each of a segment, its number
+and the length that all segments were cut from. Lengths are taken in steps, and a line that is just over
+a step is also cut by the step below.
+
+A line goes if one earlier line is near, so every line is first compared with the earliest line that
+shares a segment, and only lines without a hit are compared with all others. Lines are verified by an edit
+distance that only fills the band of k diagonals. Longer lines may differ by more edits; of two lines the
+shorter one decides.
 """
 
 from __future__ import annotations
@@ -12,38 +18,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedweave.session import materialize
 from feedweave.sources.tables import read_table
 
 #: Shorter lines are only compared exactly, since an edit makes them another line.
 NEAR_CHARS = 20
-#: From which length on how many edits are allowed. The keys of a line grow with the cube of its edits.
+#: From which length on how many edits are allowed; three is the most that the segments serve.
 EDITS = ((NEAR_CHARS, 1), (100, 2), (200, 3))
-
-
-def _segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
-    """Where a segment of a line of this length begins, from 0, and its size; the last ones are longer."""
-    size, longer = F.floor(length / (edits + 1)), length % (edits + 1)
-    extra = F.greatest(longer - (edits - number), F.lit(0))
-    return number * size + F.greatest(extra - 1, F.lit(0)), size + (extra > 0).cast("int")
-
-
-def _keys(line: Column, edits: int, low: int, high: int) -> tuple[list[Column], list[Column]]:
-    """Hashes under which a line is found, and those that find it lines of its own length or shorter.
-
-    The lines to be found have ``low`` characters or more and fewer than ``high``.
-    """
-    length, own, probes = F.length(line), [], []
-    for number in range(edits + 1):
-        for shorter in range(edits + 1):
-            begin, size = _segment(length - shorter, number, edits)
-            for shift in range(max(-number, shorter - edits + number), min(number, shorter + edits - number) + 1):
-                part = F.substring(line, begin + shift + 1, size)
-                key = F.xxhash64(length - shorter, F.lit(number), part)
-                if shorter == shift == 0:
-                    own.append(key)
-                else:
-                    probes.append(F.when((length - shorter >= low) & (length - shorter < high), key))
-    return own, probes
+#: Steps in which lengths are taken, by the number of edits.
+_STEP = {1: 4, 2: 12, 3: 16}
 
 
 def _classes(edits: int | tuple[tuple[int, int], ...]) -> list[tuple[int, int, int]]:
@@ -52,63 +35,96 @@ def _classes(edits: int | tuple[tuple[int, int], ...]) -> list[tuple[int, int, i
     return [(low, high, most) for (low, most), (high, _) in zip(steps, (*steps[1:], (2**31 - 1, 0)), strict=True)]
 
 
+def _cuts(classes: list[tuple[int, int, int]]) -> Column:
+    """How a line is cut: the edits and the length that is cut up, for each way in which another line may meet it, else null."""
+    length, ways = F.length("line"), []
+    for low, high, most in classes:
+        step = _STEP[most]
+        over = length % step
+        cut = lambda span, most=most: F.struct(F.lit(most).alias("edits"), span.alias("span"))
+        # Lines a little longer than the class meet its longest lines.
+        inside = (length >= low) & (length < high + most)
+        ways += [F.when(inside, cut(length - over)), F.when(inside & (over < most), cut(length - over - step))]
+    return F.array(*ways)
+
+
+def _segments(line: Column, edits: Column, span: Column) -> Column:
+    """Hashes of the segments of a line; inner ones also where one more or one less character stands outside."""
+    size, length = F.floor(span / (edits + 1)).cast("int"), F.length(line)
+    key = lambda number, begin: F.xxhash64(edits, span, F.lit(number), F.substring(line, begin + 1, size))
+    left, right = ([key(n, begin + k) for k in (-1, 0, 1)] for n, begin in ((2, size), (3, length - 2 * size)))
+    none = F.array().cast("array<bigint>")
+    return F.concat(
+        F.array(key(0, F.lit(0)), key(1, length - size)),
+        F.when(edits > 1, F.array(*left)).otherwise(none),
+        F.when(edits > 2, F.array(*right)).otherwise(none),
+    )
+
+
 def _lines(docs: DataFrame) -> DataFrame:
-    line = F.posexplode(F.split("text", "\n")).alias("pos", "line")
-    return docs.select("doc_id", line)
+    """Every line with its place and a hash, null for one without a visible character."""
+    lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("pos", "line"))
+    return lines.withColumn("hash", F.when(F.col("line").rlike("[^ \t\r]"), F.xxhash64("line")))
 
 
-def repeated(docs: DataFrame, edits: int | tuple[tuple[int, int], ...] = EDITS) -> DataFrame:
-    """Every line (doc_id, pos) with ``gone``: whether an equal or near line came before it.
+def _near(classes: list[tuple[int, int, int]]) -> Column:
+    """Whether ``line`` is near ``other_line``, which stands at an earlier place.
 
-    Lines come in the order of doc_id and then of their place. Lines without a visible character are
-    never gone. Both lines of a near pair are judged on the input, not on what is left. ``edits`` is one
-    number for all lines, or pairs of a length and the edits allowed from it on.
+    ``letters`` has a bit for each character that a line holds an odd number of times. An edit changes two
+    of them at most, which rules out most lines that differ in whole words.
     """
-    classes, length = _classes(edits), F.length("line")
-    own, probes = [], []
-    for low, high, most in classes:
-        found_by, finds = _keys(F.col("line"), most, low, high)
-        own.append(F.when((length >= low) & (length < high), F.array(*found_by)))
-        # Lines a little longer than this class look for its lines too.
-        probes.append(F.when((length >= low) & (length < high + most), F.array(*finds)).otherwise(F.array().cast("array<bigint>")))
-    near = length >= classes[0][0]
-    lines = _lines(docs).select(
-        "doc_id", "pos", F.when(F.trim(F.translate("line", "\t\r", "  ")) != "", F.xxhash64("line")).alias("hash"),
-        F.coalesce(*own).alias("own"), F.when(near, F.array_compact(F.concat(*probes))).alias("probes"),
-    )
-    first = (
-        lines.where("hash IS NOT NULL").groupBy("hash")
-        .agg(F.min(F.struct("doc_id", "pos", "own", "probes")).alias("first"))
-        .select("hash", "first.*")
+    one, two = F.col("line"), F.col("other_line")
+    shorter = F.least(F.length(one), F.length(two))
+    close = F.coalesce(*(F.when((shorter >= low) & (shorter < high), F.levenshtein(one, two, most) >= 0) for low, high, most in classes))
+    changed = F.bit_count(F.col("letters").bitwiseXOR(F.col("other_letters")))
+    return (changed <= 2 * max(most for _, _, most in classes)) & (F.col("place") > F.col("other_place")) & close
+
+
+def _later_lines(docs: DataFrame, classes: list[tuple[int, int, int]]) -> DataFrame:
+    """The hash of every line that is near another line whose first copy came before its own."""
+    lines = _lines(docs).where(F.col("hash").isNotNull() & (F.length("line") >= classes[0][0]))
+    keys = (
+        lines.select("doc_id", "pos", "hash", "line", F.explode(_cuts(classes)).alias("cut"))
+        .where("cut IS NOT NULL")
+        .select("doc_id", "pos", "hash", F.explode(_segments(F.col("line"), F.col("cut.edits"), F.col("cut.span"))).alias("key"))
     )
-    index = first.select("hash", F.explode("own").alias("key"))
-    search = first.select(F.col("hash").alias("other"), F.size("own").alias("n_own"), F.posexplode(F.concat("own", "probes")).alias("probe", "key"))
-    # Lines of one length with equal segments find each other, so one direction is enough.
-    found = (F.col("hash") < F.col("other")) | (F.col("hash") != F.col("other")) & (F.col("probe") >= F.col("n_own"))
-    pairs = index.join(search, "key").where(found).select(F.least("hash", "other").alias("a"), F.greatest("hash", "other").alias("b")).distinct()
-
-    places = first.select("hash", "doc_id", "pos")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct().join(places, "hash")
-    by_document = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("hash", "pos")).alias("wanted"))
-    texts = (
+    shared = keys.groupBy("key").agg(F.min("hash").alias("low"), F.max("hash").alias("high")).where("low < high").select("key")
+    members = keys.join(shared, "key").groupBy("key", "hash").agg(F.min(F.struct("doc_id", "pos")).alias("place"))
+    members = materialize(members, "lines_sharing_a_segment")
+
+    wanted = members.groupBy("hash").agg(F.min("place").alias("place"))
+    by_document = wanted.groupBy("place.doc_id").agg(F.collect_list(F.struct("hash", "place.pos")).alias("wanted"))
+    texts = materialize(
         docs.select("doc_id", "text").join(by_document, "doc_id")
         .select("doc_id", F.split("text", "\n").alias("lines"), F.explode("wanted").alias("w"))
-        .select("w.hash", F.struct("doc_id", "w.pos").alias("place"), F.col("lines")[F.col("w.pos")].alias("line"))
+        .select("w.hash", F.struct("doc_id", "w.pos").alias("place"), F.get("lines", F.col("w.pos")).alias("line"))
+        .withColumn("letters", F.expr("aggregate(split(line, ''), 0L, (bits, x) -> bits ^ shiftleft(1L, ascii(x) % 64))")),
+        "their_texts",
     )
-    one = texts.select(F.col("hash").alias("a"), F.col("place").alias("place_a"), F.col("line").alias("line_a"))
-    two = texts.select(F.col("hash").alias("b"), F.col("place").alias("place_b"), F.col("line").alias("line_b"))
-    shorter = F.least(F.length("line_a"), F.length("line_b"))
-    close = F.coalesce(*(F.when((shorter >= low) & (shorter < high), F.levenshtein("line_a", "line_b", most) >= 0) for low, high, most in classes))
-    later = (
-        pairs.join(one, "a").join(two, "b")
-        .where(close)
-        .select(F.when(F.col("place_a") < F.col("place_b"), F.col("b")).otherwise(F.col("a")).alias("hash"))
-        .distinct()
-        .withColumn("near", F.lit(True))
-    )
-    verdict = places.withColumnsRenamed({"doc_id": "first_doc", "pos": "first_pos"}).join(later, "hash", "left")
-    gone = F.col("first_doc").isNotNull() & (F.col("near").isNotNull() | (F.col("doc_id") != F.col("first_doc")) | (F.col("pos") != F.col("first_pos")))
-    return lines.select("doc_id", "pos", "hash").join(verdict, "hash", "left").select("doc_id", "pos", gone.alias("gone"))
+    other = texts.withColumnsRenamed({"hash": "other", "place": "other_place", "line": "other_line", "letters": "other_letters"})
+    members = members.select("key", "hash")
+    earliest = members.join(texts.select("hash", "place"), "hash").groupBy("key").agg(F.min(F.struct("place", "hash")).alias("first"))
+    tried = members.join(earliest, "key").where("hash != first.hash").select("hash", F.col("first.hash").alias("other")).distinct()
+    near = _near(classes)
+    hits = materialize(tried.join(texts, "hash").join(other, "other").where(near).select("hash").distinct(), "near_lines")
+
+    rest = members.join(hits, "hash", "left_anti").join(texts, "hash")
+    before = members.withColumnRenamed("hash", "other").join(other, "other")
+    return hits.union(rest.join(before, "key").where(near).select("hash")).distinct()
+
+
+def repeated(docs: DataFrame, edits: int | tuple[tuple[int, int], ...] = EDITS) -> DataFrame:
+    """The lines (doc_id, pos) that an equal or near line came before.
+
+    Lines come in the order of doc_id and then of their place. Lines without a visible character are
+    never among them. Both lines of a near pair are judged on the input, not on what is left. ``edits`` is
+    one number for all lines, three at most, or pairs of a length and the edits allowed from it on.
+    """
+    lines = _lines(docs).select("doc_id", "pos", "hash").where("hash IS NOT NULL")
+    first = lines.groupBy("hash").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count("*").alias("n"))
+    near = _later_lines(docs, _classes(edits)).withColumn("near", F.lit(True))
+    verdict = first.join(near, "hash", "left").where("n > 1 OR near")
+    return lines.join(verdict, "hash").where(F.col("near").isNotNull() | (F.struct("doc_id", "pos") != F.col("first"))).select("doc_id", "pos")
 
 
 def without_repeated_lines(docs: DataFrame, edits: int | tuple[tuple[int, int], ...] = EDITS) -> DataFrame:
@@ -117,15 +133,14 @@ def without_repeated_lines(docs: DataFrame, edits: int | tuple[tuple[int, int],
     A null text stays null. Documents with a null id are left out.
     """
     docs = docs.where("doc_id IS NOT NULL")
-    flags = repeated(docs, edits).groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("pos", "gone"))).alias("flags"))
+    gone = repeated(docs, edits).groupBy("doc_id").agg(F.collect_set("pos").alias("gone"))
     lines = F.split("text", "\n")
-    kept = F.filter(F.zip_with(lines, "flags", lambda line, flag: F.when(~flag["gone"], line)), lambda line: line.isNotNull())
-    n_removed = F.size(F.filter("flags", lambda flag: flag["gone"]))
-    return docs.select("doc_id", "text").join(flags, "doc_id", "left").select(
+    kept = F.filter(lines, lambda _, pos: ~F.array_contains("gone", pos))
+    return docs.select("doc_id", "text").join(gone, "doc_id", "left").select(
         "doc_id",
         F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
-        F.when(F.col("flags").isNull(), 0).otherwise(n_removed).cast("long").alias("n_removed"),
-        F.when(F.col("flags").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("kept"),
+        F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long").alias("n_removed"),
+        F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("kept"),
     )
 
 

@@ -168,6 +168,34 @@ def test_long_lines_may_differ_by_more_edits(spark):
     assert [got[d] for d in range(len(texts))] == want
 
 
+def test_edits_anywhere_in_long_lines(spark):
+    """Made-up copies with edits of any kind at any place are all found, up to the edits allowed."""
+    rng = random.Random(9)
+    texts, want = [], []
+    for k in range(500):
+        size = rng.choice([20, 22, 24, 40, 99, 100, 101, 107, 199, 200, 201, 208, 340])
+        base = "".join(rng.choice("abcdefgh ") for _ in range(size - 2))
+        copy = base = f"<{base}>"
+        for _ in range(rng.randint(0, 4)):
+            at = rng.choice([0, len(copy), rng.randint(0, len(copy))])
+            copy = copy[:at] + rng.choice(["", "#", "%"]) + copy[at + rng.randint(0, 1) :]
+        pair = rng.sample([base, copy], 2)
+        shorter = min(map(len, pair))
+        most = (shorter >= 20) + (shorter >= 100) + (shorter >= 200)
+        texts += pair
+        want += [0, int(edits(*pair) <= most)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r["doc_id"]: r["n_removed"] for r in without_repeated_lines(docs).collect()}
+    assert [got[d] for d in range(len(texts))] == want
+
+
+def test_repeated_rows_lose_their_lines_in_both(spark):
+    line = "a line that stands in one document, which is landed twice"
+    docs = spark.createDataFrame([(1, line), (1, line), (2, line), (3, f"{line}\n{line}s")], "doc_id long, text string")
+    got = sorted(tuple(r) for r in without_repeated_lines(docs).collect())
+    assert got == [(1, 1, 0, line), (1, 1, 0, line), (2, 1, 1, ""), (3, 2, 2, "")]
+
+
 def test_empty_tables(docs):
     none = docs.where("doc_id < 0")
     for job in (near_duplicates, remove_passages, remove_repeats, without_repeated_lines):
