@@ -165,6 +165,18 @@ def report_lines(totals: DataFrame, pairs: list[str]) -> DataFrame:
     )
 
 
+def report_of_pairs(totals: DataFrame) -> DataFrame:
+    """The text report of one batch from its few rows of ``pair, n, total``; it has no ``batch_start``."""
+    row = F.struct("pair", "n", "total")
+    pairs = totals.agg(F.array_sort(F.collect_list(row)).alias("pairs"))
+    text = lambda x: F.concat(x["pair"], F.lit(" is "), x["total"].cast("string"))
+    summary = F.concat(F.lit("Summery: "), F.array_join(F.transform("pairs", text), " "))
+    event = lambda x: F.concat(F.lit("Event: "), x["pair"], F.lit(" => "), x["n"].cast("string"))
+    block = F.flatten(F.transform(F.filter("pairs", lambda x: x["n"] > 0), lambda x: F.array(event(x), F.col("summary"), F.lit(""))))
+    lines = pairs.withColumn("summary", summary).select(F.posexplode(block).alias("at", "text"))
+    return lines.select(F.lit(None).cast("timestamp").alias("batch_start"), (F.col("at") + 1).cast("int").alias("seq"), "text")
+
+
 def top_owners(likes: DataFrame, k: int = 10) -> DataFrame:
     """Per arrival hour, the ``k`` most-liked owners: ``hour_start, rank, owner, n``.
 
@@ -191,3 +203,38 @@ def distinct_likers(likes: DataFrame) -> DataFrame:
     than the pairs themselves for all but the largest owners.
     """
     return likes.groupBy("owner").agg(F.count_distinct("actor").cast("double").alias("likers"))
+
+
+#: Size of the summaries of distinct likers, as a power of two: a standard error of 0.8 percent. Smaller
+#: sets are kept as they are.
+SUMMARY_SIZE = 14
+
+
+def hourly_likers(likes: DataFrame) -> DataFrame:
+    """``hour_start, owner, summary``: a mergeable summary of an owner's distinct likers in each hour."""
+    hour = F.window("arrived_at", "1 hour").start
+    return likes.groupBy(hour.alias("hour_start"), "owner").agg(F.hll_sketch_agg("actor", SUMMARY_SIZE).alias("summary"))
+
+
+def reach(summaries: DataFrame, hours: int = 24) -> DataFrame:
+    """``hour_start, owner, likers``: an owner's distinct likers in each of their hours and those before it.
+
+    Needs the summaries only; a new hour adds its own and merges those of the hours before.
+    """
+    hour = F.unix_seconds("hour_start") / 3600
+    last = Window.partitionBy("owner").orderBy(hour.cast("long")).rangeBetween(1 - hours, 0)
+    return summaries.select("hour_start", "owner", F.hll_sketch_estimate(F.hll_union_agg("summary").over(last)).cast("double").alias("likers"))
+
+
+def returns(likes: DataFrame, within: int = 3600) -> DataFrame:
+    """Each like with ``returned_at``: when its owner first liked back, at most ``within`` seconds later.
+
+    The likes of two users are walked through once from the newest to the oldest; both directions carry the
+    latest time seen so far.
+    """
+    time = F.unix_micros("arrived_at")
+    later = Window.partitionBy(F.least("actor", "owner"), F.greatest("actor", "owner")).orderBy(-time).rangeBetween(Window.unboundedPreceding, -1)
+    up, down = (F.last(F.when(x, F.col("arrived_at")), ignorenulls=True).over(later) for x in (F.col("actor") < F.col("owner"), F.col("actor") > F.col("owner")))
+    back = likes.where("actor != owner").withColumn("back", F.when(F.col("actor") < F.col("owner"), down).otherwise(up))
+    in_time = F.unix_micros("back") - time <= within * 1_000_000
+    return back.select("seq_no", "actor", "owner", "arrived_at", F.when(in_time, F.col("back")).alias("returned_at"))

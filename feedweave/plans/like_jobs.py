@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedweave.operators import likes as lk
+from feedweave.session import materialize
 from feedweave.sources.tables import read_table
 
 
@@ -74,6 +75,29 @@ def mutual_likes_by_pair(spark: SparkSession, folder: str) -> DataFrame:
     return known.groupBy(pair.alias("pair")).agg(F.count("*").alias("couples"), F.count_if("both").alias("mutual"))
 
 
+def daily_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour and owner liked in it, how many different users liked them in the last 24 hours."""
+    summaries = materialize(lk.hourly_likers(_likes(spark, folder, ["arrived_at", "actor", "owner"])), "hourly_likers")
+    return lk.reach(summaries)
+
+
+def liker_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day of first like and day since, how many of those users liked again that day.
+
+    A user has at most one row per day before the days of one user are compared.
+    """
+    likes = lk.parse_likes(read_table(spark, folder, "like_log"))
+    day = F.window("arrived_at", "1 day").start.cast("date")
+    days = materialize(likes.select("actor", day.alias("day")).distinct(), "days_of_likers")
+    first = F.min("day").over(Window.partitionBy("actor"))
+    counts = days.withColumn("cohort_day", first).groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("days_later")).agg(F.count("*").alias("users"))
+    sizes = counts.where("days_later = 0").select("cohort_day", F.col("users").alias("size"))
+    last = days.agg(F.max("day").alias("last"))
+    every = sizes.join(F.broadcast(last)).select("cohort_day", "size", F.explode(F.sequence(F.lit(0), F.date_diff("last", "cohort_day"))).alias("days_later"))
+    users = F.coalesce("users", F.lit(0))
+    return every.join(counts, ["cohort_day", "days_later"], "left").select("cohort_day", "days_later", users.alias("users"), (users / F.col("size")).alias("share"))
+
+
 def batch_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per-second pair counts with running totals, computed in one batch."""
     handles = read_table(spark, folder, "handle_profiles")
@@ -164,3 +188,34 @@ WHERE a.gender IS NOT NULL AND o.gender IS NOT NULL GROUP BY 1
 """
 
 STREAM_LINES_SQL = "SELECT seq_no, arrived_at, line FROM like_log"
+
+LIKER_RETENTION_SQL = f"""
+WITH d AS (SELECT DISTINCT actor, CAST(arrived_at AS DATE) AS day FROM ({LIKE_PARSE_SQL})),
+f AS (SELECT actor, min(day) AS cohort_day FROM d GROUP BY 1),
+c AS (SELECT cohort_day, count(*) AS size FROM f GROUP BY 1),
+g AS (SELECT cohort_day, size, CAST(unnest(range(0, (SELECT max(day) FROM d) - cohort_day + 1)) AS INTEGER) AS days_later FROM c),
+u AS (SELECT cohort_day, CAST(day - cohort_day AS INTEGER) AS days_later, count(*) AS users FROM d JOIN f USING (actor) GROUP BY 1, 2)
+SELECT cohort_day, days_later, coalesce(users, 0) AS users, coalesce(users, 0) / size AS share FROM g LEFT JOIN u USING (cohort_day, days_later)
+"""
+
+LIKE_SESSIONS_SQL = f"""
+WITH p AS ({LIKE_PARSE_SQL}),
+b AS (SELECT actor, arrived_at, coalesce(arrived_at - lag(arrived_at) OVER w >= INTERVAL 10 MINUTE, true) AS new FROM p WINDOW w AS (PARTITION BY actor ORDER BY arrived_at)),
+s AS (SELECT actor, arrived_at, sum(new::INT) OVER (PARTITION BY actor ORDER BY arrived_at ROWS UNBOUNDED PRECEDING) AS session FROM b)
+SELECT actor, min(arrived_at) AS session_start, max(arrived_at) AS last_like, count(*) AS likes FROM s GROUP BY actor, session
+"""
+
+LIKE_RETURNS_SQL = f"""
+WITH p AS (SELECT * FROM ({LIKE_PARSE_SQL}) WHERE actor <> owner)
+SELECT a.seq_no, a.actor, a.owner, a.arrived_at, min(b.arrived_at) AS returned_at
+FROM p a LEFT JOIN p b ON b.actor = a.owner AND b.owner = a.actor AND b.arrived_at > a.arrived_at AND b.arrived_at <= a.arrived_at + INTERVAL 1 HOUR
+GROUP BY 1, 2, 3, 4
+"""
+
+LIVE_LIKE_COUNTS_SQL = f"""
+WITH l AS (SELECT unnest(regexp_split_to_array(line, '\\r\\n|\\r|\\n')) AS line FROM like_log),
+p AS (SELECT regexp_extract(line, {_LIKE_RE}, 1) AS actor, regexp_extract(line, {_LIKE_RE}, 2) AS owner FROM l WHERE regexp_full_match(line, {_LIKE_RE}))
+SELECT a.gender || o.gender AS pair, count(*) AS total
+FROM p JOIN handle_profiles a ON a.handle = p.actor JOIN handle_profiles o ON o.handle = p.owner
+WHERE a.gender IS NOT NULL AND o.gender IS NOT NULL GROUP BY 1
+"""

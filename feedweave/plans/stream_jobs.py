@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedweave.operators.likes import returns
 from feedweave.session import run_dir
 from feedweave.sources.tables import read_table
 from feedweave.streaming import like_stream as ls
@@ -77,3 +78,30 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     q = ls.start_copy(_source(spark, folder), f"{base}/out", f"{base}/checkpoint", UNTIL_CONSUMED)
     ls.run_to_end(q)
     return spark.read.parquet(f"{base}/out").select("seq_no", "arrived_at", "line")
+
+
+def live_like_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Total likes per gender pair from the log's bare lines, as a live text source would send them."""
+    base = run_dir(spark, "live_likes")
+    q = ls.start_line_counts(
+        _source(spark, folder).select("line"), _handles(spark, folder), f"{base}/out", f"{base}/checkpoint", ls.FileEndpoint(f"{base}/endpoint"), UNTIL_CONSUMED
+    )
+    ls.run_to_end(q)
+    return ls.newest(spark, f"{base}/out").select("pair", "total")
+
+
+def like_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's likes grouped into sessions that end after ten idle minutes."""
+    base = run_dir(spark, "like_sessions")
+    ls.run_to_end(ls.start_sessions(_source(spark, folder), f"{base}/out", f"{base}/checkpoint", trigger=UNTIL_CONSUMED))
+    return ls.newest(spark, f"{base}/out")
+
+
+def like_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """When each like's owner liked back within an hour, if they did.
+
+    Likes land as they are read, in any order; none is too late to return another or to be returned.
+    """
+    base = run_dir(spark, "like_returns")
+    ls.run_to_end(ls.start_copy(ls.unique_likes(_source(spark, folder)), f"{base}/out", f"{base}/checkpoint", UNTIL_CONSUMED))
+    return returns(spark.read.parquet(f"{base}/out"))

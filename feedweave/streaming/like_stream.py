@@ -353,6 +353,78 @@ def final_minutes(spark: SparkSession, out: str) -> DataFrame:
     return spark.read.parquet(out).groupBy("window_start", "pair").agg(F.max_by("n", "batch_id").cast("long").alias("n"))
 
 
+def start_sessions(events: DataFrame, out: str, checkpoint: str, idle: int = 600, trigger: dict | None = None) -> StreamingQuery:
+    """Each user's likes in sessions that end after ``idle`` seconds: ``actor, session_start, last_like, likes``.
+
+    Sessions stay in the stream's state, so a late like can still lengthen one or join two. Each micro-batch
+    writes all sessions to its own folder.
+    """
+    # A window reaches up to its end and still takes in a like that comes at that moment.
+    window = F.session_window("arrived_at", f"{idle * 1_000_000 - 1} microseconds")
+    sessions = unique_likes(events).groupBy("actor", window.alias("w")).agg(
+        F.min("arrived_at").alias("session_start"), F.max("arrived_at").alias("last_like"), F.count(F.lit(1)).alias("likes")
+    )
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        df.drop("w").write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+    return (
+        sessions.writeStream.outputMode("complete")
+        .foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": "1 minute"}))
+        .start()
+    )
+
+
+def newest(spark: SparkSession, out: str) -> DataFrame:
+    """What the last micro-batch wrote to its folder under ``out``."""
+    written = spark.read.parquet(out)
+    last = written.agg(F.max("batch_id")).first()[0]
+    return written.where(F.col("batch_id") == last).drop("batch_id")
+
+
+# Live text lines -----------------------------------------------------------------------------
+
+
+def count_lines(batch: DataFrame, batch_id: int, lookup: DataFrame, out: str, endpoint: FileEndpoint | ConnectionEndpoint | None = None) -> None:
+    """Counts of a micro-batch of bare text lines, and totals since the start: ``pair, n, total``.
+
+    Reads the totals of the micro-batch before and writes its own folder, so a replay gives the same and
+    the work doesn't grow with the stream's age.
+    """
+    spark = batch.sparkSession
+    events = batch.select(F.explode(F.split("line", "\r\n|\r|\n")).alias("line"), F.lit(None).alias("seq_no"), F.lit(None).alias("arrived_at"))
+    counts = lk.enrich(lk.parse_likes(events), lookup).groupBy("pair").agg(F.count(F.lit(1)).alias("n"))
+    if batch_id:
+        before = spark.read.parquet(f"{out}/batch_id={batch_id - 1}").select("pair", F.col("total").alias("before"))
+    else:
+        before = spark.createDataFrame([], "pair string, before long")
+    n = F.coalesce("n", F.lit(0))
+    totals = counts.join(before, "pair", "full").select("pair", n.alias("n"), (n + F.coalesce("before", F.lit(0))).alias("total"))
+    totals.coalesce(1).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+    if endpoint is not None:
+        endpoint.deliver(lk.report_of_pairs(spark.read.parquet(f"{out}/batch_id={batch_id}")), batch_id)
+
+
+def start_line_counts(
+    lines: DataFrame, handles: DataFrame, out: str, checkpoint: str,
+    endpoint: FileEndpoint | ConnectionEndpoint | None = None, trigger: dict | None = None,
+) -> StreamingQuery:
+    """Count likes by gender pair in a stream with a ``line`` column and nothing else, such as ``line_stream``.
+
+    A value may hold several lines, which end at LF, CR or CRLF. Every line is an event of its own.
+    """
+    lookup = lk.gender_lookup(handles)
+    return (
+        lines.select("line")
+        .writeStream.foreachBatch(lambda df, b: count_lines(df, b, lookup, out, endpoint))
+        .option("checkpointLocation", checkpoint)
+        .trigger(**(trigger or {"processingTime": "1 second"}))
+        .start()
+    )
+
+
 def start_copy(events: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Land the raw lines as they arrive, every stored copy kept (exactly-once file sink)."""
     return (

@@ -250,3 +250,53 @@ def test_likes_from_plain_text_lines(spark, scratch):
     ls.run_to_end(ls.start_like_counts(lines, handles, f"{scratch}/out", f"{scratch}/checkpoint", None, {"availableNow": True}))
     ls.drain(spark, f"{scratch}/out", handles)
     assert [(r["pair"], r["n"], r["total"]) for r in ls.final_counts(spark, f"{scratch}/out").collect()] == [("FM", 2, 2)]
+
+
+def test_live_lines_count_once_over_restarts_and_replays(spark, scratch):
+    import shutil
+
+    # Made-up lines; a value can hold several, with any line end.
+    values = [["al likes bea s x\r\nbea likes al s x\ral likes al s x\n", "al likes bea s x"], ["nobody likes bea s x"], ["al likes bea s x", "cy likes bea s x\n\nbad"]]
+
+    def go(base, upto):
+        os.makedirs(f"{base}/in", exist_ok=True)
+        for k, lines in enumerate(values[:upto]):
+            if not os.path.exists(f"{base}/in/{k}.parquet"):
+                pq.write_table(pa.table({"line": lines}), f"{base}/in/{k}.parquet")
+                time.sleep(1.1)
+        lines = spark.readStream.schema("line string").option("maxFilesPerTrigger", 1).parquet(f"{base}/in")
+        q = ls.start_line_counts(lines, handles(spark), f"{base}/out", f"{base}/checkpoint", ls.FileEndpoint(f"{base}/sent"), {"availableNow": True})
+        ls.run_to_end(q)
+        return {r["pair"]: r["total"] for r in ls.newest(spark, f"{base}/out").collect()}
+
+    assert go(scratch, 2) == {"MF": 2, "FM": 1, "MM": 1}
+    assert go(scratch, 3) == {"MF": 4, "FM": 1, "MM": 1}
+    sent = ls.FileEndpoint(f"{scratch}/sent")
+    report = lambda: sorted((r["seq"], r["text"]) for r in sent.read(spark).collect())
+    before = report()
+    assert (2, "Summery: FM is 1 MF is 4 MM is 1") in before and (1, "Event: MF => 2") in before
+    # The last micro-batch runs again, as after a failure before its commit.
+    commits = sorted(os.listdir(f"{scratch}/checkpoint/commits"))
+    last = max(int(x) for x in commits if x.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        shutil.move(f"{scratch}/checkpoint/commits/{name}", f"{scratch}/moved{name}")
+    assert go(scratch, 3) == {"MF": 4, "FM": 1, "MM": 1} and report() == before
+
+
+def test_sessions_and_returns_of_shuffled_files(spark, scratch):
+    minute = lambda m: T0 + dt.timedelta(minutes=m)
+    # Made-up likes in files out of order: the last one joins two sessions.
+    files = [[(1, 0, "al", "bea"), (2, 9, "al", "bea"), (3, 25, "al", "cy")], [(4, 35, "al", "al"), (5, 60, "bea", "al"), (3, 25, "al", "cy")], [(6, 17, "al", "bea"), (7, 120, "al", "bea"), (8, 120, "bea", "al")]]
+    for k, rows in enumerate(files):
+        table = {"seq_no": [r[0] for r in rows], "arrived_at": pa.array([minute(r[1]) for r in rows], pa.timestamp("us", tz="UTC")), "line": [f"{r[2]} likes {r[3]} s x" for r in rows]}
+        pq.write_table(pa.table(table), f"{scratch}/{k}.parquet")
+        time.sleep(1.1)
+        # A restart after each file.
+        source = ls.like_source(spark, scratch, name_filter="*.parquet")
+        ls.run_to_end(ls.start_sessions(source, f"{scratch}-out", f"{scratch}-check", trigger={"availableNow": True}))
+    at = lambda x: (x.astimezone(dt.timezone.utc) - T0) // dt.timedelta(minutes=1)
+    got = {(r["actor"], at(r["session_start"]), at(r["last_like"]), r["likes"]) for r in ls.newest(spark, f"{scratch}-out").collect()}
+    assert got == {("al", 0, 25, 4), ("al", 35, 35, 1), ("al", 120, 120, 1), ("bea", 60, 60, 1), ("bea", 120, 120, 1)}
+    likes = lk.distinct_events(lk.parse_likes(spark.read.parquet(*(f"{scratch}/{k}.parquet" for k in range(3)))))
+    got = {r["seq_no"]: r["returned_at"] and at(r["returned_at"]) for r in lk.returns(likes).collect()}
+    assert got == {1: 60, 2: 60, 6: 60, 3: None, 5: 120, 7: None, 8: None}

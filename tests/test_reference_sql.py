@@ -51,6 +51,10 @@ CASES = [
     (feed_jobs.stale_profiles, feed_jobs.STALE_PROFILES_SQL),
     (stream_jobs.stream_running_totals, like_jobs.STREAM_RUNNING_TOTALS_SQL),
     (stream_jobs.like_line_rejects, like_jobs.LIKE_LINE_REJECTS_SQL),
+    (stream_jobs.live_like_counts, like_jobs.LIVE_LIKE_COUNTS_SQL),
+    (stream_jobs.like_sessions, like_jobs.LIKE_SESSIONS_SQL),
+    (stream_jobs.like_returns, like_jobs.LIKE_RETURNS_SQL),
+    (like_jobs.liker_retention, like_jobs.LIKER_RETENTION_SQL),
 ]
 
 
