@@ -153,7 +153,8 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
 def _candidates(docs: DataFrame, first: DataFrame, rarity) -> DataFrame:
     """Sets that share a token of their first prefix with another: node, tokens and the prefixes of all orders.
 
-    ``first`` names the document (node) that stands for each set (same). ``alone`` counts the tokens
+    Tokens of exactly the same sets lead to the same pairs, so a hash of those sets takes the place of all
+    of them. ``first`` names the document (node) that stands for each set (same). ``alone`` counts the tokens
     that no other document has; the sketch and its outline cover the others.
     """
 
@@ -187,8 +188,10 @@ def _candidates(docs: DataFrame, first: DataFrame, rarity) -> DataFrame:
     shared = (
         docs.mapInArrow(prefixes, "token long, same long")
         .distinct()
-        .select("token", "same", (F.max("same").over(token) > F.min("same").over(token)).alias("more"))
+        .select(F.bit_xor(F.xxhash64("same")).over(token).alias("token"), "same", (F.max("same").over(token) > F.min("same").over(token)).alias("more"))
         .where("more")
+        .select("token", "same")
+        .distinct()
         .groupBy("same")
         .agg(F.collect_list("token").alias("shared"))
         .join(first, "same")
