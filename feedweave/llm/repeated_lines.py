@@ -15,6 +15,8 @@ shorter one decides.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,17 +129,19 @@ def repeated(docs: DataFrame, edits: int | tuple[tuple[int, int], ...] = EDITS)
     return lines.join(verdict, "hash").where(F.col("near").isNotNull() | (F.struct("doc_id", "pos") != F.col("first"))).select("doc_id", "pos")
 
 
-def without_repeated_lines(docs: DataFrame, edits: int | tuple[tuple[int, int], ...] = EDITS) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, edits: int | tuple[tuple[int, int], ...] = EDITS, keep: Sequence[str] = ()) -> DataFrame:
     """Per document n_lines, n_removed and ``kept``, its text without the lines that came before.
 
-    A null text stays null. Documents with a null id are left out.
+    A null text stays null. Documents with a null id are left out. Rows that are repeated whole count as one
+    document and all get its result. Other columns are ignored, but for those to keep.
     """
     docs = docs.where("doc_id IS NOT NULL")
     gone = repeated(docs, edits).groupBy("doc_id").agg(F.collect_set("pos").alias("gone"))
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda _, pos: ~F.array_contains("gone", pos))
-    return docs.select("doc_id", "text").join(gone, "doc_id", "left").select(
+    return docs.select("doc_id", "text", *keep).join(gone, "doc_id", "left").select(
         "doc_id",
+        *keep,
         F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
         F.when(F.col("gone").isNull(), 0).otherwise(F.size("gone")).cast("long").alias("n_removed"),
         F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("kept"),
