@@ -6,7 +6,7 @@ last returns where each document's tokens are packed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweave.llm.benchmark_leaks import leaks
@@ -19,18 +19,26 @@ from feedweave.session import materialize
 from feedweave.sources.tables import read_table
 
 
+def _packed_away(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns that a stage uses, and the document's others in one, so that no name can clash."""
+    return docs.select(*used, F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in used)).alias("others"))
+
+
+def _unpacked(found: DataFrame, docs: DataFrame, **new: Column) -> DataFrame:
+    """The columns of ``docs`` again, some of them new."""
+    return found.select(*(new[c].alias(c) if c in new else F.col(f"others.`{c}`") for c in docs.columns))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language; those without text or letters go. ``lang`` becomes the one found."""
-    found = identify(docs, train(docs), keep=docs.columns)
-    return found.where(F.col("lang_pred") != UNKNOWN).withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    found = identify(_packed_away(docs, "text"), train(docs), keep=["text", "others"])
+    return _unpacked(found.where(F.col("lang_pred") != UNKNOWN), docs, text=F.col("text"), lang=F.col("lang_pred"))
 
 
 def new_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without lines that came before; those with nothing left go."""
-    kept = without_repeated_lines(docs).where(F.trim(F.translate("kept", "\n\t\r", "   ")) != "")
-    others = docs.drop("text", "n_chars")
-    changed = kept.select("doc_id", F.col("kept").alias("text"), F.length("kept").cast("long").alias("n_chars"))
-    return changed.join(others, "doc_id").select(docs.columns)
+    found = without_repeated_lines(_packed_away(docs, "doc_id", "text"), keep=["others"]).where(F.col("kept").rlike(r"[^ \t\r\n]"))
+    return _unpacked(found, docs, doc_id=F.col("doc_id"), text=F.col("kept"), n_chars=F.length("kept").cast("long"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
