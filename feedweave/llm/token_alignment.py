@@ -12,8 +12,9 @@ all links fit into memory and are sent to every task.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
+from array import array
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,107 +24,129 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedweave.llm import arrays
-from feedweave.llm.tokens import TokenIds, default_tokenizer, piece_begins
+from feedweave.llm.tokens import TokenIds, default_tokenizer
 from feedweave.sources.tables import read_table
 
-#: Pieces of text whose alignment a worker remembers before it starts afresh.
-REMEMBERED = 500_000
+#: Pieces of text whose ids a worker remembers for each tokenizer before it starts afresh.
+REMEMBERED = 700_000
 #: Link counts are added up in a task whenever so many have gathered.
 _GATHERED = 1 << 21
 
 
-def shared_cuts(a: list[int], b: list[int]) -> list[tuple[int, int]]:
-    """Where tokens end together: pairs of token numbers (from 0) of the two lists of ends, in order.
+class PlainTokenIds(TokenIds):
+    """As ``TokenIds``, but the strings of special tokens are ordinary text."""
 
-    Both lists ascend and have the same last end.
-    """
-    found = []
-
-    def split(a0: int, a1: int, b0: int, b1: int) -> None:
-        """Cuts after the tokens before a0 and b0, up to the known one at a1 and b1."""
-        middle = (a0 + a1) // 2
-        for distance in range(max(a1 - middle, middle - a0 + 1) if b0 < b1 else 0):
-            for k in {middle - distance, middle + distance}:
-                if a0 <= k < a1:
-                    at = bisect_left(b, a[k], b0, b1)
-                    if at < b1 and b[at] == a[k]:
-                        split(a0, k, b0, at)
-                        split(k + 1, a1, at + 1, b1)
-                        return
-        found.append((a1, b1))
+    remembered = REMEMBERED
 
-    split(0, len(a) - 1, 0, len(b) - 1)
-    return found
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.encoding.encode_ordinary(text), np.uint32)
 
 
-class Aligner:
-    """Aligns texts piece by piece; each distinct piece is encoded and aligned once.
+class PieceIds(TokenIds):
+    """Ids of whole texts, each beginning with a space, by a SentencePiece model that puts that space there.
 
-    Needs tokenizers that never join the end of a word with the white space after it.
+    Pieces of text whose bytes the model changes have no ids.
     """
 
-    def __init__(self, first: str, second: str):
-        self.first, self.second = TokenIds(first), sentencepiece.SentencePieceProcessor(model_file=second)
-        self.sizes = self.first.sizes.tolist()
-        spelled = map(self.second.id_to_piece, range(self.second.get_piece_size()))
+    remembered = REMEMBERED
+
+    def __init__(self, path: str):
+        self.model = sentencepiece.SentencePieceProcessor(model_file=path)
+        spelled = map(self.model.id_to_piece, range(self.model.get_piece_size()))
         self.bytes = [bytes([int(x[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", x) else x.replace("▁", " ").encode() for x in spelled]
-        self.known: dict[int, tuple[bytes, bytes, int, int] | None] = {}
-
-    def _align(self, piece: str, second: list[int]) -> tuple[bytes, bytes, int, int] | None:
-        """Groups as text, links as 64-bit numbers, and both numbers of tokens; None if the bytes differ."""
-        if b"".join([self.bytes[i] for i in second]) != piece.encode():
-            return None
-        first = self.first.encoding.encode_ordinary(piece)
-        ends = []
-        for ids, size in ((first, self.sizes.__getitem__), (second, lambda i: len(self.bytes[i]))):
-            at, own = 0, []
-            for i in ids:
-                at += size(i)
-                own.append(at)
-            ends.append(own)
-        groups, links, a, b = [], [], 0, 0
-        for k, at in shared_cuts(*ends):
-            groups.append(f"{','.join(map(str, first[a : k + 1]))}|{','.join(map(str, second[b : at + 1]))}")
-            links.append(first[k] << 32 | second[at])
-            a, b = k + 1, at + 1
-        return ";".join(groups).encode(), np.array(links, np.int64).tobytes(), a, b
-
-    def align(self, texts: pa.Array) -> tuple[list, np.ndarray, np.ndarray]:
-        """The distinct pieces' alignments, which one each piece has, and at which piece each text begins.
-
-        Texts that have no tokens, or that the second tokenizer changes, have no pieces.
-        """
-        spaced = pc.binary_join_element_wise(pa.scalar(""), texts.cast(pa.string()).fill_null(""), " ")
-        data, offsets = arrays.flat(spaced)
-        begins = piece_begins(data, offsets)
-        begins = begins[data[begins] == ord(" ")]
-        ends = np.append(begins[1:], len(data))
-        keys, at, which = np.unique(arrays.span_hashes(data, begins, ends), return_index=True, return_inverse=True)
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        keys, raw = keys.tolist(), data.tobytes()
-        new = [k for k, key in enumerate(keys) if key not in self.known]
-        pieces = [raw[begins[at[k]] : ends[at[k]]].decode() for k in new]
-        # The second tokenizer puts a space before each text itself, unless it is empty.
-        for k, piece, ids in zip(new, pieces, self.second.encode([x[1:] for x in pieces], num_threads=1), strict=True):
-            self.known[keys[k]] = self._align(piece, ids or [self.second.piece_to_id("▁")])
-        found = [self.known[key] for key in keys]
-        firsts = np.searchsorted(begins, offsets)
-        bad = np.array([x is None for x in found], bool)[which]
-        keep = (arrays.per_text(bad, firsts) == 0) & (np.diff(offsets) > 1)
-        sizes = np.diff(firsts)
-        return found, which[np.repeat(keep, sizes)], np.append(0, np.cumsum(sizes * keep))
+        self.sizes = np.array([len(x) for x in self.bytes])
+        self.known: dict[int, bytes] = {}
+
+    def _learn(self, keys: list[int], pieces: list[str]) -> None:
+        space = self.model.piece_to_id("▁")
+        for key, piece, ids in zip(keys, pieces, self.model.encode([x.removeprefix(" ") for x in pieces], num_threads=1), strict=True):
+            if piece[0] != " ":
+                ids = ids[1:]  # other white space never joins the space put before it
+            elif not ids:
+                ids = [space]
+            same = b"".join([self.bytes[i] for i in ids]) == piece.encode()
+            self.known[key] = array("I", ids).tobytes() if same else b""
 
 
 @lru_cache(maxsize=2)
-def _aligner(first: str, second: str) -> Aligner:
-    return Aligner(first, second)
+def _tokenizers(first: str, second: str) -> tuple[TokenIds, TokenIds]:
+    return PlainTokenIds(first), PieceIds(second)
 
 
-def _links(found: list) -> tuple[np.ndarray, np.ndarray]:
-    """The links of all distinct pieces in a row, and where each piece's begin."""
-    raw = [x[1] if x else b"" for x in found]
-    return np.frombuffer(b"".join(raw), np.int64), np.append(0, np.cumsum([len(x) // 8 for x in raw], dtype=np.int64))
+def shared_cuts(a: np.ndarray, b: np.ndarray, a_firsts: np.ndarray, b_firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens, by number, that end together in ascending order.
+
+    ``a`` and ``b`` are the ends of all tokens of texts in a row, and the others tell at which token each
+    text begins. Both tokenizers' last tokens of a text end together. All stretches are split at once.
+    """
+    a0, a1, b0, b1 = a_firsts[:-1], a_firsts[1:] - 1, b_firsts[:-1], b_firsts[1:] - 1
+    some = a0 <= a1
+    found = [(a1[some], b1[some])]
+    tried = np.zeros(len(a0), np.int64)
+    while len(a0):
+        # A stretch without further ends on either side, or without a common one, is a group.
+        open_ = (a0 < a1) & (b0 < b1) & (tried <= a1 - a0 + 1)
+        a0, a1, b0, b1, tried = (x[open_] for x in (a0, a1, b0, b1, tried))
+        # Outwards from the middle, by turns to both sides.
+        k = (a0 + a1) // 2 + np.where(tried & 1, tried + 1, -tried) // 2
+        inside = (k >= a0) & (k < a1)
+        k = np.where(inside, k, a0)
+        at = np.searchsorted(b, a[k])
+        hit = inside & (b[at] == a[k])
+        cut, match = k[hit], at[hit]
+        found.append((cut, match))
+        a0, a1 = np.concatenate([a0[~hit], a0[hit], cut + 1]), np.concatenate([a1[~hit], cut, a1[hit]])
+        b0, b1 = np.concatenate([b0[~hit], b0[hit], match + 1]), np.concatenate([b1[~hit], match, b1[hit]])
+        tried = np.concatenate([tried[~hit] + 1, np.zeros(2 * len(cut), np.int64)])
+    return tuple(np.sort(np.concatenate(x)) for x in zip(*found, strict=True))
+
+
+class Aligned(NamedTuple):
+    """Texts in a row: ids of both tokenizers, at which each text begins, and the shared cuts.
+
+    Texts that have no tokens, or that the second tokenizer changes, have no ids.
+    """
+
+    a: np.ndarray
+    b: np.ndarray
+    a_firsts: np.ndarray
+    b_firsts: np.ndarray
+    a_cuts: np.ndarray
+    b_cuts: np.ndarray
+
+    def links(self) -> np.ndarray:
+        """Both ids at each cut as one number."""
+        return self.a[self.a_cuts].astype(np.int64) << 32 | self.b[self.b_cuts]
+
+    def groups(self) -> list[str]:
+        """Each text's groups, such as ``a1,a2|b1;a3|b2,b3``."""
+        a_begins, b_begins = (np.append(0, x + 1) for x in (self.a_cuts, self.b_cuts))
+        # Behind a group's tokens of the first tokenizer stand those of the second.
+        a_at = np.arange(len(self.a)) + np.repeat(b_begins[:-1], np.diff(a_begins))
+        b_at = np.arange(len(self.b)) + np.repeat(a_begins[1:], np.diff(b_begins))
+        ids, between = np.empty(len(self.a) + len(self.b), np.int64), np.zeros(len(self.a) + len(self.b), np.int8)
+        ids[a_at], ids[b_at] = self.a, self.b
+        begins = self.a_firsts + self.b_firsts
+        between[a_at[a_begins[:-1]]], between[b_at[b_begins[:-1]]] = 1, 2
+        between[begins[:-1][np.diff(begins) > 0]] = 3
+        marks = pa.array([",", ";", "|", ""]).take(pa.array(between))
+        data, offsets = arrays.flat(pc.binary_join_element_wise(marks, pa.array(ids).cast(pa.string()), ""))
+        raw, ends = data.tobytes(), offsets[begins].tolist()
+        return [raw[i:j].decode() for i, j in zip(ends[:-1], ends[1:], strict=True)]
+
+
+def aligned(texts: pa.Array, first: str, second: str) -> Aligned:
+    """Encode texts, with a space before each, and find where tokens end together."""
+    data, offsets = arrays.flat(pc.binary_join_element_wise("", texts.cast(pa.string()).fill_null(""), " "))
+    own = []
+    for tokenizer in _tokenizers(first, second):
+        ids, firsts = tokenizer.encode(data, offsets)
+        own.append((ids, firsts, tokenizer.sizes[ids]))
+    keep = (np.diff(offsets) > 1) & np.logical_and(*(arrays.per_text(sizes, firsts) == np.diff(offsets) for _, firsts, sizes in own))
+    if not keep.all():
+        own = [(ids[x], np.append(0, np.cumsum(np.diff(firsts) * keep)), sizes[x]) for ids, firsts, sizes in own for x in [np.repeat(keep, np.diff(firsts))]]
+    (a, a_firsts, a_sizes), (b, b_firsts, b_sizes) = own
+    return Aligned(a, b, a_firsts, b_firsts, *shared_cuts(np.cumsum(a_sizes), np.cumsum(b_sizes), a_firsts, b_firsts))
 
 
 def link_counts(docs: DataFrame, first: str, second: str) -> DataFrame:
@@ -139,16 +162,13 @@ def link_counts(docs: DataFrame, first: str, second: str) -> DataFrame:
         parts, size = [], 0
         for batch in batches:
             for part in arrays.slices(batch):
-                found, which, _ = _aligner(first, second).align(part.column("text"))
-                links, offsets = _links(found)
-                parts.append((links, np.repeat(np.bincount(which, minlength=len(found)), np.diff(offsets))))
-                size += len(links)
+                parts.append(np.unique(aligned(part.column("text"), first, second).links(), return_counts=True))
+                size += len(parts[-1][0])
                 if size > _GATHERED:
-                    parts, size = [add(parts)], 0
+                    parts = [add(parts)]
+                    size = len(parts[0][0])
         if parts:
-            links, counts = add(parts)
-            links, counts = links[counts > 0], counts[counts > 0]
-            yield pa.RecordBatch.from_arrays([pa.array(links), pa.array(counts)], ["link", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in add(parts)], ["link", "n"])
 
     counts = docs.select("text").mapInArrow(count, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
     return counts.select(F.shiftright("link", 32).cast("int").alias("a"), F.col("link").bitwiseAND(0xFFFFFFFF).cast("int").alias("b"), "n")
@@ -175,18 +195,12 @@ def align_tokens(docs: DataFrame, first: str, second: str) -> DataFrame:
         known, counts, best = table.value
         for batch in batches:
             for part in arrays.slices(batch):
-                found, which, firsts = _aligner(first, second).align(part.column("text"))
-                links, offsets = _links(found)
-                # Links of pieces that stand only in texts without tokens may be unknown; nothing uses them.
-                at = np.minimum(np.searchsorted(known, links), max(len(known) - 1, 0))
-                own = [np.array([x[k] if x else 0 for x in found], np.int64) for k in (2, 3)]
-                own.append(np.diff(offsets))
-                own += [arrays.per_text(x[at] if len(x) else np.zeros(len(at), np.int64), offsets) for x in (best, counts)]
-                n_a, n_b, n_groups, n_best, count_sum = (pa.array(arrays.per_text(x[which], firsts)) for x in own)
-                spelled = np.array([x[0] if x else b"" for x in found], object)[which]
-                groups = [b";".join(spelled[i:j]).decode() for i, j in zip(firsts[:-1], firsts[1:], strict=True)]
-                columns = [part.column("doc_id"), n_a, n_b, n_groups, n_groups, n_best, count_sum, pa.array(groups, pa.string())]
-                yield pa.RecordBatch.from_arrays(columns, names)
+                texts = aligned(part.column("text"), first, second)
+                at, firsts = np.searchsorted(known, texts.links()), np.searchsorted(texts.a_cuts, texts.a_firsts)
+                n_groups = pa.array(np.diff(firsts))
+                columns = [part.column("doc_id"), pa.array(np.diff(texts.a_firsts)), pa.array(np.diff(texts.b_firsts)), n_groups, n_groups]
+                columns += [pa.array(arrays.per_text(x[at], firsts)) for x in (best, counts)]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(texts.groups(), pa.string())], names)
 
     schema = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, schema)

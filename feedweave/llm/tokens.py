@@ -80,6 +80,8 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = LIMIT) -> DataFra
 class TokenIds:
     """Ids of whole texts by a byte-level byte-pair tokenizer file, special tokens in a text included."""
 
+    remembered = REMEMBERED
+
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
@@ -115,7 +117,7 @@ class TokenIds:
         begins = piece_begins(data, offsets)
         ends = np.append(begins[1:], len(data))
         distinct, at, which = np.unique(arrays.span_hashes(data, begins, ends), return_index=True, return_inverse=True)
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > self.remembered:
             self.known.clear()
         keys = distinct.tolist()
         new = [k for k, key in enumerate(keys) if key not in self.known]

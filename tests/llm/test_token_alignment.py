@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -82,6 +83,14 @@ def test_no_documents(spark):
 @pytest.mark.parametrize("seed", range(30))
 def test_shared_cuts(seed):
     rng = random.Random(seed)
-    size = rng.randint(1, 80)
-    a, b = (sorted({*rng.sample(range(1, size + 1), rng.randint(0, size)), size}) for _ in range(2))
-    assert shared_cuts(a, b) == [(a.index(x), b.index(x)) for x in sorted(set(a) & set(b))]
+    ends, firsts, want, before = [[], []], [[0], [0]], [], 0
+    for _ in range(rng.randint(0, 5)):
+        size = rng.randint(0, 80)
+        own = [sorted({*rng.sample(range(1, size + 1), rng.randint(0, size)), size} - {0}) for _ in range(2)]
+        want += [(len(ends[0]) + own[0].index(x), len(ends[1]) + own[1].index(x)) for x in sorted(set(own[0]) & set(own[1]))]
+        for k in range(2):
+            ends[k] += [before + x for x in own[k]]
+            firsts[k].append(len(ends[k]))
+        before += size
+    found = shared_cuts(*(np.array(x, np.int64) for x in (*ends, *firsts)))
+    assert list(zip(*(x.tolist() for x in found), strict=True)) == want
