@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from feedweave.functions.text import LIKE_LINE
 from feedweave.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast
-from feedweave.operators.ordering import running_sums
 
 
 def distinct_events(log: DataFrame) -> DataFrame:
@@ -95,86 +94,54 @@ def per_window(pairs: DataFrame, duration: str = "1 minute") -> DataFrame:
     )
 
 
-def gender_pairs(handles: DataFrame, limit: int = 64) -> list[str]:
-    """Every possible pair of known genders, sorted: the few columns of a per-second row.
+def per_second(pairs_df: DataFrame) -> DataFrame:
+    """``batch_start, pair, n``: likes per arrival second and pair."""
+    second = F.date_trunc("second", "arrived_at")
+    return pairs_df.groupBy(second.alias("batch_start"), "pair").agg(F.count(F.lit(1)).alias("n"))
 
-    Collects the distinct gender values of the lookup (metadata, bounded).
-    """
-    genders = [r["gender"] for r in handles.where(F.col("gender").isNotNull()).select("gender").distinct().limit(limit + 1).collect()]
-    if len(genders) > limit:
-        raise ValueError(f"more than {limit} distinct genders in the lookup")
-    return sorted(a + b for a in genders for b in genders)
 
+def with_totals(counts: DataFrame) -> DataFrame:
+    """Add ``total`` to per-second counts: the pair's likes up to and including each second.
 
-def per_second_wide(pairs_df: DataFrame, pairs: list[str]) -> DataFrame:
-    """One row per arrival second with likes: ``batch_start`` and ``c_<i>`` for ``pairs[i]``."""
-    return pairs_df.groupBy(F.date_trunc("second", "arrived_at").alias("batch_start")).agg(
-        *[F.count_if(F.col("pair") == F.lit(p)).alias(f"c_{i}") for i, p in enumerate(pairs)]
-    )
+    Sums run within an hour and start from the pair's total before it, so no task
+    gets all seconds of a pair. Rows without ``batch_start`` come first.
+    """
+    hour = F.coalesce(F.floor(F.unix_seconds("batch_start") / 3600), F.lit(0))
+    timed = counts.withColumn("_hour", hour)
+    before = Window.partitionBy("pair").orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = timed.groupBy("pair", "_hour").agg(F.sum("n").alias("_in_hour"))
+    openings = hours.select("pair", "_hour", F.coalesce(F.sum("_in_hour").over(before), F.lit(0)).alias("_before"))
+    upto = Window.partitionBy("pair", "_hour").orderBy("batch_start").rowsBetween(Window.unboundedPreceding, 0)
+    total = (F.col("_before") + F.sum("n").over(upto)).cast("long")
+    return timed.join(openings, ["pair", "_hour"]).select("batch_start", "pair", "n", total.alias("total"))
 
 
-def with_totals(wide: DataFrame, pairs: list[str], previous: dict[str, int] | None = None) -> DataFrame:
-    """Add ``t_<i>``: total of ``pairs[i]`` up to and including each second.
+def with_silent_pairs(counts: DataFrame) -> DataFrame:
+    """Per-second counts with a row of 0 for each pair that has no like in a second.
 
-    ``previous`` holds totals from before the first second. The running sums
-    are distributed (see ``ordering.running_sums``) over one row per second.
+    Collects the distinct pairs; every summary line of the report lists them all.
     """
-    previous = previous or {}
-    cols = [f"c_{i}" for i in range(len(pairs))]
-    summed = running_sums(wide, ["batch_start"], cols, prefix="r_")
-    return summed.select(
-        "batch_start",
-        *cols,
-        *[(F.col(f"r_c_{i}") + F.lit(previous.get(p, 0))).cast("long").alias(f"t_{i}") for i, p in enumerate(pairs)],
-    )
-
-
-def counts_with_totals(totals: DataFrame, pairs: list[str]) -> DataFrame:
-    """``batch_start, pair, n, total`` for every pair with likes in a second."""
-    entries = F.array(
-        *[F.struct(F.lit(p).alias("pair"), F.col(f"c_{i}").cast("long").alias("n"), F.col(f"t_{i}").alias("total")) for i, p in enumerate(pairs)]
-    )
-    return totals.select("batch_start", F.inline(entries)).where(F.col("n") > 0)
+    pairs = [r["pair"] for r in counts.select("pair").distinct().collect()]
+    by_pair = F.map_from_entries(F.collect_list(F.struct("pair", "n")))
+    seconds = counts.groupBy("batch_start").agg(by_pair.alias("by_pair"))
+    every = seconds.select("batch_start", "by_pair", F.explode(F.lit(pairs).cast("array<string>")).alias("pair"))
+    return every.select("batch_start", "pair", F.coalesce(F.col("by_pair")[F.col("pair")], F.lit(0)).alias("n"))
 
 
-def report_lines(totals: DataFrame, pairs: list[str]) -> DataFrame:
+def report_lines(totals: DataFrame) -> DataFrame:
     """The text report: per second and pair, 'Event: ...', 'Summery: ...' and a blank line.
 
-    ``pairs`` is sorted (as ``gender_pairs`` returns it), so pairs come in
-    ascending order; the summary lists every pair with a total so far as
-    'pair is total'. ``seq`` numbers the lines of one second from 1. Built
-    from the second's own row with plain column expressions (no lambdas), so
-    it needs no join or shuffle and stays in generated code.
+    ``totals`` holds ``batch_start, pair, n, total`` for every pair of a second, those
+    without likes in it included (see ``with_silent_pairs``). Pairs come in ascending order; the
+    summary lists every pair with a total so far. ``seq`` numbers the lines of one second from 1.
     """
-    summary = F.concat(
-        F.lit("Summery: "),
-        F.concat_ws(" ", *[F.when(F.col(f"t_{i}") > 0, F.concat(F.lit(f"{p} is "), F.col(f"t_{i}").cast("string"))) for i, p in enumerate(pairs)]),
-    )
-    none = F.array().cast("array<string>")
-    blocks = [
-        F.when(
-            F.col(f"c_{i}") > 0,
-            F.array(F.concat(F.lit(f"Event: {p} => "), F.col(f"c_{i}").cast("string")), F.col("_summary"), F.lit("")),
-        ).otherwise(none)
-        for i, p in enumerate(pairs)
-    ]
-    return (
-        totals.withColumn("_summary", summary)
-        .select("batch_start", F.posexplode(F.concat(*blocks)).alias("_k", "text"))
-        .select("batch_start", (F.col("_k") + 1).cast("int").alias("seq"), "text")
-    )
-
-
-def report_of_pairs(totals: DataFrame) -> DataFrame:
-    """The text report of one batch from its few rows of ``pair, n, total``; it has no ``batch_start``."""
-    row = F.struct("pair", "n", "total")
-    pairs = totals.agg(F.array_sort(F.collect_list(row)).alias("pairs"))
+    seconds = totals.where("total > 0").groupBy("batch_start").agg(F.array_sort(F.collect_list(F.struct("pair", "n", "total"))).alias("pairs"))
     text = lambda x: F.concat(x["pair"], F.lit(" is "), x["total"].cast("string"))
     summary = F.concat(F.lit("Summery: "), F.array_join(F.transform("pairs", text), " "))
     event = lambda x: F.concat(F.lit("Event: "), x["pair"], F.lit(" => "), x["n"].cast("string"))
     block = F.flatten(F.transform(F.filter("pairs", lambda x: x["n"] > 0), lambda x: F.array(event(x), F.col("summary"), F.lit(""))))
-    lines = pairs.withColumn("summary", summary).select(F.posexplode(block).alias("at", "text"))
-    return lines.select(F.lit(None).cast("timestamp").alias("batch_start"), (F.col("at") + 1).cast("int").alias("seq"), "text")
+    lines = seconds.withColumn("summary", summary).select("batch_start", F.posexplode(block).alias("at", "text"))
+    return lines.select("batch_start", (F.col("at") + 1).cast("int").alias("seq"), "text")
 
 
 def top_owners(likes: DataFrame, k: int = 10) -> DataFrame:

@@ -101,10 +101,8 @@ def liker_retention(spark: SparkSession, folder: str) -> DataFrame:
 def batch_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per-second pair counts with running totals, computed in one batch."""
     handles = read_table(spark, folder, "handle_profiles")
-    pairs = lk.gender_pairs(handles)
     likes = lk.enrich(_likes(spark, folder, ["arrived_at", "actor", "owner"]), lk.gender_lookup(handles))
-    totals = lk.with_totals(lk.per_second_wide(likes, pairs), pairs)
-    return lk.counts_with_totals(totals, pairs)
+    return lk.with_totals(lk.per_second(likes))
 
 
 # Reference SQL (DuckDB) ------------------------------------------------------------------

@@ -26,35 +26,37 @@ def _handles(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "handle_profiles")
 
 
-def run_pair_counts(spark: SparkSession, folder: str) -> tuple[str, ls.FileEndpoint]:
+def run_pair_counts(spark: SparkSession, folder: str) -> str:
     base = run_dir(spark, "like_stream")
-    endpoint = ls.FileEndpoint(f"{base}/endpoint")
-    q = ls.start_like_counts(
-        _source(spark, folder), _handles(spark, folder), f"{base}/out", f"{base}/checkpoint", endpoint, UNTIL_CONSUMED
-    )
-    ls.run_to_end(q)
-    ls.drain(spark, f"{base}/out", _handles(spark, folder), endpoint)
-    return f"{base}/out", endpoint
+    ls.run_to_end(ls.start_like_counts(
+        _source(spark, folder), _handles(spark, folder), f"{base}/out", f"{base}/checkpoint", trigger=UNTIL_CONSUMED
+    ))
+    return f"{base}/out"
+
+
+def _send(spark: SparkSession, out: str) -> ls.FileEndpoint:
+    endpoint = ls.FileEndpoint(f"{out}/endpoint")
+    ls.send_reports(spark, out, endpoint)
+    return endpoint
 
 
 def like_stream_job(spark: SparkSession, folder: str) -> DataFrame:
-    out, _ = run_pair_counts(spark, folder)
+    """Per-second pair counts with running totals; the reports are sent as well."""
+    out = run_pair_counts(spark, folder)
+    _send(spark, out)
     return ls.final_counts(spark, out)
 
 
 def stream_batch_counts(spark: SparkSession, folder: str) -> DataFrame:
-    out, _ = run_pair_counts(spark, folder)
-    return ls.final_counts(spark, out).select("batch_start", "pair", "n")
+    return ls.final_counts(spark, run_pair_counts(spark, folder)).select("batch_start", "pair", "n")
 
 
 def stream_report(spark: SparkSession, folder: str) -> DataFrame:
-    out, _ = run_pair_counts(spark, folder)
-    return ls.final_reports(spark, out)
+    return ls.final_reports(spark, run_pair_counts(spark, folder))
 
 
 def stream_report_sink(spark: SparkSession, folder: str) -> DataFrame:
-    _, endpoint = run_pair_counts(spark, folder)
-    return endpoint.read(spark)
+    return _send(spark, run_pair_counts(spark, folder)).read(spark)
 
 
 def stream_running_totals(spark: SparkSession, folder: str) -> DataFrame:

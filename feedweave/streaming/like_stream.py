@@ -6,18 +6,16 @@ in the stream's state and no like is too late to count; a long-running stream
 keeps that state on disk with the RocksDB provider. Batches are
 arrival seconds: ``batch_start`` is ``arrived_at`` truncated to the second.
 
-``start_like_counts`` processes each micro-batch in ``foreachBatch``:
-
-* per-second pair counts of the micro-batch;
-* running totals: the totals of the last committed micro-batch plus the
-  running sums within this one (distributed, one row per second);
-* the text report of each second, handed to an endpoint.
-
-Every output of micro-batch ``b`` is written to a folder named by ``b`` and
-overwritten when ``b`` is replayed, and totals of ``b`` are derived only
-from micro-batches before ``b``. A restart from the checkpoint therefore
-counts no like twice and loses none, and a replayed batch resends the same
-report lines (at-least-once delivery, identical content).
+``start_like_counts`` writes the per-second pair counts of each micro-batch to a
+folder named by the micro-batch, which a replay overwrites. Nothing else is
+read or written, so a restart counts no like twice and loses none, and a micro-batch
+costs the same however long the stream has run. Totals and reports are derived
+from all counts (``final_counts``, ``final_reports``).
+
+A second is reported once, when it can no longer change. Landed files may hold
+lines of any age, so their reports are sent after the last one (``send_reports``).
+A live stream is given an endpoint and reports each second as soon as a later one
+begins; a like that comes behind counts in the second then open.
 """
 
 from __future__ import annotations
@@ -146,107 +144,37 @@ class ConnectionEndpoint:
 # The pair-count job ------------------------------------------------------------------------
 
 
-def _latest(spark: SparkSession, path: str, before: int) -> DataFrame | None:
-    """Rows of the newest version below ``before`` of a versioned state folder, or None."""
-    try:
-        state = spark.read.parquet(path)
-    except Exception as err:  # nothing committed yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None
-        raise
-    last = state.where(F.col("version") < before).agg(F.max("version")).first()[0]
-    if last is None:
-        return None
-    return state.where(F.col("version") == last).drop("version")
+def _send_closed(spark: SparkSession, likes: DataFrame, batch_id: int, out: str, endpoint: FileEndpoint | ConnectionEndpoint) -> DataFrame:
+    """Report the seconds that a live micro-batch closes; returns its counts as they are reported.
 
-
-def _previous_totals(spark: SparkSession, out: str, version: int) -> dict[str, int]:
-    rows = _latest(spark, f"{out}/totals", version)
-    return {} if rows is None else {r["pair"]: r["total"] for r in rows.collect()}
-
-
-def _emit(
-    spark: SparkSession,
-    final: DataFrame,
-    pairs: list[str],
-    previous: dict[str, int],
-    out: str,
-    version: int,
-    endpoint,
-) -> None:
-    """Totals, counts rows and report lines of finished seconds, then the new totals."""
-    totals = materialize(lk.with_totals(final, pairs, previous), "batch_totals")
-    lk.counts_with_totals(totals, pairs).write.mode("overwrite").parquet(f"{out}/counts/version={version}")
-    lk.report_lines(totals, pairs).write.mode("overwrite").parquet(f"{out}/reports/version={version}")
-    if endpoint is not None:
-        endpoint.deliver(spark.read.parquet(f"{out}/reports/version={version}"), version)
-    added = totals.agg(*[F.sum(f"c_{i}").alias(f"c_{i}") for i in range(len(pairs))]).first()
-    new = {p: previous.get(p, 0) + (added[f"c_{i}"] or 0) for i, p in enumerate(pairs)}
-    new = {p: t for p, t in new.items() if t > 0}
-    spark.createDataFrame(sorted(new.items()), "pair string, total bigint").write.mode("overwrite").parquet(
-        f"{out}/totals/version={version}"
-    )
+    The state of a micro-batch is one row per pair for the open second, and one without
+    ``batch_start`` for all seconds before it. Only the state of the micro-batch before is read.
+    """
+    counts = lk.per_second(likes)
+    if batch_id:
+        state = spark.read.parquet(f"{out}/open/batch_id={batch_id - 1}")
+    else:
+        state = spark.createDataFrame([], "batch_start timestamp, pair string, n long")
+    still_open = F.lit(state.agg(F.max("batch_start")).first()[0]).cast("timestamp")
+    # greatest() passes over a null: the first likes open their own second.
+    counts = counts.groupBy(F.greatest("batch_start", still_open).alias("batch_start"), "pair").agg(F.sum("n").alias("n"))
+    known = materialize(state.unionByName(counts).groupBy("batch_start", "pair").agg(F.sum("n").alias("n")), "live_seconds")
+    newest = F.lit(known.agg(F.max("batch_start")).first()[0]).cast("timestamp")
+    second = F.when(F.col("batch_start") == newest, newest)
+    known.groupBy(second.alias("batch_start"), "pair").agg(F.sum("n").alias("n")).coalesce(1).write.mode("overwrite").parquet(f"{out}/open/batch_id={batch_id}")
+    closed = known.where(F.col("batch_start").isNull() | (F.col("batch_start") < newest))
+    totals = lk.with_totals(lk.with_silent_pairs(closed)).where(F.col("batch_start").isNotNull())
+    endpoint.deliver(lk.report_lines(totals), batch_id)
+    return counts
 
 
 def process_batch(
-    batch: DataFrame,
-    batch_id: int,
-    lookup: DataFrame,
-    pairs: list[str],
-    out: str,
-    endpoint: FileEndpoint | ConnectionEndpoint | None = None,
+    batch: DataFrame, batch_id: int, lookup: DataFrame, out: str, endpoint: FileEndpoint | ConnectionEndpoint | None = None
 ) -> None:
-    """Counts, totals and report of the seconds a micro-batch of parsed likes finishes.
-
-    The newest second of a micro-batch may continue in the next one, so its
-    counts are carried in a small ``pending`` table (one row) and merged into
-    the next micro-batch; a second is reported once, when a later second has
-    arrived. State versions are ``2 * batch_id`` so ``drain`` can add one in between.
-    """
-    spark = batch.sparkSession
-    if batch.isEmpty():
-        return
-    version = 2 * batch_id
-    previous = _previous_totals(spark, out, version)
-    carried = _pending(spark, out, version)
-    wide = lk.per_second_wide(lk.enrich(batch, lookup), pairs)
-    if carried is not None:
-        wide = wide.unionByName(carried).groupBy("batch_start").agg(*[F.sum(f"c_{i}").alias(f"c_{i}") for i in range(len(pairs))])
-    wide = materialize(wide, "batch_seconds")
-    newest = wide.agg(F.max("batch_start")).first()[0]
-    if newest is None:
-        return  # nothing counted and nothing carried: the committed state stays current
-    wide.where(F.col("batch_start") == F.lit(newest)).write.mode("overwrite").parquet(f"{out}/pending/version={version}")
-    _emit(spark, wide.where(F.col("batch_start") < F.lit(newest)), pairs, previous, out, version, endpoint)
-
-
-def _pending(spark: SparkSession, out: str, version: int) -> DataFrame | None:
-    """The carried second of the newest state version below ``version`` (None if none)."""
-    rows = _latest(spark, f"{out}/pending", version)
-    return None if rows is None else rows.where(F.col("batch_start").isNotNull())
-
-
-def drain(spark: SparkSession, out: str, handles: DataFrame, endpoint: FileEndpoint | ConnectionEndpoint | None = None) -> None:
-    """Report the carried second once the input has ended (a finished replay).
-
-    Writes the odd version after the last micro-batch, so a stream started
-    again later continues from the drained state and reports nothing twice.
-    """
-    pending = _pending(spark, out, 1 << 62)
-    if pending is None:
-        return
-    last = spark.read.parquet(f"{out}/pending").agg(F.max("version")).first()[0]
-    if last % 2 == 1:
-        return
-    version = last + 1
-    pairs = lk.gender_pairs(handles)
-    previous = _previous_totals(spark, out, version)
-    pending = materialize(pending, "drained_second")
-    # An empty Parquet folder is not seen as a version, so "nothing carried"
-    # is written as one row without a second.
-    nothing = spark.createDataFrame([(None, *([0] * len(pairs)))], pending.schema)
-    nothing.write.mode("overwrite").parquet(f"{out}/pending/version={version}")
-    _emit(spark, pending, pairs, previous, out, version, endpoint)
+    """Write the per-second pair counts of a micro-batch of parsed likes; report closed seconds to ``endpoint``."""
+    likes = lk.enrich(batch, lookup)
+    counts = lk.per_second(likes) if endpoint is None else _send_closed(batch.sparkSession, likes, batch_id, out, endpoint)
+    counts.write.mode("overwrite").parquet(f"{out}/counts/batch_id={batch_id}")
 
 
 def start_like_counts(
@@ -257,33 +185,43 @@ def start_like_counts(
     endpoint: FileEndpoint | ConnectionEndpoint | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
-    """Start the pair-count stream; ``trigger`` defaults to one-second processing-time batches."""
+    """Start the pair-count stream; ``trigger`` defaults to one-second processing-time batches.
+
+    Give an ``endpoint`` for live input only; after a replay of landed files, call ``send_reports``.
+    """
     lookup = lk.gender_lookup(handles)
-    pairs = lk.gender_pairs(handles)
     trigger = trigger or {"processingTime": "1 second"}
     return (
         unique_likes(events)
-        .writeStream.foreachBatch(lambda df, b: process_batch(df, b, lookup, pairs, out, endpoint))
+        .writeStream.foreachBatch(lambda df, b: process_batch(df, b, lookup, out, endpoint))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )
 
 
-def final_counts(spark: SparkSession, out: str) -> DataFrame:
-    """``batch_start, pair, n, total`` over all committed micro-batches.
+def _seconds(spark: SparkSession, out: str) -> DataFrame:
+    """``batch_start, pair, n`` over all micro-batches; a second may have parts in several."""
+    parts = spark.read.schema("batch_start timestamp, pair string, n long").parquet(f"{out}/counts")
+    return parts.groupBy("batch_start", "pair").agg(F.sum("n").cast("long").alias("n"))
 
-    A late line for a second already reported arrives as a further part, which
-    is summed here. Totals follow the time of the seconds, not the order in which
-    they were counted; a pair has at most one row per second to run over.
-    """
-    so_far = Window.partitionBy("pair").orderBy("batch_start").rowsBetween(Window.unboundedPreceding, 0)
-    seconds = spark.read.parquet(f"{out}/counts").groupBy("batch_start", "pair").agg(F.sum("n").cast("long").alias("n"))
-    return seconds.withColumn("total", F.sum("n").over(so_far))
+
+def final_counts(spark: SparkSession, out: str) -> DataFrame:
+    """``batch_start, pair, n, total`` over all micro-batches; totals follow the time of the seconds."""
+    return lk.with_totals(_seconds(spark, out))
 
 
 def final_reports(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(f"{out}/reports").select("batch_start", "seq", "text")
+    """``batch_start, seq, text``: the report of every second counted so far."""
+    return lk.report_lines(lk.with_totals(lk.with_silent_pairs(_seconds(spark, out))))
+
+
+def send_reports(spark: SparkSession, out: str, endpoint: FileEndpoint | ConnectionEndpoint) -> None:
+    """Send the report of every second once the landed files have all been counted.
+
+    Sending again gives the same lines, whatever restarts and replays came before.
+    """
+    endpoint.deliver(final_reports(spark, out), 0)
 
 
 # Spark-state running totals, rejects and windows ---------------------------------------------
@@ -404,7 +342,8 @@ def count_lines(batch: DataFrame, batch_id: int, lookup: DataFrame, out: str, en
     totals = counts.join(before, "pair", "full").select("pair", n.alias("n"), (n + F.coalesce("before", F.lit(0))).alias("total"))
     totals.coalesce(1).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
     if endpoint is not None:
-        endpoint.deliver(lk.report_of_pairs(spark.read.parquet(f"{out}/batch_id={batch_id}")), batch_id)
+        written = spark.read.parquet(f"{out}/batch_id={batch_id}")
+        endpoint.deliver(lk.report_lines(written.withColumn("batch_start", F.lit(None).cast("timestamp"))), batch_id)
 
 
 def start_line_counts(

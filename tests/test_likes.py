@@ -63,11 +63,10 @@ def run(spark, landing, base):
         handles(spark),
         f"{base}/out",
         f"{base}/checkpoint",
-        ls.FileEndpoint(f"{base}/endpoint"),
-        {"availableNow": True},
+        trigger={"availableNow": True},
     )
     ls.run_to_end(q)
-    ls.drain(spark, f"{base}/out", handles(spark), ls.FileEndpoint(f"{base}/endpoint"))
+    ls.send_reports(spark, f"{base}/out", ls.FileEndpoint(f"{base}/endpoint"))
 
 
 def test_stream_counts_survive_restart_and_replay(spark, scratch):
@@ -232,15 +231,76 @@ def test_second_split_across_micro_batches_is_reported_once(spark, scratch):
 
 
 def test_late_likes_count_over_many_micro_batches(spark, data_dir, scratch):
-    """The log in arrival disorder, cut into files of one micro-batch each, counts like one batch job."""
+    """The log in arrival disorder, cut into files of one micro-batch each, counts and reports like one batch job."""
     folder = f"{data_dir}/odd"
     log = spark.read.parquet(f"{folder}/like_log.parquet")
-    log.repartitionByRange(4, "seq_no").write.parquet(f"{scratch}/log")
+    log.repartition(4, "line").write.parquet(f"{scratch}/log")
     handles = spark.read.parquet(f"{folder}/handle_profiles.parquet")
-    source = ls.like_source(spark, f"{scratch}/log", max_files_per_trigger=1)
-    ls.run_to_end(ls.start_like_counts(source, handles, f"{scratch}/out", f"{scratch}/checkpoint", None, {"availableNow": True}))
-    ls.drain(spark, f"{scratch}/out", handles)
-    assert sorted(map(tuple, ls.final_counts(spark, f"{scratch}/out").collect())) == sorted(map(tuple, batch_counts(spark, folder).collect()))
+    files = sorted(f for f in os.listdir(f"{scratch}/log") if f.endswith(".parquet"))
+    os.makedirs(f"{scratch}/landing")
+    for some in (files[2:], files[:2]):  # a restart in between
+        for name in some:
+            os.link(f"{scratch}/log/{name}", f"{scratch}/landing/{name}")
+        source = ls.like_source(spark, f"{scratch}/landing", max_files_per_trigger=1)
+        ls.run_to_end(ls.start_like_counts(source, handles, f"{scratch}/out", f"{scratch}/checkpoint", None, {"availableNow": True}))
+    expected = batch_counts(spark, folder).collect()
+    assert sorted(map(tuple, ls.final_counts(spark, f"{scratch}/out").collect())) == sorted(map(tuple, expected))
+    ls.send_reports(spark, f"{scratch}/out", ls.FileEndpoint(f"{scratch}/sent"))
+    reports = sorted(map(tuple, ls.FileEndpoint(f"{scratch}/sent").read(spark).collect()))
+    assert reports == expected_reports(expected)
+
+
+def expected_reports(counts):
+    """The report lines of ``batch_start, pair, n, total`` rows, second by second."""
+    lines, so_far, seconds = [], {}, {}
+    for r in counts:
+        seconds.setdefault(r["batch_start"], []).append((r["pair"], r["n"], r["total"]))
+    for second, rows in sorted(seconds.items()):
+        so_far.update({pair: total for pair, _, total in rows})
+        summary = "Summery: " + " ".join(f"{p} is {t}" for p, t in sorted(so_far.items()))
+        texts = [t for pair, n, _ in sorted(rows) for t in (f"Event: {pair} => {n}", summary, "")]
+        lines += [(second, k, t) for k, t in enumerate(texts, 1)]
+    return lines
+
+
+def test_live_seconds_are_reported_once_when_they_close(spark, scratch):
+    at = lambda s: T0 + dt.timedelta(seconds=s)
+    lookup = lk.gender_lookup(handles(spark))
+    endpoint = ls.FileEndpoint(f"{scratch}/sent")
+    # Made-up micro-batches: second 1 goes on in the next one, nothing comes in the third, and a like of second 0 is late.
+    batches = [[(0, "al", "bea"), (1, "bea", "al")], [(1, "al", "bea"), (0, "al", "al"), (3, "al", "bea")], [], [(7, "bea", "al")]]
+
+    def process(k):
+        rows = [(n, at(s), actor, owner, "x") for n, (s, actor, owner) in enumerate(batches[k])]
+        likes = spark.createDataFrame(rows, "seq_no long, arrived_at timestamp, actor string, owner string, item string")
+        ls.process_batch(likes, k, lookup, f"{scratch}/out", endpoint)
+
+    sent = lambda: sorted((int((r["batch_start"].replace(tzinfo=dt.timezone.utc) - T0).total_seconds()), r["seq"], r["text"]) for r in endpoint.read(spark).collect())
+    process(0)
+    assert sent() == [(0, 1, "Event: MF => 1"), (0, 2, "Summery: MF is 1"), (0, 3, "")]
+    for k in (1, 2, 3):
+        process(k)
+    first = sent()
+    assert [t for s, _, t in first if s == 1 and t] == [
+        "Event: FM => 1", "Summery: FM is 1 MF is 2 MM is 1", "Event: MF => 1", "Summery: FM is 1 MF is 2 MM is 1",
+        "Event: MM => 1", "Summery: FM is 1 MF is 2 MM is 1",
+    ]
+    assert [t for s, _, t in first if s == 3] == ["Event: MF => 1", "Summery: FM is 1 MF is 3 MM is 1", ""]
+    assert {s for s, _, _ in first} == {0, 1, 3}
+    for k in (2, 3):  # a replay
+        process(k)
+    assert sent() == first
+    assert sum(r["n"] for r in ls.final_counts(spark, f"{scratch}/out").collect()) == 6
+
+
+def test_any_number_of_genders(spark):
+    # Made-up genders: 70 values, each liking the next one in the same second.
+    people = spark.createDataFrame([(f"u{k}", f"g{k:02}") for k in range(70)], "handle string, gender string")
+    likes = spark.createDataFrame([(k, T0, f"u{k}", f"u{(k + 1) % 70}") for k in range(70)], "seq_no long, arrived_at timestamp, actor string, owner string")
+    counts = lk.per_second(lk.enrich(likes, lk.gender_lookup(people)))
+    totals = lk.with_totals(counts)
+    assert sorted(map(tuple, lk.report_lines(lk.with_totals(lk.with_silent_pairs(counts))).collect())) == expected_reports(totals.collect())
+    assert totals.count() == 70
 
 
 def test_likes_from_plain_text_lines(spark, scratch):
@@ -248,7 +308,6 @@ def test_likes_from_plain_text_lines(spark, scratch):
     handles = spark.createDataFrame([("ann", "F", 30), ("bob", "M", 31)], "handle string, gender string, age int")
     lines = ls.line_stream(spark, "text", path=f"{scratch}/in")
     ls.run_to_end(ls.start_like_counts(lines, handles, f"{scratch}/out", f"{scratch}/checkpoint", None, {"availableNow": True}))
-    ls.drain(spark, f"{scratch}/out", handles)
     assert [(r["pair"], r["n"], r["total"]) for r in ls.final_counts(spark, f"{scratch}/out").collect()] == [("FM", 2, 2)]
 
 
