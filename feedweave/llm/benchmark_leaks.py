@@ -14,8 +14,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedweave.llm import arrays
+from feedweave.session import materialize
 from feedweave.sources.tables import read_table
 
 #: Words of the shortest passages; each begins half a passage after the one before.
@@ -26,7 +28,7 @@ RETRIEVE = 0.5
 OVERLAP = 0.7
 #: The fewest words of a question or an answer; shorter items are judged as a whole.
 PART = 8
-#: Items in one index; more are searched index by index.
+#: Items in one index; more are searched index by index, with the word weights of all items.
 INDEX_ITEMS = 20_000
 BLOCK = 32
 SLOTS = 1 << 20
@@ -49,8 +51,8 @@ class Index(NamedTuple):
     parts: list[tuple[np.ndarray, np.ndarray]]  # 3-word runs of question and answer
 
 
-def _words(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    data, offsets = arrays.flat(pa.array(texts, pa.string()))
+def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    data, offsets = arrays.flat(texts)
     data = arrays.LOWER[data]
     begins, ends, firsts = arrays.words(data, offsets)
     return arrays.span_hashes(data, begins, ends), firsts, data, ends
@@ -68,19 +70,41 @@ def _runs(hashes: np.ndarray) -> np.ndarray:
     return np.unique(arrays.ngrams(hashes, np.array([0, len(hashes)]), size)[0]) if size else np.zeros(0, np.uint64)
 
 
-def build(rows: list[tuple[int, str | None]]) -> list[Index]:
-    """Indexes of (item_id, text), one for each passage length that the items need, with common word weights.
+class Weights(NamedTuple):
+    """What BM25 needs to know of the whole benchmark."""
 
-    Items without a word have no postings, since no passage can hold them.
-    """
-    hashes, firsts, data, ends = _words([t for _, t in rows])
+    n_items: int
+    mean_words: float
+    terms: np.ndarray  # word hashes, sorted; at least those of the items to index
+    counts: np.ndarray  # items that hold each
+
+
+def item_words(items: DataFrame) -> DataFrame:
+    """``item_id, n_words, terms``: the distinct word hashes of every item with a word."""
+
+    def split(batches):
+        for batch in batches:
+            for part in arrays.slices(batch):
+                hashes, firsts, _, _ = _words(part.column("text"))
+                terms = [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(firsts[:-1], firsts[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("item_id"), pa.array(np.diff(firsts)), pa.array(terms, pa.list_(pa.int64()))], ["item_id", "n_words", "terms"]
+                )
+
+    return items.select("item_id", "text").mapInArrow(split, "item_id long, n_words long, terms array<long>").where("n_words > 0")
+
+
+def build(rows: list[tuple[int, str]], weights: Weights) -> list[Index]:
+    """Indexes of (item_id, text), one for each passage length that the items need."""
+    hashes, firsts, data, ends = _words(pa.array([t for _, t in rows], pa.string()))
     sizes = np.diff(firsts)
     owner = np.repeat(np.arange(len(rows)), sizes)
     terms, term = np.unique(hashes, return_inverse=True)
     pairs, counts = np.unique(term * len(rows) + owner, return_counts=True)
     term, item = pairs // len(rows), pairs % len(rows)
-    weight = np.log(1 + (len(rows) + 0.5) / (np.bincount(term, minlength=len(terms)) + 0.5))
-    norm = K1 * (1 - B + B * sizes / max(sizes.mean(), 1))
+    holders = weights.counts[np.searchsorted(weights.terms, terms)]
+    weight = np.log(1 + (weights.n_items + 0.5) / (holders + 0.5))
+    norm = K1 * (1 - B + B * sizes / weights.mean_words)
     impacts = weight[term] * counts * (K1 + 1) / (counts + norm[item])
     impacts /= np.bincount(item, impacts, len(rows))[item]
     parts = []
@@ -180,21 +204,30 @@ def _held(hashes: np.ndarray, firsts: np.ndarray, index: Index) -> list[tuple]:
     return [(d, int(index.ids[i]), *row) for (d, i), row in best.items()]
 
 
-def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def leaks(docs: DataFrame, benchmark: DataFrame, index_items: int = INDEX_ITEMS) -> DataFrame:
     """One row per document and leaked item, with its best passage: word range, score and overlaps.
 
-    Words are compared with A-Z lower-cased. Null and empty texts on either side match nothing.
+    Words are compared with A-Z lower-cased. Null and empty texts on either side match nothing. The
+    corpus is read once for each ``index_items`` items; their number changes no result.
     """
     spark = docs.sparkSession
     rows = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").distinct()
-    parts = -(-rows.count() // INDEX_ITEMS)
+    words = materialize(item_words(rows), "item_words")
+    n_items, mean_words = words.agg(F.count("*"), F.avg("n_words")).first()
+    terms = words.select("item_id", F.explode("terms").alias("term"))
+    counts = materialize(terms.groupBy("term").agg(F.count("*").alias("items")), "item_word_counts")
+    parts = -(-n_items // index_items)
     out = spark.createDataFrame([], SCHEMA)
     for k in range(parts):
-        items = sorted(map(tuple, rows.where(f"pmod(xxhash64(item_id), {parts}) = {k}").collect()))
+        own = f"pmod(xxhash64(item_id), {parts}) = {k}"
+        items = sorted(map(tuple, rows.where(own).collect()))
         items = [x for x in items if x[1].strip(" \t\n\r\v\f")]
         if items:
-            found = _against(docs, spark.sparkContext.broadcast(build(items)))
-            out = found if k == 0 else out.unionByName(found)
+            found = counts.join(terms.where(own), "term", "left_semi").toArrow()
+            term, holders = found["term"].to_numpy().view(np.uint64), found["items"].to_numpy()
+            order = np.argsort(term)
+            weights = Weights(n_items, mean_words, term[order], holders[order])
+            out = out.unionByName(_against(docs, spark.sparkContext.broadcast(build(items, weights))))
     return out
 
 

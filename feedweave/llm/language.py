@@ -73,12 +73,16 @@ def train(labelled: DataFrame) -> dict[str, tuple[np.ndarray, np.ndarray, float]
     """An automaton per language of ``labelled`` (doc_id, text, lang) and the cost of one of its phrases.
 
     A language is learnt from at most ``SAMPLE_DOCS`` documents, taken in the order of their hashed
-    ids, and ``SAMPLE_BYTES`` bytes, an equal share of each. Rows without text or lang are left out.
+    ids, and ``SAMPLE_BYTES`` bytes, an equal share of each. The share begins at a place that the hash
+    picks, so a header that many documents open with is not learnt again and again. Rows without text
+    or lang are left out.
     """
     known = labelled.where("lang IS NOT NULL AND text IS NOT NULL")
     rank = F.expr("row_number() OVER (PARTITION BY lang ORDER BY xxhash64(doc_id), doc_id)")
     ids = known.select("doc_id", "lang").withColumn("_rank", rank).where(F.col("_rank") <= SAMPLE_DOCS)
-    sample = known.select("doc_id", F.substring("text", 1, SAMPLE_BYTES).alias("text")).join(F.broadcast(ids), "doc_id")
+    ids = ids.withColumn("_share", F.expr(f"int({SAMPLE_BYTES} / count(*) OVER (PARTITION BY lang))"))
+    place = F.expr("int(pmod(xxhash64(doc_id, 1), greatest(length(text) - _share, 0) + 1)) + 1")
+    sample = known.select("doc_id", "text").join(F.broadcast(ids), "doc_id").select("lang", "_rank", F.substring("text", place, F.col("_share")).alias("text"))
     texts: dict[str, list[tuple[int, bytes]]] = {}
     for row in sample.collect():
         texts.setdefault(row["lang"], []).append((row["_rank"], row["text"].encode()))

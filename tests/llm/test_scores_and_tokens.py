@@ -97,3 +97,21 @@ def test_leaks_of_long_items_at_any_place(spark, size):
     docs = spark.createDataFrame(texts, "doc_id long, text string")
     items = spark.createDataFrame([(0, item), (1, "a short question of just some words? and an answer")], "item_id long, text string")
     assert {(r["doc_id"], r["item_id"]) for r in benchmark_leaks.leaks(docs, items).collect()} == {(at, 0) for at, _ in texts}
+
+
+def test_leaks_do_not_depend_on_the_number_of_indexes(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    docs, items = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "benchmark"))
+    found = lambda n: sorted((*r[:2], round(r["score"], 9), *r[3:]) for r in benchmark_leaks.leaks(docs, items, n).collect())
+    whole = found(benchmark_leaks.INDEX_ITEMS)
+    assert whole and found(-(-items.count() // 3)) == whole
+
+
+def test_language_is_learnt_behind_a_common_header(spark):
+    # Made-up texts: every document opens with the same long notice in one language.
+    notice = "this notice opens each and every page of the site and says nothing about it " * 12
+    words = {"aa": "kolo maribu tenasi vorupa", "bb": "xyqz wrthk plmvn grszt"}
+    texts = [(k, notice + f"{words[lang]} " * 300, lang) for k in range(40) for lang in [("aa", "bb")[k % 2]]]
+    models = language.train(spark.createDataFrame(texts, "doc_id long, text string, lang string"))
+    new = spark.createDataFrame([(1, "tenasi kolo vorupa maribu"), (2, "plmvn wrthk xyqz")], "doc_id long, text string")
+    assert {r["doc_id"]: r["lang_pred"] for r in language.identify(new, models).collect()} == {1: "aa", 2: "bb"}
