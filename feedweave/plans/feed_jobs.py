@@ -25,6 +25,8 @@ from feedweave.sources.tables import read_lines_in_order, read_table
 SNAPSHOT_TABLE = "profile_snapshot"
 # Largest number of distinct attribute names an export may have as columns.
 MAX_EXPORT_COLUMNS = 10_000
+# New files whose names are given to the scan as a filter; more are joined.
+FILTERED_FILES = 1000
 
 KEYED_RECORD_COLUMNS = ["feed_file", "first_line", "key", "attrs"]
 
@@ -354,6 +356,10 @@ def upsert_snapshot(
 
 
 def _lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines of some files. A Parquet scan skips what a filter by name rules out, but not what a join does."""
+    names = [r["file_name"] for r in files.select("file_name").limit(FILTERED_FILES + 1).collect()]
+    if len(names) <= FILTERED_FILES:
+        return lines.where(F.col("feed_file").isin(names))
     return lines.join(files.select(F.col("file_name").alias("feed_file")), "feed_file", "left_semi")
 
 

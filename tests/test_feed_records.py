@@ -252,3 +252,14 @@ def test_raw_feed_files_do_not_depend_on_split_size(spark, scratch):
             assert sorted(tuple((a["name"], a["value"]) for a in r["attrs"]) for r in got) == want
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+
+
+def test_incremental_load_filters_the_scan_by_file(spark, scratch, monkeypatch):
+    feed_table(spark, {"a": "|R||L|\nuserid||1|L|", "b": "|R||L|\nuserid||2|L|"}).write.parquet(f"{scratch}/feed")
+    lines, files = spark.read.parquet(f"{scratch}/feed"), spark.createDataFrame([("b",)], "file_name string")
+    found = feed_jobs._lines_of(lines, files)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "feed_file" in plan.split("PushedFilters: [", 1)[1].split("]", 1)[0]
+    monkeypatch.setattr(feed_jobs, "FILTERED_FILES", 0)
+    joined = feed_jobs._lines_of(lines, files)
+    assert sorted(map(tuple, found.collect())) == sorted(map(tuple, joined.collect())) and {r["feed_file"] for r in found.collect()} == {"b"}
