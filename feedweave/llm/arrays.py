@@ -38,6 +38,15 @@ def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8, size, int(offsets[0])), offsets - offsets[0]
 
 
+def flat_words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """As ``flat``, but with one space for any white space between words, so that equal words make equal bytes."""
+    data, offsets = flat(column)
+    space = SPACE[data]
+    keep = ~space
+    keep[1:] |= ~space[:-1]
+    return np.where(space, np.uint8(32), data)[keep], np.append(0, np.cumsum(keep))[offsets]
+
+
 def slices(batch: pa.RecordBatch, text: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows in order, cut so that each slice holds at most ``limit`` bytes of text or one row."""
     if not batch.num_rows:

@@ -81,7 +81,7 @@ def seen_in_earlier_document(data: np.ndarray, units: Units, doc: np.ndarray) ->
     return first[doc[row[first]] > lowest[low]]
 
 
-WORDS = Windows(word_units, WINDOW, 4, within=False)
+WORDS = Windows(word_units, WINDOW, 4, within=False, flat=arrays.flat_words)
 
 
 def remove_passages(docs: DataFrame) -> DataFrame:

@@ -61,6 +61,7 @@ class Windows(NamedTuple):
     size: int
     run: int
     within: bool  # whether a repeat inside one document counts
+    flat: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]] = arrays.flat  # reads texts so that equal windows are equal bytes
 
 
 def _slide(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -119,7 +120,7 @@ def marked(docs: DataFrame, kind: Windows) -> DataFrame:
     def anchors(batches):
         for batch in batches:
             for part in arrays.slices(batch):
-                data, offsets = arrays.flat(part.column("text"))
+                data, offsets = kind.flat(part.column("text"))
                 anchor, text, _, _, again = _stretches(data, kind.units(data, offsets), kind)
                 order = np.lexsort((anchor, text))
                 anchor, text, again = anchor[order], text[order], again[order]
@@ -225,7 +226,7 @@ def segments(docs: DataFrame, kind: Windows, index: Index) -> DataFrame:
     def cut(batches):
         for batch in batches:
             for part in arrays.slices(batch):
-                data, offsets = arrays.flat(part.column("text"))
+                data, offsets = kind.flat(part.column("text"))
                 units = kind.units(data, offsets)
                 anchor, text, first, windows, _ = _stretches(data, units, kind)
                 own = _of_text(anchor, text)

@@ -69,6 +69,13 @@ def test_passages(docs, texts, common):
     assert set(map(tuple, remove_passages(docs).collect())) == want
 
 
+def test_passages_across_other_white_space(spark, common):
+    words = [f"w{k}" for k in range(13)]
+    texts = [" ".join(words), "\n".join(words), "x " + " \t".join(words) + "\r\ny"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["doc_id"]: (r["n_words"], r["n_removed"]) for r in remove_passages(docs).collect()} == {0: (13, 0), 1: (13, 13), 2: (15, 13)}
+
+
 def test_bytes(docs, texts, common):
     seen, want = set(), set()
     for d, t in texts:
