@@ -4,6 +4,8 @@ Both tokenizers cut the same bytes. Where two tokens end together, the text has
 tokens between two cuts form a group. Cuts are found by divide and conquer: a common end near the
 middle splits a stretch in two, and a stretch without one is a group.
 
+Texts are encoded once: their ids are written, and both the counts and the result are made from those.
+
 Tokens that end at the same cut are linked. The shorter of two linked tokens is the end of the longer
 one, so the vocabularies alone bound the number of different links, whatever the corpus: the counts of
 all links fit into memory and are sent to every task.
@@ -25,12 +27,15 @@ from pyspark.sql import functions as F
 
 from feedweave.llm import arrays
 from feedweave.llm.tokens import TokenIds, default_tokenizer
+from feedweave.session import materialize
 from feedweave.sources.tables import read_table
 
 #: Pieces of text whose ids a worker remembers for each tokenizer before it starts afresh.
 REMEMBERED = 700_000
 #: Link counts are added up in a task whenever so many have gathered.
 _GATHERED = 1 << 21
+#: Set in a written id whose token ends at a shared cut.
+_CUT = np.uint32(1 << 31)
 
 
 class PlainTokenIds(TokenIds):
@@ -55,6 +60,9 @@ class PieceIds(TokenIds):
         spelled = map(self.model.id_to_piece, range(self.model.get_piece_size()))
         self.bytes = [bytes([int(x[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", x) else x.replace("▁", " ").encode() for x in spelled]
         self.sizes = np.array([len(x) for x in self.bytes])
+        # Some pieces hold a symbol and the carriage return behind it, so texts aren't cut there.
+        self.starts = arrays.SPACE.copy()
+        self.starts[[ord(c) for x in self.bytes for c in re.findall(rb"(?<=[^ ]) |(?<=.)[\t-\r]", x, re.DOTALL)]] = False
         self.known: dict[int, bytes] = {}
 
     def _learn(self, keys: list[int], pieces: list[str]) -> None:
@@ -149,8 +157,32 @@ def aligned(texts: pa.Array, first: str, second: str) -> Aligned:
     return Aligned(a, b, a_firsts, b_firsts, *shared_cuts(np.cumsum(a_sizes), np.cumsum(b_sizes), a_firsts, b_firsts))
 
 
-def link_counts(docs: DataFrame, first: str, second: str) -> DataFrame:
-    """How often each token of one tokenizer ends together with each of the other: a, b, n."""
+def encoded(docs: DataFrame, first: str, second: str) -> DataFrame:
+    """Per document doc_id and the ids of both tokenizers, ``a`` and ``b``, with the shared cuts marked."""
+
+    def encode(batches):
+        for batch in batches:
+            for part in arrays.slices(batch):
+                texts = aligned(part.column("text"), first, second)
+                columns = [part.column("doc_id")]
+                for ids, cuts, firsts in ((texts.a, texts.a_cuts, texts.a_firsts), (texts.b, texts.b_cuts, texts.b_firsts)):
+                    ids = ids.astype(np.uint32)
+                    ids[cuts] |= _CUT
+                    raw, ends = ids.tobytes(), (4 * firsts).tolist()
+                    columns.append(pa.array([raw[i:j] for i, j in zip(ends[:-1], ends[1:], strict=True)], pa.binary()))
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "a", "b"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, a binary, b binary")
+
+
+def _read(part: pa.RecordBatch) -> Aligned:
+    """The texts of ``encoded`` rows."""
+    (a, a_firsts), (b, b_firsts) = ((data.view(np.uint32), offsets // 4) for data, offsets in map(arrays.flat, (part.column("a"), part.column("b"))))
+    return Aligned(a & ~_CUT, b & ~_CUT, a_firsts, b_firsts, np.flatnonzero(a & _CUT), np.flatnonzero(b & _CUT))
+
+
+def link_counts(texts: DataFrame) -> DataFrame:
+    """How often each token of one tokenizer ends together with each of the other in ``encoded`` texts: a, b, n."""
 
     def add(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
         links, which = np.unique(np.concatenate([x for x, _ in parts]), return_inverse=True)
@@ -161,8 +193,8 @@ def link_counts(docs: DataFrame, first: str, second: str) -> DataFrame:
     def count(batches):
         parts, size = [], 0
         for batch in batches:
-            for part in arrays.slices(batch):
-                parts.append(np.unique(aligned(part.column("text"), first, second).links(), return_counts=True))
+            for part in arrays.slices(batch, "a"):
+                parts.append(np.unique(_read(part).links(), return_counts=True))
                 size += len(parts[-1][0])
                 if size > _GATHERED:
                     parts = [add(parts)]
@@ -170,7 +202,7 @@ def link_counts(docs: DataFrame, first: str, second: str) -> DataFrame:
         if parts:
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in add(parts)], ["link", "n"])
 
-    counts = docs.select("text").mapInArrow(count, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
+    counts = texts.select("a", "b").mapInArrow(count, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
     return counts.select(F.shiftright("link", 32).cast("int").alias("a"), F.col("link").bitwiseAND(0xFFFFFFFF).cast("int").alias("b"), "n")
 
 
@@ -183,7 +215,8 @@ def align_tokens(docs: DataFrame, first: str, second: str) -> DataFrame:
     that the second tokenizer doesn't keep byte for byte, have no tokens: zeros and ''. Repeated rows are
     documents of their own, and other columns are ignored.
     """
-    counts = link_counts(docs, first, second).toArrow()
+    written = materialize(encoded(docs, first, second), "encoded")
+    counts = link_counts(written).toArrow()
     a, b, n = (counts.column(c).to_numpy().astype(np.int64) for c in ("a", "b", "n"))
     order = np.lexsort((b, a))
     most = np.zeros(b.max(initial=0) + 1, np.int64)
@@ -194,8 +227,8 @@ def align_tokens(docs: DataFrame, first: str, second: str) -> DataFrame:
     def align(batches):
         known, counts, best = table.value
         for batch in batches:
-            for part in arrays.slices(batch):
-                texts = aligned(part.column("text"), first, second)
+            for part in arrays.slices(batch, "a"):
+                texts = _read(part)
                 at, firsts = np.searchsorted(known, texts.links()), np.searchsorted(texts.a_cuts, texts.a_firsts)
                 n_groups = pa.array(np.diff(firsts))
                 columns = [part.column("doc_id"), pa.array(np.diff(texts.a_firsts)), pa.array(np.diff(texts.b_firsts)), n_groups, n_groups]
@@ -203,7 +236,7 @@ def align_tokens(docs: DataFrame, first: str, second: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(texts.groups(), pa.string())], names)
 
     schema = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, schema)
+    return written.mapInArrow(align, schema)
 
 
 def aligned_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -81,6 +81,8 @@ class TokenIds:
     """Ids of whole texts by a byte-level byte-pair tokenizer file, special tokens in a text included."""
 
     remembered = REMEMBERED
+    #: Bytes of white space that no token joins to what stands before them.
+    starts = arrays.SPACE
 
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
@@ -114,7 +116,7 @@ class TokenIds:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in a row, and where each text's ids begin (one entry more than texts)."""
-        begins = piece_begins(data, offsets)
+        begins = piece_begins(data, offsets, self.starts)
         ends = np.append(begins[1:], len(data))
         distinct, at, which = np.unique(arrays.span_hashes(data, begins, ends), return_index=True, return_inverse=True)
         if len(self.known) > self.remembered:
@@ -138,8 +140,8 @@ def token_ids(path: str) -> TokenIds:
     return TokenIds(path)
 
 
-def piece_begins(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Where pieces begin: at each text, and at an ASCII space that follows anything but white space."""
+def piece_begins(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray = arrays.SPACE) -> np.ndarray:
+    """Where pieces begin: at each text, and at ASCII white space in ``starts`` that follows anything but white space."""
     space = arrays.SPACE[data]
     last = space.copy()
     # The other characters that Unicode counts as white space, by their UTF-8 bytes.
@@ -154,7 +156,7 @@ def piece_begins(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         at = at[np.isin(data[at + 1], second)] + 1
         last[at if third is None else at[np.isin(data[at + 1], third)] + 1] = True
     begin = np.zeros(len(data) + 1, bool)
-    begin[1:-1] = space[1:] & ~last[:-1]
+    begin[1:-1] = starts[data[1:]] & ~last[:-1]
     begin[offsets] = True
     return np.flatnonzero(begin[: len(data)])
 

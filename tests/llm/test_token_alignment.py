@@ -74,6 +74,14 @@ def test_alignment_of_whole_texts(spark, data_dir):
     assert got == dict(enumerate(plain(texts)))
 
 
+def test_carriage_returns(spark):
+    texts = ["a\r\nb", "if (x) {\r\n  y();\r\n}\r", "\r", " \r\r x", "1\r2 \rc"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r[0]: tuple(r[1:]) for r in align_tokens(docs, FIRST, SECOND).collect()}
+    assert all(r[0] for r in got.values())
+    assert got == dict(enumerate(plain(texts)))
+
+
 def test_no_documents(spark):
     assert align_tokens(spark.createDataFrame([], "doc_id long, text string"), FIRST, SECOND).count() == 0
     only = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
