@@ -1,7 +1,8 @@
 """The graph of who likes whom: influence, suggestions and cores.
 
 A user links to another by liking them at least once. Popular users have very many
-links, so nothing here gathers a user's links in one row or one task.
+links, so nothing here gathers all links of a user in one task. Jobs that pass links on number the users
+in the order of their handles first and pack links into lists of small numbers, which take far less room.
 """
 
 from __future__ import annotations
@@ -9,10 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedweave.operators.ordering import dense_index
 from feedweave.session import materialize
 
 #: Links to one user that a single task follows on to that user's own links.
 FOLLOWED = 100_000
+#: Users whose numbers share a block; a list of links stays within one.
+BLOCK = 1 << 21
+#: Ways from a user over a liked one to a third that a single task counts.
+COUNTED = 2_000_000
 
 
 def links(likes: DataFrame) -> DataFrame:
@@ -20,6 +26,21 @@ def links(likes: DataFrame) -> DataFrame:
     return likes.where("actor != owner").select("actor", "owner").distinct()
 
 
+def _numbered(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All users (handle, id), numbered in the order of handles, and the links between their numbers."""
+    pairs = materialize(pairs, "links")
+    handles = pairs.select(F.col("actor").alias("handle")).union(pairs.select("owner")).distinct()
+    users = materialize(dense_index(handles, ["handle"]).select("handle", F.col("id").cast("long").alias("id")), "users")
+    found = pairs.join(users.toDF("actor", "a"), "actor").join(users.toDF("owner", "o"), "owner")
+    return users, materialize(found.select(F.col("a").alias("actor"), F.col("o").alias("owner")), "links")
+
+
+def _lists(pairs: DataFrame) -> DataFrame:
+    """``actor, block, owners``: whom a user links to, as places in a block of users."""
+    block, place = F.expr(f"owner div {BLOCK}").cast("int"), F.expr(f"owner % {BLOCK}").cast("int")
+    return pairs.groupBy("actor", block.alias("block")).agg(F.collect_list(place).alias("owners"))
+
+
 def influence(pairs: DataFrame, damping: float = 0.85, tolerance: float = 1e-4) -> DataFrame:
     """``handle, likers, score``: a user's share of all influence.
 
@@ -56,17 +77,34 @@ def suggestions(pairs: DataFrame, size: int = 10, followed: int = FOLLOWED) -> D
     """``user, rank, suggested, via``: those whom most of a user's liked ones like, and the user not yet.
 
     Of equals the smaller handle comes first. The links to a popular user are dealt out over several
-    tasks, each of which gets that user's own links.
+    tasks, each of which gets that user's own links. These travel as lists and are counted where all lists
+    for a user and a block of suggested ones meet, together with the links the user has already.
     """
-    parts = pairs.groupBy(F.col("owner").alias("between")).agg(F.ceil(F.count("*") / followed).cast("int").alias("parts"))
+    users, pairs = _numbered(pairs)
+    lists = _lists(pairs)
+    likers = pairs.groupBy(F.col("owner").alias("between")).agg(F.count("*").alias("likers"))
+    parts = likers.select("between", F.ceil(F.col("likers") / followed).cast("int").alias("parts"))
     first = pairs.select(F.col("actor").alias("user"), F.col("owner").alias("between")).join(parts, "between")
     first = first.withColumn("part", F.pmod(F.xxhash64("user"), F.col("parts")).cast("int")).drop("parts")
-    second = pairs.select(F.col("actor").alias("between"), F.col("owner").alias("suggested")).join(parts, "between")
-    second = second.select("between", "suggested", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
-    found = first.join(second, ["between", "part"]).where("user != suggested").groupBy("user", "suggested").agg(F.count("*").alias("via"))
-    new = found.join(pairs.select(F.col("actor").alias("user"), F.col("owner").alias("suggested")), ["user", "suggested"], "left_anti")
+    second = lists.withColumnRenamed("actor", "between").join(parts, "between")
+    second = second.select("between", "block", "owners", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    reached = first.join(second, ["between", "part"]).select("user", "block", "owners", F.lit(1).alias("way"))
+    liked = lists.select(F.col("actor").alias("user"), "block", "owners", F.lit(None).cast("int").alias("way"))
+    ways = pairs.groupBy(F.col("actor").alias("between")).agg(F.count("*").alias("links")).join(likers, "between")
+    tasks = 1 + (ways.agg(F.sum(F.col("links") * F.col("likers"))).first()[0] or 0) // COUNTED
+    met = reached.union(liked).repartition(max(tasks, int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))), "user", "block")
+    found = (
+        met.select("user", "block", "way", F.explode("owners").alias("place"))
+        .groupBy("user", "block", "place")
+        .agg(F.count("way").alias("via"), F.count("*").alias("n"))
+        .where("via = n")  # otherwise one of the lists was the user's own
+        .select("user", (F.col("block").cast("long") * BLOCK + F.col("place")).alias("suggested"), "via")
+        .where("user != suggested")
+    )
     rank = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("via"), "suggested"))
-    return new.withColumn("rank", rank).where(F.col("rank") <= size).select("user", "rank", "suggested", "via")
+    best = found.withColumn("rank", rank).where(F.col("rank") <= size)
+    named = best.join(users.toDF("name", "user"), "user").join(users.toDF("suggested_name", "suggested"), "suggested")
+    return named.select(F.col("name").alias("user"), "rank", F.col("suggested_name").alias("suggested"), "via")
 
 
 def cores(pairs: DataFrame) -> DataFrame:

@@ -55,6 +55,13 @@ def test_suggestions(graph, followed):
     assert {tuple(r) for r in like_graph.suggestions(links, followed=followed).collect()} == want
 
 
+def test_suggestions_from_many_blocks(spark, graph, monkeypatch):
+    whole = set(map(tuple, like_graph.suggestions(graph[1]).collect()))
+    monkeypatch.setattr(like_graph, "BLOCK", 7)
+    monkeypatch.setattr(like_graph, "COUNTED", 500)
+    assert whole and set(map(tuple, like_graph.suggestions(graph[1]).collect())) == whole
+
+
 def test_cores(graph):
     pairs, links = graph
     near = {}
