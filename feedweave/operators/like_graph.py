@@ -49,19 +49,21 @@ def influence(pairs: DataFrame, damping: float = 0.85, tolerance: float = 1e-4)
     more than ``tolerance`` of itself, which leaves them within ``damping / (1 - damping)`` times that
     of the solution.
     """
-    pairs = materialize(pairs, "links")
+    named, pairs = _numbered(pairs)
+    lists = materialize(_lists(pairs), "lists")
     outgoing = pairs.groupBy("actor").agg(F.count("*").alias("links"))
     incoming = pairs.groupBy("owner").agg(F.count("*").alias("likers"))
     users = outgoing.withColumnRenamed("actor", "handle").join(incoming.withColumnRenamed("owner", "handle"), "handle", "full")
     users = materialize(users.fillna(0), "users")
     n = users.count()
     if not n:
-        return users.select("handle", "likers", F.lit(0.0).alias("score"))
+        return named.select("handle", F.lit(0).cast("long").alias("likers"), F.lit(0.0).alias("score"))
     scores = users.select("*", F.lit(1.0 / n).alias("score"))
     idle = scores.where("links = 0").count() / n
     while True:
-        passed = pairs.join(scores.where("links > 0").select(F.col("handle").alias("actor"), (F.col("score") / F.col("links")).alias("part")), "actor")
-        received = passed.groupBy(F.col("owner").alias("handle")).agg(F.sum("part").alias("received"))
+        passed = lists.join(scores.where("links > 0").select(F.col("handle").alias("actor"), (F.col("score") / F.col("links")).alias("part")), "actor")
+        passed = passed.select("block", "part", F.explode("owners").alias("place"))
+        received = passed.groupBy((F.col("block").cast("long") * BLOCK + F.col("place")).alias("handle")).agg(F.sum("part").alias("received"))
         score = (1 - damping) / n + damping * (F.coalesce("received", F.lit(0.0)) + idle / n)
         scores = materialize(
             scores.withColumnRenamed("score", "before").join(received, "handle", "left").select("handle", "links", "likers", "before", score.alias("score")),
@@ -70,7 +72,7 @@ def influence(pairs: DataFrame, damping: float = 0.85, tolerance: float = 1e-4)
         change, idle = scores.agg(F.max(F.abs(F.col("score") - F.col("before")) / F.col("score")), F.sum(F.when(F.col("links") == 0, F.col("score")).otherwise(0.0))).first()
         scores = scores.drop("before")
         if change <= tolerance:
-            return scores.select("handle", "likers", "score")
+            return scores.withColumnRenamed("handle", "id").join(named, "id").select("handle", "likers", "score")
 
 
 def suggestions(pairs: DataFrame, size: int = 10, followed: int = FOLLOWED) -> DataFrame:
