@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from feedweave.llm import near_duplicates as near
 from feedweave.llm import repeated_text
 from feedweave.llm.near_duplicates import near_duplicates
 from feedweave.llm.repeated_bytes import BYTES, remove_repeats, seen_earlier
@@ -119,6 +120,24 @@ def test_near_duplicates(docs, texts):
     assert set(map(tuple, near_duplicates(docs).collect())) == want
 
 
+@pytest.mark.parametrize("gathered", [near.GATHERED, 100])
+def test_documents_without_relatives_are_left_out(spark, monkeypatch, gathered):
+    monkeypatch.setattr(near, "MET", 50)
+    monkeypatch.setattr(near, "GATHERED", gathered)
+    rng = random.Random(3)
+    say = lambda n: " ".join(str(rng.getrandbits(40)) for _ in range(n))
+    notice = say(60)
+    alone = {d: f"{notice} {say(200)}" for d in range(100, 140)}
+    pairs = {}
+    for d in range(0, 40, 2):
+        text = f"{notice} {say(200)}"
+        pairs |= {d: text, d + 1: f"{text} {say(20)}" if d % 4 else text}
+    docs = spark.createDataFrame([*alone.items(), *pairs.items(), (200, None), (201, " ")], "doc_id long, text string").repartition(3)
+    assert sorted(r[0] for r in near._related(docs, 80 * 256).collect()) == sorted(pairs)
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates(docs).collect()}
+    assert found == {d: d - d % 2 if d in pairs else d for d in [*alone, *pairs, 200, 201]}
+
+
 def edits(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, start=1):
