@@ -33,7 +33,7 @@ from feedweave.sources.tables import read_table
 #: Pieces of text whose ids a worker remembers for each tokenizer before it starts afresh.
 REMEMBERED = 700_000
 #: Link counts are added up in a task whenever so many have gathered.
-_GATHERED = 1 << 21
+_GATHERED = 1 << 19
 #: Set in a written id whose token ends at a shared cut.
 _CUT = np.uint32(1 << 31)
 
@@ -63,17 +63,18 @@ class PieceIds(TokenIds):
         # Some pieces hold a symbol and the carriage return behind it, so texts aren't cut there.
         self.starts = arrays.SPACE.copy()
         self.starts[[ord(c) for x in self.bytes for c in re.findall(rb"(?<=[^ ]) |(?<=.)[\t-\r]", x, re.DOTALL)]] = False
-        self.known: dict[int, bytes] = {}
+        self._forget()
 
-    def _learn(self, keys: list[int], pieces: list[str]) -> None:
-        space = self.model.piece_to_id("▁")
-        for key, piece, ids in zip(keys, pieces, self.model.encode([x.removeprefix(" ") for x in pieces], num_threads=1), strict=True):
+    def _encoded(self, pieces: list[str]) -> list[bytes]:
+        space, found = self.model.piece_to_id("▁"), []
+        for piece, ids in zip(pieces, self.model.encode([x.removeprefix(" ") for x in pieces], num_threads=1), strict=True):
             if piece[0] != " ":
                 ids = ids[1:]  # other white space never joins the space put before it
             elif not ids:
                 ids = [space]
             same = b"".join([self.bytes[i] for i in ids]) == piece.encode()
-            self.known[key] = array("I", ids).tobytes() if same else b""
+            found.append(array("I", ids).tobytes() if same else b"")
+        return found
 
 
 @lru_cache(maxsize=2)
@@ -190,7 +191,11 @@ def link_counts(texts: DataFrame) -> DataFrame:
         np.add.at(counts, which, np.concatenate([n for _, n in parts]))
         return links, counts
 
+    def rows(parts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in add(parts)], ["link", "n"])
+
     def count(batches):
+        _tokenizers.cache_clear()  # a worker that encoded before needs them no more
         parts, size = [], 0
         for batch in batches:
             for part in arrays.slices(batch, "a"):
@@ -199,8 +204,11 @@ def link_counts(texts: DataFrame) -> DataFrame:
                 if size > _GATHERED:
                     parts = [add(parts)]
                     size = len(parts[0][0])
+                if size > _GATHERED // 2 and len(parts) == 1:
+                    yield rows(parts)
+                    parts, size = [], 0
         if parts:
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in add(parts)], ["link", "n"])
+            yield rows(parts)
 
     counts = texts.select("a", "b").mapInArrow(count, "link long, n long").groupBy("link").agg(F.sum("n").alias("n"))
     return counts.select(F.shiftright("link", 32).cast("int").alias("a"), F.col("link").bitwiseAND(0xFFFFFFFF).cast("int").alias("b"), "n")

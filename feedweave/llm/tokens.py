@@ -96,41 +96,55 @@ class TokenIds:
         self.sizes = np.zeros(max([*ranks.values(), *special.values()]) + 1, np.int64)
         for token, i in [*ranks.items(), *((s.encode(), i) for s, i in special.items())]:
             self.sizes[i] = len(token)
-        self.known: dict[int, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Start with no pieces: hashes in ascending order, and where in ``pool`` the ids of each are."""
+        self.hashes, self.pool = np.zeros(0, np.uint64), np.zeros(0, np.uint32)
+        self.begins, self.counts = np.zeros(0, np.int64), np.zeros(0, np.int32)
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.encoding.encode(text, allowed_special="all"), np.uint32)
 
-    def _learn(self, keys: list[int], pieces: list[str]) -> None:
-        """Pieces from white space to a word's end stay apart when joined, so they are encoded together."""
+    def _encoded(self, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece. Those from white space to a word's end stay apart when joined, so they are encoded together."""
+        found = [b""] * len(pieces)
         joined = [k for k, x in enumerate(pieces) if x[0] in " \t\n\r\v\f" and not x[-1].isspace()]
         ids = self._ids("".join(pieces[k] for k in joined))
         ends = np.cumsum(self.sizes[ids])
         cuts = np.searchsorted(ends, np.cumsum([len(pieces[k].encode()) for k in joined])) + 1
         begin = 0
         for k, end in zip(joined, cuts.tolist(), strict=True):
-            self.known[keys[k]] = ids[begin:end].tobytes()
+            found[k] = ids[begin:end].tobytes()
             begin = end
         for k in set(range(len(pieces))).difference(joined):
-            self.known[keys[k]] = self._ids(pieces[k]).tobytes()
+            found[k] = self._ids(pieces[k]).tobytes()
+        return found
+
+    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
+        """Remember the ids of new pieces, whose hashes ascend."""
+        found = self._encoded(pieces)
+        counts = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        begins, at = len(self.pool) + np.cumsum(counts) - counts, np.searchsorted(self.hashes, hashes)
+        self.pool = np.append(self.pool, np.frombuffer(b"".join(found), np.uint32))
+        self.hashes, self.begins, self.counts = (
+            np.insert(old, at, new) for old, new in ((self.hashes, hashes), (self.begins, begins), (self.counts, counts))
+        )
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in a row, and where each text's ids begin (one entry more than texts)."""
         begins = piece_begins(data, offsets, self.starts)
         ends = np.append(begins[1:], len(data))
         distinct, at, which = np.unique(arrays.span_hashes(data, begins, ends), return_index=True, return_inverse=True)
-        if len(self.known) > self.remembered:
-            self.known.clear()
-        keys = distinct.tolist()
-        new = [k for k, key in enumerate(keys) if key not in self.known]
-        if new:
-            self._learn([keys[k] for k in new], _pieces(data, begins, ends, at[new]))
-        found = [self.known[k] for k in keys]
-        pool = np.frombuffer(b"".join(found), np.uint32)
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
-        starts, counts = (np.cumsum(sizes) - sizes)[which], sizes[which]
+        if len(self.hashes) > self.remembered:
+            self._forget()
+        new = np.searchsorted(self.hashes, distinct) == np.searchsorted(self.hashes, distinct, "right")
+        if new.any():
+            self._learn(distinct[new], _pieces(data, begins, ends, at[new]))
+        known = np.searchsorted(self.hashes, distinct)
+        starts, counts = self.begins[known][which], self.counts[known][which].astype(np.int64)
         before = np.cumsum(counts) - counts
-        ids = pool[np.repeat(starts - before, counts) + np.arange(counts.sum())]
+        ids = self.pool[np.repeat(starts - before, counts) + np.arange(counts.sum())]
         return ids, np.append(before, len(ids))[np.searchsorted(begins, offsets)]
 
 

@@ -3,14 +3,17 @@
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from feedweave.llm.token_alignment import align_tokens, shared_cuts
+from feedweave.llm import arrays
+from feedweave.llm.token_alignment import PieceIds, PlainTokenIds, align_tokens, shared_cuts
 from feedweave.llm.tokens import default_tokenizer
 
 FIRST, SECOND = (default_tokenizer(x) for x in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
@@ -82,6 +85,20 @@ def test_carriage_returns(spark):
     assert got == dict(enumerate(plain(texts)))
 
 
+@pytest.mark.parametrize("kind, path", [(PlainTokenIds, FIRST), (PieceIds, SECOND)])
+def test_remembered_pieces_take_little_room(kind, path):
+    texts = pa.array(["".join(f" {k * 7919 % 99991}" for k in range(begin, begin + 10_000)) for begin in range(0, 50_000, 10_000)])
+    tokenizer, (data, offsets) = kind(path), arrays.flat(texts)
+    tokenizer.encode(*arrays.flat(pa.array([" a"])))
+    tracemalloc.start()
+    first = tokenizer.encode(data, offsets)
+    second = tokenizer.encode(data, offsets)
+    assert all(map(np.array_equal, first, second))
+    del first, second
+    assert tracemalloc.get_traced_memory()[0] < 60 * 50_000
+    tracemalloc.stop()
+
+
 def test_no_documents(spark):
     assert align_tokens(spark.createDataFrame([], "doc_id long, text string"), FIRST, SECOND).count() == 0
     only = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
