@@ -1,12 +1,16 @@
 """The graph of who likes whom: influence, suggestions and cores.
 
 A user links to another by liking them at least once. Popular users have very many
-links, so nothing here gathers all links of a user in one task. Jobs that pass links on number the users
-in the order of their handles first and pack links into lists of small numbers, which take far less room.
+links, so nothing here gathers all links of a user in one task, unless their number is bounded. All jobs
+number the users in the order of their handles first and pack links into lists of small numbers, which
+take far less room.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +23,10 @@ FOLLOWED = 100_000
 BLOCK = 1 << 21
 #: Ways from a user over a liked one to a third that a single task counts.
 COUNTED = 2_000_000
+#: Links of the users whose cores are looked for together.
+TOGETHER = 1 << 20
+#: Users for whom one number each is sent to every task; for more, these numbers are joined with the links.
+SENT = 1 << 24
 
 
 def links(likes: DataFrame) -> DataFrame:
@@ -109,32 +117,112 @@ def suggestions(pairs: DataFrame, size: int = 10, followed: int = FOLLOWED) -> D
     return named.select(F.col("name").alias("user"), "rank", F.col("suggested_name").alias("suggested"), "via")
 
 
-def cores(pairs: DataFrame) -> DataFrame:
-    """``handle, links, core``: the highest k for which a user is linked to k users of the k-core.
+def _grouped(edges: DataFrame) -> DataFrame:
+    """``users, links, others``: for each group of users who they are, how many links each has, and to whom.
 
-    The direction of likes doesn't matter. Each user starts with their number of links and comes down to
-    the highest k that k of their neighbours still reach, until nobody changes. Users with a core of 1
-    can't raise anybody's above it, so each round goes on with the links between the others.
+    All are arrays of 32-bit numbers. A group has all links of its users, some ``TOGETHER`` of them.
+    """
+
+    def pack(group: pa.Table) -> pa.Table:
+        user, other = (group.column(c).to_numpy() for c in ("user", "other"))
+        users, links = np.unique(user, return_counts=True)
+        found = {"users": users, "links": links.astype(np.int32), "others": other[np.argsort(user)]}
+        return pa.table({c: pa.array([x.tobytes()], pa.binary()) for c, x in found.items()})
+
+    groups = 1 + edges.count() // TOGETHER
+    small = edges.select(F.col("user").cast("int"), F.col("other").cast("int"), F.pmod(F.xxhash64("user"), F.lit(groups)).alias("group"))
+    return small.groupBy("group").applyInArrow(pack, "users binary, links binary, others binary")
+
+
+def _lower(core: np.ndarray, users: np.ndarray, links: np.ndarray, others: np.ndarray) -> None:
+    """Bring each of the users down to the highest k that k of their neighbours reach, until none of them changes."""
+    firsts = np.cumsum(links) - links
+    while True:
+        enough = np.add.reduceat(core[others] >= np.repeat(core[users], links), firsts, dtype=np.int64)
+        weak = enough < core[users]
+        if not weak.any():
+            return
+        reach, n = core[others[np.repeat(weak, links)]], links[weak]
+        begins = np.cumsum(n) - n
+        reach = reach[np.lexsort((-reach, np.repeat(begins, n)))]
+        place = np.arange(1, len(reach) + 1) - np.repeat(begins, n)
+        core[users[weak]] = np.maximum.reduceat(np.minimum(reach, place), begins)
+
+
+def _group_cores(edges: DataFrame, n: int) -> DataFrame:
+    """``user, links, core`` of ``n`` users: tasks get all bounds and send back those that they lower."""
+    groups = materialize(_grouped(edges), "groups")
+
+    def read(batches):
+        for batch in batches:
+            for k in range(batch.num_rows):
+                yield tuple(np.frombuffer(c[k].as_buffer(), np.int32) for c in batch.columns)
+
+    def lower(bounds: Broadcast):
+        def task(batches):
+            core = bounds.value.copy()
+            for users, links, others in read(batches):
+                before = core[users]
+                _lower(core, users, links, others)
+                less = users[core[users] < before]
+                if len(less):
+                    yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (less, core[less])], ["users", "core"])
+
+        return task
+
+    core = np.zeros(n, np.int32)
+    lowered = groups.select("users", "links").collect()
+    while True:
+        for users, values in lowered:
+            core[np.frombuffer(users, np.int32)] = np.frombuffer(values, np.int32)
+        bounds = edges.sparkSession.sparkContext.broadcast(core)
+        lowered = groups.mapInArrow(lower(bounds), "users binary, core binary").collect()
+        if not lowered:
+            break
+        bounds.destroy()
+
+    def rows(batches):
+        for users, links, _ in read(batches):
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (users.astype(np.int64), links.astype(np.int64), bounds.value[users])], ["user", "links", "core"])
+
+    return groups.mapInArrow(rows, "user long, links long, core int")
+
+
+def _joined_cores(edges: DataFrame) -> DataFrame:
+    """``user, links, core`` of any number of users: bounds are joined with the links.
+
+    Users with a core of 1 can't raise anybody's above it, so each round goes on with the links between the others.
     """
-    both = pairs.union(pairs.select("owner", "actor")).toDF("handle", "other").distinct()
-    edges = materialize(both, "links")
-    users = materialize(edges.groupBy("handle").agg(F.count("*").alias("links")).withColumn("core", F.col("links")), "cores")
-    core = users.select("handle", "core")
+    users = materialize(edges.groupBy("user").agg(F.count("*").alias("links")).withColumn("core", F.col("links")), "cores")
+    core = users.select("user", "core")
     settled = core.where("core <= 1")
     while True:
         core = core.where("core > 1")
-        edges = edges.join(core.select("handle"), "handle", "left_semi").join(core.select(F.col("handle").alias("other")), "other", "left_semi")
+        edges = edges.join(core.select("user"), "user", "left_semi").join(core.select(F.col("user").alias("other")), "other", "left_semi")
         edges = materialize(edges, "links")
         reached = (
-            edges.join(core.withColumnsRenamed({"handle": "other", "core": "reach"}), "other").join(core, "handle")
-            .groupBy("handle", F.least("core", "reach").alias("reach")).agg(F.count("*").alias("n"))
+            edges.join(core.withColumnsRenamed({"user": "other", "core": "reach"}), "other").join(core, "user")
+            .groupBy("user", F.least("core", "reach").alias("reach")).agg(F.count("*").alias("n"))
         )
-        downwards = Window.partitionBy("handle").orderBy(F.desc("reach")).rowsBetween(Window.unboundedPreceding, 0)
-        highest = reached.withColumn("k", F.least("reach", F.sum("n").over(downwards))).groupBy("handle").agg(F.max("k").alias("k"))
-        after = core.join(highest, "handle", "left").select("handle", F.greatest(F.coalesce("k", F.lit(1)), F.lit(1)).alias("core"), F.col("core").alias("before"))
+        downwards = Window.partitionBy("user").orderBy(F.desc("reach")).rowsBetween(Window.unboundedPreceding, 0)
+        highest = reached.withColumn("k", F.least("reach", F.sum("n").over(downwards))).groupBy("user").agg(F.max("k").alias("k"))
+        after = core.join(highest, "user", "left").select("user", F.greatest(F.coalesce("k", F.lit(1)), F.lit(1)).alias("core"), F.col("core").alias("before"))
         after = materialize(after, "cores")
-        core = after.select("handle", "core")
+        core = after.select("user", "core")
         settled = settled.union(core.where("core = 1"))
         if not after.where("core < before").limit(1).count():
             found = settled.union(core.where("core > 1"))
-            return users.select("handle", "links").join(found, "handle").select("handle", "links", F.col("core").cast("int").alias("core"))
+            return users.select("user", "links").join(found, "user").select("user", "links", F.col("core").cast("int").alias("core"))
+
+
+def cores(pairs: DataFrame) -> DataFrame:
+    """``handle, links, core``: the highest k for which a user is linked to k users of the k-core.
+
+    The direction of likes doesn't matter. Each user starts with their number of links and comes down to
+    the highest k that k of their neighbours still reach, until nobody changes.
+    """
+    users, pairs = _numbered(pairs)
+    edges = materialize(pairs.union(pairs.select("owner", "actor")).toDF("user", "other").distinct(), "links")
+    n = users.count()
+    found = _group_cores(edges, n) if n <= SENT else _joined_cores(edges)
+    return found.join(users.withColumnRenamed("id", "user"), "user").select("handle", "links", "core")

@@ -1,5 +1,6 @@
 """Influence, suggestions and cores compared with plain loops on small graphs made up for these tests."""
 
+import itertools
 import random
 from collections import Counter
 
@@ -79,6 +80,27 @@ def test_cores(graph):
     assert {r["handle"]: (r["links"], r["core"]) for r in like_graph.cores(links).collect()} == {u: (len(near[u]), c) for u, c in want.items()}
 
 
+@pytest.mark.parametrize("setting, value", [("TOGETHER", 3), ("SENT", 5)])
+def test_cores_of_many_groups_and_users(spark, monkeypatch, setting, value):
+    monkeypatch.setattr(like_graph, setting, value)
+    pairs = [*itertools.combinations("abcd", 2), ("d", "e"), ("f", "e"), ("f", "d"), *((x, "star") for x in "aghij")]
+    found = like_graph.cores(like_graph.links(spark.createDataFrame(pairs, "actor string, owner string"))).collect()
+    assert {r["handle"]: r["core"] for r in found} == dict.fromkeys("abcd", 3) | dict.fromkeys("ef", 2) | dict.fromkeys(["star", *"ghij"], 1)
+
+
+def test_cores_of_a_long_chain_take_few_jobs(spark):
+    """Only the ends of a chain tell that it has no core of 2, and that has to pass along all of it."""
+    links = like_graph.links(spark.createDataFrame([(f"u{k:03}", f"u{k + 1:03}") for k in range(300)], "actor string, owner string"))
+    spark.sparkContext.setJobGroup("chain", "cores of a chain")
+    try:
+        found = like_graph.cores(links).collect()
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("chain")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(found) == 301 and {r["core"] for r in found} == {1}
+    assert len(jobs) < 60
+
+
 def test_nobody_likes_anybody(spark):
     links = like_graph.links(spark.createDataFrame([("a", "a")], "actor string, owner string"))
     for job in (like_graph.influence, like_graph.suggestions, like_graph.cores):
