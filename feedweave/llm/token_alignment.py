@@ -31,7 +31,9 @@ from feedweave.session import materialize
 from feedweave.sources.tables import read_table
 
 #: Pieces of text whose ids a worker remembers for each tokenizer before it starts afresh.
-REMEMBERED = 700_000
+REMEMBERED = 300_000
+#: Bytes of text, or of its ids, that a task works on at once. Some dozen numbers of 64 bits for each exist meanwhile.
+_AT_ONCE = 1 << 18
 #: Link counts are added up in a task whenever so many have gathered.
 _GATHERED = 1 << 19
 #: Set in a written id whose token ends at a shared cut.
@@ -163,7 +165,7 @@ def encoded(docs: DataFrame, first: str, second: str) -> DataFrame:
 
     def encode(batches):
         for batch in batches:
-            for part in arrays.slices(batch):
+            for part in arrays.slices(batch, limit=_AT_ONCE):
                 texts = aligned(part.column("text"), first, second)
                 columns = [part.column("doc_id")]
                 for ids, cuts, firsts in ((texts.a, texts.a_cuts, texts.a_firsts), (texts.b, texts.b_cuts, texts.b_firsts)):
@@ -198,7 +200,7 @@ def link_counts(texts: DataFrame) -> DataFrame:
         _tokenizers.cache_clear()  # a worker that encoded before needs them no more
         parts, size = [], 0
         for batch in batches:
-            for part in arrays.slices(batch, "a"):
+            for part in arrays.slices(batch, "a", _AT_ONCE):
                 parts.append(np.unique(_read(part).links(), return_counts=True))
                 size += len(parts[-1][0])
                 if size > _GATHERED:
@@ -235,7 +237,7 @@ def align_tokens(docs: DataFrame, first: str, second: str) -> DataFrame:
     def align(batches):
         known, counts, best = table.value
         for batch in batches:
-            for part in arrays.slices(batch, "a"):
+            for part in arrays.slices(batch, "a", _AT_ONCE):
                 texts = _read(part)
                 at, firsts = np.searchsorted(known, texts.links()), np.searchsorted(texts.a_cuts, texts.a_firsts)
                 n_groups = pa.array(np.diff(firsts))
