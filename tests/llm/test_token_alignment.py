@@ -12,7 +12,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from feedweave.llm import arrays
+from feedweave.llm import arrays, token_alignment
 from feedweave.llm.token_alignment import PieceIds, PlainTokenIds, align_tokens, shared_cuts
 from feedweave.llm.tokens import default_tokenizer
 
@@ -119,3 +119,27 @@ def test_shared_cuts(seed):
         before += size
     found = shared_cuts(*(np.array(x, np.int64) for x in (*ends, *firsts)))
     assert list(zip(*(x.tolist() for x in found), strict=True)) == want
+
+
+def test_alignment_holds_little_text_at_once(spark):
+    """Aligning needs far more room than the text, so that room must not grow with the batch."""
+
+    class Docs:
+        def select(self, *_):
+            return self
+
+        def mapInArrow(self, task, _):
+            return task
+
+    text = " ".join(f"word{k % 500}" for k in range(1000))
+    batch = pa.record_batch({"doc_id": list(range(500)), "text": [text] * 500})
+    task = token_alignment.encoded(Docs(), FIRST, SECOND)
+    assert sum(x.num_rows for x in task([batch])) == 500
+    tracemalloc.start()
+    try:
+        for _ in task([batch]):
+            pass
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 25 << 20
