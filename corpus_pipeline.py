@@ -15,6 +15,7 @@ from feedweave.llm.near_duplicates import near_duplicates
 from feedweave.llm.packing import pack_documents
 from feedweave.llm.repeated_lines import without_repeated_lines
 from feedweave.llm.tokens import default_tokenizer
+from feedweave.operators.joins import checked_join
 from feedweave.session import materialize
 from feedweave.sources.tables import read_table
 
@@ -29,6 +30,11 @@ def _unpacked(found: DataFrame, docs: DataFrame, **new: Column) -> DataFrame:
     return found.select(*(new[c].alias(c) if c in new else F.col(f"others.`{c}`") for c in docs.columns))
 
 
+def _without(docs: DataFrame, gone: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` isn't in ``gone``. Few go, so their ids travel instead of all texts."""
+    return checked_join(docs, materialize(gone, "gone"), "doc_id", "left_anti")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in a language; those without text or letters go. ``lang`` becomes the one found."""
     found = identify(_packed_away(docs, "text"), train(docs), keep=["text", "others"])
@@ -43,14 +49,13 @@ def new_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first document of each group of near duplicates."""
-    first = near_duplicates(docs).where("component_id = doc_id").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi")
+    first = near_duplicates(docs).groupBy("doc_id").agg(F.max("component_id").alias("first"))
+    return _without(docs.where("doc_id IS NOT NULL"), first.where("first < doc_id").select("doc_id"))
 
 
 def without_test_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that hold no item of the benchmark."""
-    found = leaks(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti")
+    return _without(docs, leaks(docs, read_table(spark, folder, "benchmark")).select("doc_id").distinct())
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

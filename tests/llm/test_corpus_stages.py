@@ -32,3 +32,20 @@ def test_stages_keep_columns_and_repeated_rows(spark, data_dir, documents):
 def test_stages_without_documents(spark, data_dir, documents):
     for name, stage in STAGES:
         assert stage(spark, documents.where("false"), os.path.join(data_dir, "sf0.001")).count() == 0, name
+
+
+@pytest.mark.parametrize("name", ["near duplicates", "benchmark"])
+def test_texts_are_not_shuffled_to_leave_documents_out(spark, data_dir, documents, name):
+    docs = materialize(documents, "documents")
+    kept = dict(STAGES)[name](spark, docs, os.path.join(data_dir, "sf0.001"))
+    assert 0 < kept.count() < docs.count()
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning" not in plan and "LeftAnti" in plan
+
+
+def test_first_of_each_group_stays_with_repeated_and_null_ids(spark, data_dir):
+    # Texts made up for this test.
+    one, two = "one two three four five six", "seven eight nine ten eleven twelve"
+    rows = [(1, one), (2, one), (2, one), (3, two), (4, one), (4, "alone"), (5, None), (6, two), (None, two)]
+    kept = dict(STAGES)["near duplicates"](spark, spark.createDataFrame(rows, "doc_id long, text string"), data_dir)
+    assert sorted(r.doc_id for r in kept.collect()) == [1, 3, 4, 4, 5]
