feed_write: parse the feed once for the files and the returned lines

Symptom: feed_write shuffled 143 MB for 1.6 million feed lines.
Evidence: The files, the marker lines and the attribute lines each came from their own parse of the feed; the plan had 12 exchanges and read 6.3 million rows.
Fix: The parsed records are stored once, and both the text files and the returned lines are read from them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 617 -> 376 s, shuffle 1.44 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.29 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 269 -> 201 MB; at 6 GB of input CPU 1950 -> 1198 s, shuffle 8.62 -> 1.99 GB, spill 0.69 -> 0.38 GB, read 2.65 -> 1.78 GB, longest task 21 -> 27 s, peak JVM execution memory of a task 705 -> 470 MB; with hot keys, at 1 GB of input CPU 579 -> 407 s, shuffle 1.40 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.27 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 269 -> 201 MB.

@@ -125,7 +125,8 @@ def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_write(spark: SparkSession, folder: str) -> DataFrame:
     """Write parsed records as feed text; returns the feed lines of every record."""
-    records = rec.feed_records(_feed(spark, folder))
+    # The text files and the returned lines both read the records: parse them once.
+    records = materialize(rec.feed_records(_feed(spark, folder)), "records")
     write_feed(records, run_dir(spark, "feed_write"))
     return feed_rows(records, ["feed_file", "first_line"])
 

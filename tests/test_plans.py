@@ -29,6 +29,11 @@ def test_widen_adds_no_shuffle(spark, data_dir):
     assert "Exchange" not in plan_of(rec.widen(parsed))
 
 
+def test_written_records_are_parsed_once(spark, data_dir):
+    rows = feed_jobs.feed_write(spark, os.path.join(data_dir, "sf0.001"))
+    assert "Exchange" not in plan_of(rows)
+
+
 def test_scan_reads_only_needed_columns(spark, data_dir):
     df = profile_jobs.global_max_lexical(spark, os.path.join(data_dir, "sf0.001"))
     plan = plan_of(df)
