op12_license_notices: split texts once and look for licence words once

Symptom: The search for licence notices took 858 CPU seconds per GB of documents.
Evidence: Every text was split twice, and the plan computed a document's licence words anew for each of the 20 notices, inside a lambda function: 364 of 432 CPU seconds over 0.51 GB.
Fix: One pass splits the texts, finds their licence words once and stores these, with the words of those few texts that may hold a notice; counts and search read what is stored.
Effect: at 0.6 GB of input CPU 726 -> 206 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.63 GB, longest task 57 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5803 -> 1230 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.36 GB, longest task 110 -> 30 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 288 -> 198 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.19 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -6,7 +6,8 @@ notice's rarest places, rare by the number of documents that hold the word. Wher
 these words, the notice would begin at a fixed distance before it, and its words are compared from there.
 
 Everything is a column expression over a document's own words. Only the number of documents per licence
-word is gathered from the corpus.
+word is gathered from the corpus. Texts are split once; words are kept of those texts only that hold
+enough of some notice's words.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedweave.session import materialize
 from feedweave.sources.tables import read_table
 
 #: What lies between words, once A-Z are lower case: all of ASCII but digits and letters.
@@ -77,27 +79,44 @@ def _strings(values: Sequence[str]) -> Column:
     return F.array(*map(F.lit, values))
 
 
-def document_counts(docs: DataFrame, notices: Sequence[Notice]) -> dict[str, int]:
+def _wrong(notice: Notice) -> int:
+    """How many words of the notice may be wrong."""
+    n = len(_split(notice.text))
+    return n - math.ceil(notice.share * n)
+
+
+def _candidates(docs: DataFrame, notices: Sequence[Notice]) -> DataFrame:
+    """Per document ``n_words``, ``held``, the notices' words in it, and ``possible``, the notices that may stand in it.
+
+    These are the numbers of notices of which it holds all words but those that may be wrong. ``words`` are
+    null where there are none.
+    """
+    held = _words(docs).withColumn("held", F.array_intersect(_strings(sorted({w for n in notices for w in _split(n.text)})), "words"))
+    # One expression per notice: in a lambda function over all notices, ``held`` would be computed anew for each.
+    enough = [F.size(F.array_intersect(_strings(_split(n.text)), "held")) >= len({*_split(n.text)}) - _wrong(n) for n in notices]
+    possible = F.array_compact(F.array(*(F.when(x, F.lit(k)) for k, x in enumerate(enough))))
+    words = F.when(F.size("possible") > 0, F.col("words")).alias("words")
+    return held.withColumn("possible", possible).select("doc_id", F.size("words").cast("long").alias("n_words"), "held", "possible", words)
+
+
+def document_counts(candidates: DataFrame, notices: Sequence[Notice]) -> dict[str, int]:
     """In how many documents each word of the notices stands."""
-    vocabulary = sorted({w for n in notices for w in _split(n.text)})
-    held = _words(docs).select(F.explode(F.array_intersect(_strings(vocabulary), "words")).alias("word"))
-    return dict.fromkeys(vocabulary, 0) | {r["word"]: r["n"] for r in held.groupBy("word").agg(F.count("*").alias("n")).collect()}
+    counts = candidates.select(F.explode("held").alias("word")).groupBy("word").agg(F.count("*").alias("n")).collect()
+    return {w: 0 for n in notices for w in _split(n.text)} | {r["word"]: r["n"] for r in counts}
 
 
 def _index(notice: Notice, exact: bool, counts: dict[str, int]) -> Column:
     """One notice as a literal: its words, the places that must be right, and its rarest places."""
     words, key = _split(notice.text), _split(notice.key)
     begin = next(k for k in range(len(words)) if words[k : k + len(key)] == key)
-    wrong = len(words) - math.ceil(notice.share * len(words))
-    rare = sorted(range(len(words)), key=lambda k: (counts[words[k]], k))[: wrong + 1]
+    rare = sorted(range(len(words)), key=lambda k: (counts[words[k]], k))[: _wrong(notice) + 1]
     return F.struct(
         F.lit(notice.label).alias("label"),
         F.lit(exact).alias("phrase"),
         _strings(words).alias("words"),
         F.array(*map(F.lit, range(begin, begin + len(key)))).alias("key"),
         F.array(*(F.struct(F.lit(words[k]).alias("word"), F.lit(k).alias("at")) for k in rare)).alias("rare"),
-        F.lit(len(set(words)) - wrong).alias("least"),
-        F.lit(len(words) - wrong).alias("right"),
+        F.lit(len(words) - _wrong(notice)).alias("right"),
     )
 
 
@@ -109,9 +128,9 @@ def find_notices(docs: DataFrame, phrases: Sequence[Notice] = PHRASES, notices:
     Null and empty texts have no words. Repeated rows are documents of their own, and other columns are
     ignored.
     """
-    counts = document_counts(docs, [*phrases, *notices])
+    candidates = materialize(_candidates(docs, [*phrases, *notices]), "notices")
+    counts = document_counts(candidates, [*phrases, *notices])
     index = F.array(*(_index(n, k < len(phrases), counts) for k, n in enumerate([*phrases, *notices])))
-    vocabulary = _strings(sorted(counts, key=lambda w: (counts[w], w)))
 
     def begins(notice: Column) -> Column:
         """Where the notice would begin for each of its rare words in the text."""
@@ -126,10 +145,9 @@ def find_notices(docs: DataFrame, phrases: Sequence[Notice] = PHRASES, notices:
             F.struct(notice["label"].alias("label"), notice["phrase"].alias("phrase"), begin.alias("begin"), (F.size(right) / F.size(notice["words"])).alias("share")),
         )
 
-    held = _words(docs).withColumn("held", F.array_intersect(vocabulary, "words"))
-    possible = F.filter(index, lambda n: F.size(F.array_intersect(n["words"], "held")) >= n["least"])
-    found = F.flatten(F.transform("possible", lambda n: F.array_compact(F.transform(begins(n), lambda b: compare(n, b)))))
-    return held.withColumn("possible", possible).select("doc_id", F.size("words").cast("long").alias("n_words"), found.alias("found"))
+    possible = F.transform("possible", lambda k: F.get(index, k))
+    found = F.flatten(F.transform(possible, lambda n: F.array_compact(F.transform(begins(n), lambda b: compare(n, b)))))
+    return candidates.select("doc_id", "n_words", found.alias("found"))
 
 
 def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -45,6 +45,14 @@ def test_against_a_search_at_every_word(spark):
     assert {label for _, found in want.values() for label, *_ in found} == {n.label for n in [*PHRASES, *NOTICES]}
 
 
+def test_texts_are_split_once(spark):
+    """The search reads the words stored by the count of licence words, and only of texts that may hold a notice."""
+    texts = [None, "", "plain words", "under the MIT License"]
+    found = find_notices(spark.createDataFrame([(7, t) for t in texts], "doc_id long, text string"))
+    assert "split(" not in found._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted((r["doc_id"], r["n_words"], len(r["found"])) for r in found.collect()) == [(7, 0, 0), (7, 0, 0), (7, 2, 0), (7, 4, 1)]
+
+
 def test_landed_documents(spark, data_dir):
     from feedweave.sources.tables import read_table
 
