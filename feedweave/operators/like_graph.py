@@ -93,11 +93,13 @@ def suggestions(pairs: DataFrame, size: int = 10, followed: int = FOLLOWED) -> D
     users, pairs = _numbered(pairs)
     lists = _lists(pairs)
     likers = pairs.groupBy(F.col("owner").alias("between")).agg(F.count("*").alias("likers"))
-    parts = likers.select("between", F.ceil(F.col("likers") / followed).cast("int").alias("parts"))
-    first = pairs.select(F.col("actor").alias("user"), F.col("owner").alias("between")).join(parts, "between")
-    first = first.withColumn("part", F.pmod(F.xxhash64("user"), F.col("parts")).cast("int")).drop("parts")
-    second = lists.withColumnRenamed("actor", "between").join(parts, "between")
-    second = second.select("between", "block", "owners", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
+    # At most one row per ``followed`` links. Its stored size lets Spark send it to every task instead of shuffling the links.
+    popular = likers.where(F.col("likers") > followed).select("between", F.ceil(F.col("likers") / followed).cast("int").alias("parts"))
+    popular, parts = materialize(popular, "popular"), F.coalesce("parts", F.lit(1))
+    first = pairs.select(F.col("actor").alias("user"), F.col("owner").alias("between")).join(popular, "between", "left")
+    first = first.select("user", "between", F.pmod(F.xxhash64("user"), parts).cast("int").alias("part"))
+    second = lists.withColumnRenamed("actor", "between").join(popular, "between", "left")
+    second = second.select("between", "block", "owners", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
     reached = first.join(second, ["between", "part"]).select("user", "block", "owners", F.lit(1).alias("way"))
     liked = lists.select(F.col("actor").alias("user"), "block", "owners", F.lit(None).cast("int").alias("way"))
     ways = pairs.groupBy(F.col("actor").alias("between")).agg(F.count("*").alias("links")).join(likers, "between")

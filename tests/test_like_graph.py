@@ -63,6 +63,12 @@ def test_suggestions_from_many_blocks(spark, graph, monkeypatch):
     assert whole and set(map(tuple, like_graph.suggestions(graph[1]).collect())) == whole
 
 
+def test_popular_users_are_looked_up_without_a_shuffle(graph):
+    """Who is popular is known by then; the links need not meet by owner to be counted again."""
+    plan = like_graph.suggestions(graph[1])._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(owner" not in plan
+
+
 def test_cores(graph):
     pairs, links = graph
     near = {}
