@@ -11,7 +11,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedweave.operators.ordering import dense_index
@@ -34,12 +34,22 @@ def links(likes: DataFrame) -> DataFrame:
     return likes.where("actor != owner").select("actor", "owner").distinct()
 
 
+def _short(handle: str) -> Column:
+    """A number that may stand for a handle, as long as no other handle has it."""
+    return F.xxhash64(handle)
+
+
 def _numbered(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All users (handle, id), numbered in the order of handles, and the links between their numbers."""
     pairs = materialize(pairs, "links")
     handles = pairs.select(F.col("actor").alias("handle")).union(pairs.select("owner")).distinct()
     users = materialize(dense_index(handles, ["handle"]).select("handle", F.col("id").cast("long").alias("id")), "users")
-    found = pairs.join(users.toDF("actor", "a"), "actor").join(users.toDF("owner", "o"), "owner")
+    # Joined by short numbers, links take less room on their way than with both handles.
+    unique = users.agg(F.count_distinct(_short("handle")) == F.count("*")).first()[0]
+    key = _short if unique else F.col
+    found = pairs.select(key("actor").alias("actor"), key("owner").alias("owner"))
+    found = found.join(users.select(key("handle").alias("actor"), F.col("id").alias("a")), "actor")
+    found = found.join(users.select(key("handle").alias("owner"), F.col("id").alias("o")), "owner")
     return users, materialize(found.select(F.col("a").alias("actor"), F.col("o").alias("owner")), "links")
 
 

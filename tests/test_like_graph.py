@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from feedweave.operators import like_graph
 
@@ -63,6 +64,12 @@ def test_suggestions_from_many_blocks(spark, graph, monkeypatch):
     assert whole and set(map(tuple, like_graph.suggestions(graph[1]).collect())) == whole
 
 
+def test_handles_that_share_a_number(graph, monkeypatch):
+    whole = set(map(tuple, like_graph.suggestions(graph[1]).collect()))
+    monkeypatch.setattr(like_graph, "_short", lambda handle: F.length(handle).cast("long"))
+    assert whole and set(map(tuple, like_graph.suggestions(graph[1]).collect())) == whole
+
+
 def test_popular_users_are_looked_up_without_a_shuffle(graph):
     """Who is popular is known by then; the links need not meet by owner to be counted again."""
     plan = like_graph.suggestions(graph[1])._jdf.queryExecution().executedPlan().toString()
