feed_write: put records together where their markers are found

Symptom: Every parse of a feed shuffled its lines twice; feed_write shuffled 71 MB for 1.6 million lines.
Evidence: Lines met by bucket to find the marker before them, 33 MB, and then by record, 38 MB, since a record may begin in an earlier bucket.
Fix: A small table with the first marker of each bucket tells beforehand in which bucket a line's record begins. Lines go there at once, and records are put together in the same task. All other jobs that parse the feed gain from it too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 617 -> 376 s, shuffle 1.44 -> 0.33 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.29 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 269 -> 201 MB; at 6 GB of input CPU 1950 -> 1198 s, shuffle 8.62 -> 1.99 GB, spill 0.69 -> 0.38 GB, read 2.65 -> 1.78 GB, longest task 21 -> 27 s, peak JVM execution memory of a task 705 -> 470 MB; with hot keys, at 1 GB of input CPU 579 -> 407 s, shuffle 1.40 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.27 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 269 -> 201 MB.

@@ -7,9 +7,10 @@ The input is a table of lines with ``feed_file``, ``line_no`` and ``line``.
 Grouping lines into records needs, for every line, the last marker at or
 before it in its file. A window over a whole file would put a file (possibly
 a third of all rows) into one task, so files are cut into buckets of
-``bucket_lines`` lines: a bounded window finds the last marker inside each
-bucket, and a small per-bucket table carries the last marker of earlier
-buckets forward.
+``bucket_lines`` lines. A line before the first marker of its bucket goes to
+the earlier bucket in which its record starts, told by a small table with the
+first marker of each bucket. So records are whole where a window finds their
+markers, and are put together there without moving the lines again.
 """
 
 from __future__ import annotations
@@ -63,33 +64,33 @@ WIDE_COLUMNS = [c for _, c in ATTRIBUTE_COLUMNS]
 
 
 def _record_starts(lines: DataFrame, bucket_lines: int) -> DataFrame:
-    """Lines with ``text`` (one CR dropped) and ``record_start``.
+    """Lines with ``text`` (one CR dropped), ``record_start`` and ``start_bucket``.
 
     ``record_start`` is the line number of the marker that opens the line's
-    record, or 0 before the first marker of a file.
+    record, or 0 before the first marker of a file; ``start_bucket`` is the
+    bucket of that marker.
     """
     t = lines.select(
         "feed_file",
         "line_no",
         strip_cr("line").alias("text"),
-        F.floor((F.col("line_no") - 1) / F.lit(bucket_lines)).alias("_bucket"),
+        F.greatest(F.floor((F.col("line_no") - 1) / F.lit(bucket_lines)), F.lit(0)).alias("_bucket"),
     )
     marker_no = F.when(is_marker("text"), F.col("line_no"))
-    in_bucket = Window.partitionBy("feed_file", "_bucket").orderBy("line_no").rowsBetween(
+    # At most one row per ``bucket_lines`` lines, few enough for every task. Nothing comes before a
+    # file's first bucket, so files of one bucket have none.
+    firsts = t.where(F.col("line_no") > bucket_lines).groupBy("feed_file", "_bucket").agg(F.min(marker_no).alias("_first"))
+    earlier = Window.partitionBy("feed_file").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    open_before = F.max(F.when(F.col("_first").isNotNull(), F.col("_bucket"))).over(earlier)
+    firsts = firsts.withColumn("_open", F.coalesce(open_before, F.lit(0)))
+    continued = F.coalesce(F.col("line_no") < F.col("_first"), F.col("_open").isNotNull())
+    in_bucket = Window.partitionBy("feed_file", "start_bucket").orderBy("line_no").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    per_bucket = t.groupBy("feed_file", "_bucket").agg(F.max(marker_no).alias("_last"))
-    earlier = Window.partitionBy("feed_file").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_bucket.select("feed_file", "_bucket", F.max("_last").over(earlier).alias("_carry"))
     return (
-        t.withColumn("_local", F.max(marker_no).over(in_bucket))
-        .join(carry, ["feed_file", "_bucket"], "left")
-        .select(
-            "feed_file",
-            "line_no",
-            "text",
-            F.coalesce(F.greatest("_local", "_carry"), F.lit(0)).alias("record_start"),
-        )
+        t.join(F.broadcast(firsts), ["feed_file", "_bucket"], "left")
+        .select("feed_file", "line_no", "text", F.when(continued, F.col("_open")).otherwise(F.col("_bucket")).alias("start_bucket"))
+        .withColumn("record_start", F.coalesce(F.max(marker_no).over(in_bucket), F.lit(0)))
     )
 
 
@@ -114,7 +115,7 @@ def feed_records(lines: DataFrame, keep_lines: bool = False, bucket_lines: int =
     ]
     if keep_lines:
         aggs.append(F.array_sort(F.collect_list(F.struct("line_no", "text"))).alias("_lines"))
-    grouped = t.groupBy("feed_file", "record_start").agg(*aggs).where(F.col("first_line").isNotNull())
+    grouped = t.groupBy("feed_file", "start_bucket", "record_start").agg(*aggs).where(F.col("first_line").isNotNull())
     cols = [
         "feed_file",
         F.col("first_line").cast("int").alias("first_line"),

@@ -263,3 +263,12 @@ def test_incremental_load_filters_the_scan_by_file(spark, scratch, monkeypatch):
     monkeypatch.setattr(feed_jobs, "FILTERED_FILES", 0)
     joined = feed_jobs._lines_of(lines, files)
     assert sorted(map(tuple, found.collect())) == sorted(map(tuple, joined.collect())) and {r["feed_file"] for r in found.collect()} == {"b"}
+
+
+@pytest.mark.parametrize("bucket", [1, 2, 3, 1 << 18])
+def test_unnumbered_and_repeated_lines(spark, bucket):
+    """Lines without a number belong to what stands before the first marker; a repeated line counts twice."""
+    lines = [(1, "a||1|L|"), (None, "c||3|L|"), (2, "|R||L|"), (3, "b||2|L|"), (3, "b||2|L|"), (None, "|R||L|"), (7, "d||4|L|"), (8, None), (9, "|R||L|"), (12, "e||5|L|")]
+    table = spark.createDataFrame([("f", n, x) for n, x in lines], "feed_file string, line_no int, line string")
+    got = {r["first_line"]: "".join(a["name"] for a in r["attrs"]) for r in rec.feed_records(table, bucket_lines=bucket).collect()}
+    assert got == {1: "ca", 3: "bbd", 12: "e"}

@@ -1,6 +1,7 @@
 """Physical plans: no Python in the hot path, pruning and pushdown reach the scan."""
 
 import os
+import re
 
 from feedweave.operators import records as rec
 from feedweave.plans import feed_jobs, like_jobs, name_jobs, profile_jobs
@@ -29,6 +30,12 @@ def test_widen_adds_no_shuffle(spark, data_dir):
     assert "Exchange" not in plan_of(rec.widen(parsed))
 
 
+def test_feed_lines_are_shuffled_once(spark, data_dir):
+    """Records are put together where their markers were found."""
+    plan = plan_of(feed_jobs.feed_parse(spark, os.path.join(data_dir, "sf0.001")))
+    assert not re.search(r"hashpartitioning\([^)]*record_start", plan)
+
+
 def test_written_records_are_parsed_once(spark, data_dir):
     rows = feed_jobs.feed_write(spark, os.path.join(data_dir, "sf0.001"))
     assert "Exchange" not in plan_of(rows)
